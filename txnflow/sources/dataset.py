@@ -1,0 +1,33 @@
+"""A data folder: one `<table>.parquet` file or folder for each table of a payment ledger."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txnflow import schemas
+from txnflow.sources.parquet import ParquetTable
+
+TABLE_SCHEMAS = {
+    "staged_transactions": schemas.STAGED,
+    "raw_transactions": schemas.RAW,
+    "csv_files": schemas.CSV_FILES,
+    "csv_lines": schemas.CSV_LINES,
+    "load_requests": schemas.LOAD_REQUESTS,
+    "mark_log": schemas.MARK_LOG,
+    "job_history": schemas.JOB_HISTORY,
+    "job_events": schemas.JOB_EVENTS,
+    "status_requests": schemas.STATUS_REQUESTS,
+}
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
+    """The named table of a data folder."""
+    return ParquetTable(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of the named table, with its declared schema."""
+    return open_table(spark, data_dir, name).read()
+
+
+def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged transaction, valid or not."""
+    return read_table(spark, data_dir, "staged_transactions")
