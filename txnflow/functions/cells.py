@@ -35,11 +35,14 @@ MISSING_TOKENS = (
 # What a missing type or name is staged as.
 MISSING_TEXT = "nan"
 
+# What staging does with a cell: fills it (twice), refuses it, drops digits of it, or keeps it.
+CELL_CLASSES = ("missing", "junk", "unfit", "rounded", "kept")
+
 _NUMBER = r"(?i)^ *+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?) *+\z"
 
 # Nearly all cells have these forms, and need no further care.
 _PLAIN_INTEGER = r"^-?\d{1,9}\z"
-_PLAIN_MONEY = r"^-?\d{1,16}+\.?\d{0,2}\z"
+_PLAIN_MONEY = r"^-?\d{1,16}+(?:\.\d\d?)?\z"
 
 
 def is_missing(cell: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
@@ -86,10 +89,30 @@ def to_text(
     END"""
 
 
-def lost_digits(cell: str, value: str) -> str:
-    """True if `value`, converted from the number in `cell`, is not exactly that number."""
-    shown = f"CAST({value} AS STRING)"
-    return f"({cell} <> {shown} AND {_significant_digits(cell)} <> {_significant_digits(shown)})"
+def integer_class(cell: str) -> str:
+    """Which of `CELL_CLASSES` the cell is in, for an integer column."""
+    return _number_class(cell, _PLAIN_INTEGER, to_integer(cell))
+
+
+def money_class(cell: str) -> str:
+    """Which of `CELL_CLASSES` the cell is in, for a money column."""
+    return _number_class(cell, _PLAIN_MONEY, to_money(cell))
+
+
+def text_class(cell: str, limit: int) -> str:
+    """Which of `CELL_CLASSES` the cell is in, for a text column."""
+    return f"IF({is_missing(cell)}, 'missing', IF(length({cell}) > {limit}, 'unfit', 'kept'))"
+
+
+def _number_class(cell: str, plain: str, value: str) -> str:
+    return f"""CASE
+        WHEN {cell} RLIKE {text(plain)} THEN 'kept'
+        WHEN {is_missing(cell)} THEN 'missing'
+        WHEN NOT {is_number(cell)} THEN 'junk'
+        WHEN {value} IS NULL THEN 'unfit'
+        WHEN {_significant_digits(cell)} = {_significant_digits(f"string({value})")} THEN 'kept'
+        ELSE 'rounded'
+    END"""
 
 
 def _magnitude(number: str) -> str:

@@ -1,10 +1,10 @@
 """The vocabulary of a transaction: its types, its calendar and its amount bands."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from itertools import pairwise
 
-from txnflow.functions.expressions import text
+from txnflow.functions.expressions import any_of, text
 
 # The types that a valid transaction may have.
 TRANSACTION_TYPES = ("CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER")
@@ -16,6 +16,8 @@ AMOUNT_EDGES = (1000, 10000, 200000)
 # A step is one hour.
 STEPS_PER_DAY = 24
 
+_MAX_STEP_RANGES = 32
+
 
 def hour_of(step: str = "step", period: int = STEPS_PER_DAY) -> str:
     """The hour within its day. Step 24 is hour 0 of day 1."""
@@ -27,6 +29,17 @@ def day_of(step: str = "step", period: int = STEPS_PER_DAY) -> str:
     return f"floor(({step}) / {period})"
 
 
+def on_days(days: Iterable[int], margin: int = 0) -> str:
+    """A few ranges of `step`, which a source can skip data by, that cover the days and a margin."""
+    ranges = []
+    for day in sorted(days):
+        first, last = day * STEPS_PER_DAY - margin, (day + 1) * STEPS_PER_DAY - 1 + margin
+        if ranges and (first <= ranges[-1][1] + 1 or len(ranges) == _MAX_STEP_RANGES):
+            first, _ = ranges.pop()
+        ranges.append((first, last))
+    return any_of(["false", *(f"step BETWEEN {first} AND {last}" for first, last in ranges)])
+
+
 def band_of(
     amount: str = "amount",
     edges: Sequence[int | Decimal] = AMOUNT_EDGES,

@@ -25,7 +25,7 @@ def transfer_communities(
     """Each account with its community, which is connected and named after its smallest account.
 
     The other columns describe the community: its accounts, the transfers inside it and across its
-    border, and the confirmed fraud that its accounts sent. A higher `resolution` gives smaller ones.
+    border, and the confirmed fraud that its accounts sent. Raise `resolution` for smaller ones.
     """
     scratch = Scratch(staged.sparkSession)
     links = scratch.store(

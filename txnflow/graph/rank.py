@@ -3,11 +3,10 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnflow.functions.expressions import named
-from txnflow.graph.links import transfers
-from txnflow.scaling.joins import SkewedKey, lookup
+from txnflow.graph.links import at_both_ends, transfers
+from txnflow.scaling.joins import SkewedKey
 from txnflow.sources.scratch import Scratch
 
 ITERATIONS = 20
@@ -20,41 +19,57 @@ def account_flow_rank(
 ) -> DataFrame:
     """The `score` of each account after exactly `iterations` updates from an even start.
 
-    An update passes scores along the links, and spreads what is left over, by damping or at accounts
-    that sent nothing, evenly over all. So the final score is a mix of "one unit at every account,
-    passed on k times". Those flows need no total between hops, and are mixed at the end.
+    An update passes scores along the links, and spreads evenly what damping or an account that sent
+    nothing leaves over. So the final score is a mix of the flows "one unit at every account, passed
+    on k times". Those flows need no total between hops, and are mixed at the end.
     """
     scratch = Scratch(staged.sparkSession)
-    links = scratch.store(_shares(transfers(staged), damping))
+    accounts, links = _numbered_graph(transfers(staged), scratch)
     by_sender = SkewedKey(links, ["src"], spread_by="dst")
-    accounts = links.selectExpr("explode(array(src, dst)) AS src").distinct()
-    flow = accounts.selectExpr("src", "1D AS held", "0 AS hops")
+    flow = accounts.selectExpr("number AS src", "1D AS held", "0 AS hops")
 
-    stored, pending = [], [flow]
+    stored, pending = [flow], []
     for hops in range(1, iterations + 1):
-        if len(pending) > HOPS_PER_WRITE:
-            stored.append(scratch.store(_union(pending)))
-            flow, pending = stored[-1].where(f"hops = {hops - 1}"), []
         flow = (
             by_sender.join(links, flow)
             .groupBy(*named(src="dst"))
-            .agg(*named(held="sum(held * share)", hops=str(hops)))
+            .agg(*named(held=f"{damping}D * sum(held * share)", hops=str(hops)))
         )
         pending.append(flow)
-    flows = _union([*stored, scratch.store(_union(pending))])
+        if len(pending) == HOPS_PER_WRITE or hops == iterations:
+            stored.append(scratch.store(_union(pending)))
+            flow, pending = stored[-1].where(f"hops = {hops}"), []
+    flows = _union(stored)
 
     totals = dict(flows.groupBy("hops").sum("held").collect())
-    weight = F.get(F.lit(_mix(totals, iterations)), "hops")
-    score = F.sum(F.col("held") * weight).alias("score")
-    return flows.groupBy(*named(account="src")).agg(score)
+    weights = ", ".join(f"{weight!r}D" for weight in _mix(totals, iterations))
+    return (
+        flows.groupBy(*named(number="src"))
+        .agg(*named(score=f"sum(held * array({weights})[hops])"))
+        .join(accounts, "number")
+        .selectExpr("node AS account", "score")
+    )
+
 
+def _numbered_graph(moves: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """A `number` per account, and the links between numbers with their `share` of what is sent.
 
-def _shares(moves: DataFrame, damping: float) -> DataFrame:
-    """Each link with the damped `share` of its sender's score that it carries."""
-    links = moves.groupBy("src", "dst").agg(*named(sent="sum(double(amount))"))
-    senders = moves.groupBy("src").agg(*named(all_sent="sum(double(amount))"))
-    return lookup(links, senders, ["src"], spread_by="dst").selectExpr(
-        "src", "dst", f"{damping}D * sent / all_sent AS share"
+    Every hop shuffles the keys, and numbers are much cheaper to shuffle than names.
+    """
+    sums = scratch.store(moves.groupBy("src", "dst").agg(*named(sent="sum(double(amount))")))
+    accounts = scratch.store(
+        sums.selectExpr("stack(2, src, sent, dst, 0D) AS (node, sent)")
+        .groupBy("node")
+        .agg(*named(sent="sum(sent)"))
+        .selectExpr("*", "monotonically_increasing_id() AS number")
+    )
+    links = at_both_ends(sums, accounts.selectExpr("node", "struct(number, sent) AS account"))
+    return accounts, scratch.store(
+        links.selectExpr(
+            "src_account.number AS src",
+            "dst_account.number AS dst",
+            "sent / src_account.sent AS share",
+        )
     )
 
 

@@ -69,8 +69,8 @@ def _earliest(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
 def _shortcuts(links: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
     """Trails of 2, 4, 8 and more transfers, at most one ending at each account and step.
 
-    A trail leaves `src` at step `departs` and reaches `dst` at `step`. It is lengthened by the trail
-    that last reached its start, at step `fed`. A long chain is so crossed in few passes.
+    A trail leaves `src` at step `departs` and reaches `dst` at `step`. It is lengthened by the
+    trail that last reached its start, at step `fed`. A long chain is so crossed in few passes.
     """
     last_hops = links.where("src <> dst").groupBy("dst", "step").agg(*named(src="min(src)"))
     visits = scratch.store(last_hops).selectExpr(

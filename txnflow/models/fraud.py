@@ -1,12 +1,13 @@
 """A fraud model that learns from the labelled past and scores what came after."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions.expressions import named, text
@@ -18,6 +19,7 @@ from txnflow.functions.transactions import (
     hour_of,
 )
 from txnflow.operators.validate import valid_staged
+from txnflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,20 +27,28 @@ FIRST_SCORED_STEP = 24 * STEPS_PER_DAY
 SCORE_BINS = 100_000
 
 # The upstream flag is left out on purpose: the model is a second opinion on it.
-FEATURES = {
-    **{
-        f"{kind} {band}": f"type = {text(kind)} AND band = {text(band)}"
-        for kind, band in product(TRANSACTION_TYPES, AMOUNT_LABELS)
-    },
-    "log amount": "ln(amount)",
-    "takes the whole balance": "amount = oldbalanceorg",
-    "exceeds the balance": "amount > oldbalanceorg",
-    "leaves the origin empty": "newbalanceorig = 0",
-    "destination was empty": "oldbalancedest = 0",
-    "destination does not move": "oldbalancedest = newbalancedest",
-    "at night": f"{hour_of()} < 6",
+SIGNS = {
+    "magnitude": "floor(log2(amount))",
+    "takes_whole_balance": "amount = oldbalanceorg",
+    "exceeds_balance": "amount > oldbalanceorg",
+    "empties_origin": "newbalanceorig = 0",
+    "destination_was_empty": "oldbalancedest = 0",
+    "destination_unmoved": "oldbalancedest = newbalancedest",
+    "at_night": f"{hour_of()} < 6",
 }
 
+# All that the model sees of a row. There are under 80,000 such patterns, however many rows.
+PATTERN = ("type", "band", *SIGNS)
+
+FEATURES = (
+    *SIGNS,
+    *(
+        f"type = {text(kind)} AND band = {text(band)}"
+        for kind, band in product(TRANSACTION_TYPES, AMOUNT_LABELS)
+    ),
+)
+TRAINING_TASKS = 2
+
 
 @dataclass(frozen=True)
 class FraudScores:
@@ -61,20 +71,33 @@ def learn_and_score(
 
 
 def train_model(staged: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression to the valid rows that are labelled 0 or 1."""
-    labelled = _with_features(staged.where("isfraud IN (0, 1)")).select("isfraud", "features")
+    """Fit a logistic regression to the valid rows that are labelled 0 or 1.
+
+    One scan counts the rows by pattern and label. The iterations run over those weighted counts,
+    which gives the same model as running them over the rows.
+    """
+    labelled = _with_pattern(staged.where("isfraud IN (0, 1)"))
+    counts = _with_features(materialize(labelled.groupBy("isfraud", *PATTERN).count()))
     # One featureless example of each label keeps the fit defined when a label never occurs.
-    prior = staged.sparkSession.sql("SELECT explode(array(0, 1)) AS isfraud").withColumn(
-        "features", array_to_vector(F.expr(f"array_repeat(0D, {len(FEATURES)})"))
+    prior = staged.sparkSession.sql("SELECT explode(array(0, 1)) AS isfraud, 1L AS count")
+    prior = prior.withColumn("features", _vector(["0"] * len(FEATURES)))
+    examples = counts.select(prior.columns).union(prior).coalesce(TRAINING_TASKS)
+    learner = LogisticRegression(
+        labelCol="isfraud", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
     )
-    learner = LogisticRegression(labelCol="isfraud", regParam=1e-3, maxIter=30, tol=1e-4)
-    return learner.fit(labelled.union(prior))
+    return learner.fit(examples)
 
 
 def score_transactions(staged: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """The chance of fraud of every valid row, beside its id and its label."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_features(staged)).select("id", "isfraud", chance.alias("score"))
+    """The chance of fraud of every valid row, beside its id and its label.
+
+    The model's weights become a plain expression, so no feature vector is built per row.
+    """
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * double({feature})" for weight, feature in zip(weights, FEATURES))
+    log_odds = " + ".join([f"{model.intercept!r}D", *terms])
+    chance = f"1 / (1 + exp(-({log_odds})))"
+    return _with_pattern(staged).select("id", "isfraud", *named(score=chance))
 
 
 def area_under_roc(scores: DataFrame) -> float | None:
@@ -87,7 +110,13 @@ def area_under_roc(scores: DataFrame) -> float | None:
     return ranked.selectExpr(area).collect()[0][0]
 
 
-def _with_features(staged: DataFrame) -> DataFrame:
-    values = ", ".join(f"double({feature})" for feature in FEATURES.values())
-    banded = valid_staged(staged).selectExpr("*", f"{band_of()} AS band")
-    return banded.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def _with_pattern(staged: DataFrame) -> DataFrame:
+    return valid_staged(staged).select("*", *named(band=band_of(), **SIGNS))
+
+
+def _with_features(patterns: DataFrame) -> DataFrame:
+    return patterns.withColumn("features", _vector(FEATURES))
+
+
+def _vector(values: Iterable[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in values)})"))

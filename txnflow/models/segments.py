@@ -74,5 +74,5 @@ def _distance(centre: Centre) -> str:
 
 
 def _position_of_least(values: list[str]) -> str:
-    candidates = (f"struct({value} AS value, {place} AS place)" for place, value in enumerate(values))
+    candidates = (f"struct({value} AS value, {i} AS place)" for i, value in enumerate(values))
     return f"array_min(array({', '.join(candidates)})).place"

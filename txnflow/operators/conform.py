@@ -1,6 +1,6 @@
 """Making rows of text fit the staged table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from uuid import uuid4
 
@@ -41,12 +41,12 @@ def require_columns(rows: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS)
 
 def coerce_integers(rows: DataFrame, columns: Sequence[str] = INTEGER_COLUMNS) -> DataFrame:
     """Text to integers: truncated toward zero, 0 if missing or junk, null if out of range."""
-    return _with_columns(rows, {column: to_integer(identifier(column)) for column in columns})
+    return _convert(rows, columns, to_integer)
 
 
 def coerce_money(rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFrame:
     """Text to money: rounded to cents, 0 if missing or junk, null if out of range."""
-    return _with_columns(rows, {column: to_money(identifier(column)) for column in columns})
+    return _convert(rows, columns, to_money)
 
 
 def coerce_strings(
@@ -90,6 +90,18 @@ def assign_ids(rows: DataFrame, order_by: Sequence[str], start: int = 1) -> Data
     return numbered.selectExpr(f"id + {start - 1} AS id", "* EXCEPT (id)")
 
 
+def _convert(rows: DataFrame, columns: Sequence[str], convert: Callable[[str], str]) -> DataFrame:
+    """Convert the columns as one array.
+
+    With a copy of the expression per column, the generated method is too long for the JVM to
+    compile, and runs at half the speed.
+    """
+    cells = ", ".join(map(identifier, columns))
+    converted = _with_columns(rows, {"_values": f"transform(array({cells}), c -> {convert('c')})"})
+    picks = {column: f"_values[{i}]" for i, column in enumerate(columns)}
+    return _with_columns(converted, picks).drop("_values")
+
+
 def _stamp(rows: DataFrame, batch_id: str, loaded_at: datetime | None) -> DataFrame:
     stamp = {"batch_id": batch_id, "loaded_at": zoneless_time(loaded_at or utc_now())}
     return _with_columns(rows, stamp)

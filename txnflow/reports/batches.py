@@ -7,7 +7,6 @@ from txnflow.functions.transactions import band_of
 from txnflow.operators.copies import by_transaction
 from txnflow.operators.validate import IS_VALID_STAGED, STAGED_RULES, breaks, valid_staged
 from txnflow.plans.staging import batch_sizes
-from txnflow.scaling.joins import lookup
 from txnflow.scaling.running import row_number, with_running
 from txnflow.sources.scratch import materialize, store_unless_small
 

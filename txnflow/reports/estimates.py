@@ -85,6 +85,8 @@ def approx_heavy_receivers(staged: DataFrame, share: float = HEAVY_SHARE) -> Dat
         .selectExpr("namedest", f"{_TASK_GROUP} AS task_group")
         .groupBy("task_group")
         .agg(*named(group_rows="count(*)", sketch=sketch))
+        # Without a key there would be a row even for no input, and Spark cannot merge no sketches.
+        .groupBy(*named(everything="true"))
         .agg(*named(total_rows="sum(group_rows)", merged=merged))
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(merged, {int(2 / threshold)}))")
         .where(f"count >= {threshold}D * total_rows")

@@ -124,7 +124,8 @@ def _rows_by_position(staged: DataFrame, marks: DataFrame) -> DataFrame:
         )
         .join(marked_runs, "id_run", "left")
         .selectExpr(
-            "valid", f"stack(2, 'step', bigint(step), 'id', {id_position}) AS (expression, position)"
+            "valid",
+            f"stack(2, 'step', bigint(step), 'id', {id_position}) AS (expression, position)",
         )
         .groupBy("expression", "position")
         .agg(*named(all_rows="count(*)", valid_rows="count_if(valid)"))

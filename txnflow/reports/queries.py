@@ -16,7 +16,7 @@ from txnflow.sources.dataset import read_staged, read_table
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells that a load would fill, round or refuse, per export and column."""
+    """Missing, junk, unfit, rounded and kept cells, per export and column."""
     return raw_quality.coercion_audit(read_table(spark, data_dir, "raw_transactions"))
 
 

@@ -95,7 +95,7 @@ def amount_percentiles(staged: DataFrame, percents: Sequence[int] = PERCENTS) ->
         .drop("count")
     )
     nearby = amounts.join(wanted, ["type", "bin"], "left_semi").groupBy(*amounts.columns).count()
-    picks = {f"p{percent}": f"min(amount) FILTER (WHERE percent = {percent})" for percent in percents}
+    picks = {f"p{p}": f"min(amount) FILTER (WHERE percent = {p})" for p in percents}
     return (
         with_running(
             store_unless_small(nearby), ["type", "bin"], ["amount"], last_place=running_sum("count")

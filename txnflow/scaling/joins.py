@@ -59,7 +59,7 @@ class SkewedKey:
     def _hash(self) -> str:
         # Equal values of different types hash differently, so both sides use the same types.
         types = dict(self._rows.dtypes)
-        return f"xxhash64({', '.join(f'CAST({c} AS {types[c]})' for c in self._columns)})"
+        return f"xxhash64({', '.join(f'try_cast({c} AS {types[c]})' for c in self._columns)})"
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:

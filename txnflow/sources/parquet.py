@@ -64,11 +64,15 @@ class AtomicTable(_FolderTable):
 
     It alternates between two folders: a replacement is written to the idle one, which an empty
     version file then makes the live one. An append is written under a hidden name and renamed.
-    So the file system must rename folders atomically, and there is one writer at a time.
+    So the file system must rename folders atomically. Appends may run side by side, but a
+    replacement must be the only writer.
     """
 
     _VERSION_PREFIX = "_VERSION_"
 
+    # Labels that outlive a compaction. A stream only ever repeats its last batch.
+    _KEPT_LABELS = 32
+
     @property
     def live_folder(self) -> str:
         """Where the current rows are. Other tools read it with its subfolders."""
@@ -83,28 +87,35 @@ class AtomicTable(_FolderTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. `rows` may be computed from the table itself."""
-        version = self._version() + 1
-        folder = self._folder_of(version)
-        self._declared(rows).write.parquet(folder, mode="overwrite")
-        storage.touch(self.spark, f"{folder}/{self._VERSION_PREFIX}{version}")
+        self._switch_to(rows)
 
     def append(self, rows: DataFrame) -> None:
-        self.append_once(rows, uuid4().hex)
+        self._add(self._declared(rows), f"rows-{uuid4().hex}")
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        """Add rows, unless an append since the last replacement carried the same label."""
-        self._add(self._declared(rows), f"rows-{label}")
+        """Add rows, unless a recent append carried the same label."""
+        self._add(self._declared(rows), f"once-{label}")
 
     def compact(self) -> None:
         """Rewrite the table, so that many small writes become a few large files."""
-        self.replace(self.read())
+        labelled = storage.matching(self.spark, f"{self.live_folder}/once-*")
+        recent = sorted(labelled, key=lambda entry: entry.modified_sec)[-self._KEPT_LABELS :]
+        self._switch_to(self.read(), empty_files=[entry.name for entry in recent])
+
+    def _switch_to(self, rows: DataFrame, empty_files: Sequence[str] = ()) -> None:
+        version = self._version() + 1
+        folder = self._folder_of(version)
+        self._declared(rows).write.parquet(folder, mode="overwrite")
+        for name in (*empty_files, f"{self._VERSION_PREFIX}{version}"):
+            storage.touch(self.spark, f"{folder}/{name}")
 
     def _add(self, rows: DataFrame, subfolder: str) -> None:
         folder = self.live_folder
-        if not storage.exists(self.spark, f"{folder}/{subfolder}"):
-            hidden = f"{folder}/_incoming-{uuid4().hex}"
-            rows.write.parquet(hidden)
-            storage.rename(self.spark, hidden, f"{folder}/{subfolder}")
+        if storage.exists(self.spark, f"{folder}/{subfolder}"):
+            return
+        with storage.OwnedFolder(self.spark, f"{folder}/_incoming-{uuid4().hex}") as hidden:
+            rows.write.parquet(f"{hidden.location}/rows")
+            storage.rename(self.spark, f"{hidden.location}/rows", f"{folder}/{subfolder}")
 
     def _version(self) -> int:
         files = storage.matching(self.spark, f"{self.name}/*/{self._VERSION_PREFIX}*")

@@ -28,4 +28,5 @@ def load_sql(package: str, name: str) -> str:
 def sql_names(package: str) -> set[str]:
     """The names of the package's own statements."""
     folder = files(package) / "sql"
-    return {file.name.removesuffix(".sql") for file in folder.iterdir()}
+    own = folder.iterdir() if folder.is_dir() else ()
+    return {file.name.removesuffix(".sql") for file in own}

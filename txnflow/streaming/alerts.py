@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from txnflow.functions.expressions import any_of, text
-from txnflow.functions.transactions import STEPS_PER_DAY, day_of
+from txnflow.functions.expressions import text
 from txnflow.operators.cash_outs import WINDOW_STEPS, matching_pairs, movements
 from txnflow.operators.validate import valid_staged
 from txnflow.schemas import MONEY
 from txnflow.sources.parquet import AtomicTable
+from txnflow.streaming.pruning import near_steps_of
 from txnflow.streaming.runner import catch_up_in_batches
 
-# A batch that touches more days than this is joined to all remembered rows.
-MAX_LISTED_DAYS = 64
-
 _SEEN = (
     StructType()
     .add("id", "long")
@@ -42,18 +39,9 @@ def alert_on_cash_outs(
         seen.append_once(labelled.sortWithinPartitions("step"), label)
         moves = seen.read()
         new = moves.where(f"batch = {text(label)}")
-        nearby = moves.where(_near_steps_of(new, window))
+        nearby = moves.where(near_steps_of(new, window))
         old = nearby.where(f"batch <> {text(label)}")
         pairs = matching_pairs(new, nearby, window).union(matching_pairs(old, new, window))
         alerts.append_once(pairs, label)
 
     catch_up_in_batches(movements(valid_staged(staged)), match, checkpoint)
-
-
-def _near_steps_of(moves: DataFrame, window: int) -> str:
-    """A condition that Parquet can skip by, true for every step within `window` of a move."""
-    days = moves.selectExpr(day_of()).distinct().limit(MAX_LISTED_DAYS + 1).collect()
-    if not 0 < len(days) <= MAX_LISTED_DAYS:
-        return "true" if days else "false"
-    starts = sorted(day * STEPS_PER_DAY for (day,) in days)
-    return any_of(f"step BETWEEN {s - window} AND {s + STEPS_PER_DAY - 1 + window}" for s in starts)

@@ -9,10 +9,11 @@ from txnflow.operators.landing import (
     stamp_files,
     typed_lines,
 )
-from txnflow.sources.csv_folder import watch_lines
+from txnflow.session import default_settings
+from txnflow.sources.csv_folder import SPLIT_SETTINGS, watch_lines
 from txnflow.sources.parquet import AtomicTable
 from txnflow.sources.scratch import Scratch
-from txnflow.streaming.runner import catch_up_in_batches
+from txnflow.streaming.runner import FILE_OPTIONS, catch_up_in_batches
 
 
 def ingest_arrivals(
@@ -29,9 +30,9 @@ def ingest_arrivals(
     stamped but get no id. `manifest` may give each `file_path` its `batch_id` and `arrived_at`.
     """
 
-    def stage(lines: DataFrame, label: str) -> None:
-        with Scratch(lines.sparkSession) as scratch:
-            typed = scratch.store(typed_lines(lines, folder, scratch))
+    def stage(arrived: DataFrame, label: str) -> None:
+        with Scratch(arrived.sparkSession) as scratch:
+            typed = typed_lines(arrived, folder, scratch)
             files, refusals = scratch.store_and_count(
                 stamp_files(file_verdicts(typed), manifest), where="verdict <> 'accepted'"
             )
@@ -39,4 +40,6 @@ def ingest_arrivals(
             if refusals:
                 refused.append_once(refused_files(files), label)
 
-    catch_up_in_batches(watch_lines(target.spark, folder, **options), stage, checkpoint)
+    lines = watch_lines(target.spark, folder, **(FILE_OPTIONS | options))
+    with default_settings(target.spark, SPLIT_SETTINGS):
+        catch_up_in_batches(lines, stage, checkpoint)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from txnflow.functions.expressions import named
 from txnflow.metrics import RunMetrics, Stopwatch
-from txnflow.operators.copies import by_transaction
 from txnflow.operators.enrich import publishable
 from txnflow.operators.validate import valid_transactions
+from txnflow.schemas import BUSINESS_COLUMNS
 from txnflow.sources.parquet import AtomicTable, ParquetTable
+from txnflow.streaming.pruning import near_steps_of
 from txnflow.streaming.runner import catch_up, catch_up_in_batches
 
 log = logging.getLogger(__name__)
@@ -38,10 +39,16 @@ def incremental_stream(staged: DataFrame, target: ParquetTable, checkpoint: str)
 def deduplicate_stream(staged: DataFrame, target: AtomicTable, checkpoint: str) -> None:
     """Append each valid transaction when it is first seen, however much later it comes again.
 
-    `dropDuplicates` would shuffle every copy to the task that holds its state. An aggregation
-    merges the copies within each task first. It keeps the times of the first and the last batch
-    that held a transaction, which are equal only while the transaction is new.
+    The target itself is the memory of what has been seen. A streaming `dropDuplicates` would keep a
+    second copy of it as state for ever, and send all copies of a transaction to one task.
     """
-    stamped = valid_transactions(staged).selectExpr("*", "current_timestamp() AS batch_time")
-    seen = by_transaction(stamped).agg(*named(is_new="min(batch_time) = max(batch_time)"))
-    catch_up_in_batches(seen.where("is_new"), target.append_once, checkpoint)
+
+    def append_unseen(arrived: DataFrame, label: str) -> None:
+        unseen = arrived.distinct()
+        if target.exists():
+            seen = target.read().where(near_steps_of(arrived))
+            unseen = unseen.join(seen, unseen.columns, "left_anti")
+        target.append_once(unseen, label)
+
+    transactions = valid_transactions(staged).select(*BUSINESS_COLUMNS)
+    catch_up_in_batches(transactions, append_unseen, checkpoint)

@@ -1,16 +1,17 @@
 """Watching a folder, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
+from txnflow.session import default_settings
+
 PROGRESS_POLL_SEC = 5
 
-# State grows with the accounts and the transactions, so it is kept off the executors' heaps.
+# State grows with the accounts and the jobs, so it is kept off the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark ignores a file dated a week before the newest, as one that is moved in may be.
+FILE_OPTIONS = {"maxFileAge": "36500d"}
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -27,7 +31,7 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType, **options:
 
     `options` go to the file source; `maxBytesPerTrigger` cuts a backlog into smaller batches.
     """
-    reader = spark.readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(schema).options(**(FILE_OPTIONS | options))
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -35,7 +39,7 @@ def catch_up(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str
 ) -> list[StreamingQueryProgress]:
     """Process everything that the checkpoint has not seen, and return each batch's progress."""
-    with _state_settings(spark):
+    with default_settings(spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     progress, finished = {}, False
     try:
@@ -61,16 +65,3 @@ def catch_up_in_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str
 
     writer = stream.writeStream.outputMode("update").foreachBatch(labelled)
     catch_up(stream.sparkSession, writer, checkpoint)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those of `STATE_SETTINGS` that the session leaves open, while a query starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
