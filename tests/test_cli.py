@@ -52,8 +52,9 @@ def test_failures_give_exit_status_1(txnflow, tmp_path):
     txnflow("reset-mark", where, "yesterday", exit_status=1)
 
 
-def test_a_mark_is_reset_and_shown(txnflow, tmp_path):
+def test_a_mark_is_reset_and_survives_compaction(txnflow, tmp_path):
     txnflow("reset-mark", f"--warehouse={tmp_path}", "--mark-column", "id", 7)
+    txnflow("compact", f"--warehouse={tmp_path}")
     (mark,) = txnflow("marks", f"--warehouse={tmp_path}")
     assert (mark["name"], mark["expression"], mark["value"]) == ("id_mark", "id", "7")
 

@@ -174,3 +174,11 @@ def test_a_lapsed_claim_is_passed_over_and_its_holder_finds_out(spark, tmp_path)
         time.sleep(1.1)
         with Lease(spark, str(tmp_path), timeout_sec=1), pytest.raises(LeaseError):
             stalled.confirm()
+
+
+def test_a_folder_with_other_contents_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            ParquetTable(spark, str(path), STAGED).replace(at_steps(spark, 1))
+    assert (tmp_path / "notes.txt").read_text() == "keep"

@@ -19,7 +19,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("txnflow").setLevel(logging.INFO)
     try:
         args.handler(spark or start_session(f"txnflow {args.command}", args.master), args)
-    except (TxnflowError, AnalysisException, FileNotFoundError, ValueError) as error:
+    except (TxnflowError, AnalysisException, OSError, ValueError) as error:
         print(f"txnflow {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -53,6 +53,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     )
     add(commands.backfill, warehouse)
     add(commands.quarantine, warehouse)
+    add(commands.compact, warehouse)
 
     command = add(commands.stream, warehouse)
     command.add_argument("name", choices=STREAMS)

@@ -92,7 +92,10 @@ def history(spark: SparkSession, args: Namespace) -> None:
 
 def close_stale(spark: SparkSession, args: Namespace) -> None:
     """Mark as failed the jobs that have shown as running for too long."""
-    _tracker(spark, args).close_abandoned(timedelta(hours=args.hours))
+    tables = _warehouse(spark, args)
+    # A job that is still alive holds one of these leases, and must not be closed.
+    with tables.writing(tables.snapshot_name), tables.writing(tables.incremental_name):
+        _tracker(spark, args).close_abandoned(timedelta(hours=args.hours))
 
 
 def counts(spark: SparkSession, args: Namespace) -> None:
@@ -112,8 +115,9 @@ def reset_mark(spark: SparkSession, args: Namespace) -> None:
     value = parse_cursor(args.value, _mark_type(args))
     if value is None and args.value is not None:
         raise ValueError(f"{args.value!r} is not a value of a mark on {args.mark_column}")
-    tables = _warehouse(spark, args)
-    incremental.reset_mark(tables.staged, tables.marks, _mark_name(args), args.mark_column, value)
+    tables, name = _warehouse(spark, args), _mark_name(args)
+    with tables.writing(tables.incremental_name):
+        incremental.reset_mark(tables.staged, tables.marks, name, args.mark_column, value)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -130,6 +134,16 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
         _print(asdict(snapshot.quarantine(tables.staged, tables.quarantine)))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that the job events and the mark log collect."""
+    tables = _warehouse(spark, args)
+    # Every command that appends to the two logs holds one of these leases.
+    with tables.writing(tables.snapshot_name), tables.writing(tables.incremental_name):
+        for log in (tables.job_events, tables.mark_log):
+            if log.exists():
+                log.compact()
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Let a stream process the files that have arrived since it last ran."""
     tables = _warehouse(spark, args)

@@ -13,7 +13,7 @@ SHARES = tuple(f"{kind.lower()}_share" for kind in TRANSACTION_TYPES)
 # improves on that, and the result depends on no random seed.
 STARTING_SHARES = ("cash_in_share", "cash_out_share", "payment_share", "transfer_share")
 
-# Updates end when no more than this share of the accounts changes segment.
+# Segments are final when an update would move no more than this share of the accounts.
 SETTLED_SHARE = 0.01
 MAX_UPDATES = 100
 
@@ -39,7 +39,7 @@ def account_segments(staged: DataFrame) -> DataFrame:
 def _fit(profiles: DataFrame) -> str:
     """An expression for the segment of a profile, fitted to distinct profiles with a `count`."""
     segment = _position_of_least([f"-{share}" for share in STARTING_SHARES])
-    before = "-1"
+    before, before_is_complete = "-1", False
     means = ", ".join(f"sum({share} * count) / sum(count)" for share in SHARES)
     for _ in range(MAX_UPDATES):
         figures = named(
@@ -49,11 +49,14 @@ def _fit(profiles: DataFrame) -> str:
         )
         assigned = profiles.select("*", *named(segment=segment))
         groups = sorted(assigned.groupBy("segment").agg(*figures).collect())
-        centres = _fill_empty_segments(profiles, [group.centre for group in groups])
         moved, accounts = (sum(group[name] for group in groups) for name in ("moved", "accounts"))
-        if len(centres) == len(groups) and moved <= SETTLED_SHARE * accounts:
+        if before_is_complete and moved <= SETTLED_SHARE * accounts:
+            return before
+        if not groups:
             break
-        before, segment = segment, _position_of_least([_distance(centre) for centre in centres])
+        centres = _fill_empty_segments(profiles, [group.centre for group in groups])
+        before, before_is_complete = segment, len(centres) == len(groups)
+        segment = _position_of_least([_distance(centre) for centre in centres])
     return segment
 
 

@@ -7,7 +7,9 @@ from txnflow.functions.transactions import band_of
 from txnflow.operators.copies import by_transaction
 from txnflow.operators.validate import IS_VALID_STAGED, STAGED_RULES, breaks, valid_staged
 from txnflow.plans.staging import batch_sizes
+from txnflow.scaling.joins import lookup
 from txnflow.scaling.running import row_number, with_running
+from txnflow.scaling.sizing import shuffle_partitions
 from txnflow.sources.scratch import materialize, store_unless_small
 
 
@@ -60,13 +62,15 @@ def batch_overlaps(staged: DataFrame) -> DataFrame:
         .agg(*named(batches="sort_array(collect_set(batch_id))"))
         .groupBy("batches")
         .count()
+        .selectExpr("*", "monotonically_increasing_id() AS set_no")
     )
+    shared = batch_sets.where("size(batches) > 1")
+    # Each batch of a set lists its own later partners, so a large set is expanded by many tasks.
+    firsts = shared.selectExpr("set_no", "posexplode(batches) AS (place, batch_a)")
+    spread = firsts.repartition(shuffle_partitions(staged.sparkSession), "batch_a")
     pairs = (
-        batch_sets.where("size(batches) > 1")
-        .selectExpr("count", "batches", "posexplode(batches) AS (place, batch_a)")
-        .selectExpr("count", "batch_a", "slice(batches, place + 2, size(batches)) AS later")
-        .hint("rebalance", "batch_a")
-        .selectExpr("count", "batch_a", "explode(later) AS batch_b")
+        lookup(spread, shared, ["set_no"], spread_by="place")
+        .selectExpr("*", "explode(slice(batches, place + 2, size(batches))) AS batch_b")
         .groupBy("batch_a", "batch_b")
         .agg(*named(shared_transactions="sum(count)"))
     )

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnflow.scaling.sizing import fits_broadcast, min_piece_rows, piece_count
+from txnflow.scaling.sizing import estimated_bytes, fits_broadcast, min_piece_rows, piece_count
 from txnflow.sources.literal import literal_rows
 
 SAMPLED_ROWS_PER_PIECE = 50
 
+# The stored size of a row for each of about a million files.
+INDEX_BROADCAST_BYTES = 64 * 2**20
+
 _HOT_KEYS = StructType().add("_key_hash", "long").add("_pieces", "long")
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -97,6 +100,16 @@ def lookup(
     return SkewedKey(rows, on, spread_by).join(rows, table, how)
 
 
+def join_index(rows: DataFrame, index: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner `lookup` in a stored table with a row per file or split of `rows`.
+
+    Such a table is broadcast up to a larger size than others, since that saves shuffling all rows.
+    """
+    if estimated_bytes(index) <= INDEX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(index), list(on))
+    return lookup(rows, index, on, spread_by)
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str]
 ) -> DataFrame:

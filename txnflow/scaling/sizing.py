@@ -15,9 +15,14 @@ def min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return spark._jconf.numShufflePartitions()
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a large table is cut, to keep every shuffle partition busy."""
-    return PIECES_PER_PARTITION * spark._jconf.numShufflePartitions()
+    return PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from txnflow.sources import storage
 from txnflow.sources.table import Table
 
+_TABLE_FILES = "{part-*,*=*,rows-*,once-*,changes-*,_*,.*.crc,.spark-staging-*}"
+
 
 class _FolderTable(Table):
     """A table whose name is its location."""
@@ -21,6 +23,18 @@ class _FolderTable(Table):
     def _address(self) -> str:
         return storage.qualified(self.spark, self.name)
 
+    def _scan(self, folder: str, schema: StructType, **options: bool) -> DataFrame:
+        if not storage.exists(self.spark, folder):
+            raise FileNotFoundError(f"the table {self.name} does not exist")
+        return self.spark.read.schema(schema).parquet(folder, **options)
+
+    def _require_only_table_files(self, folder: str) -> None:
+        """Spark's overwrite empties a folder, so a mistyped path must not get that far."""
+        entries = storage.count_matching(self.spark, f"{folder}/*")
+        own = storage.count_matching(self.spark, f"{folder}/{_TABLE_FILES}")
+        if entries != own or storage.is_file(self.spark, folder):
+            raise FileExistsError(f"{folder} holds something other than a table written by Spark")
+
 
 class ParquetTable(_FolderTable):
     """A Parquet file or folder, optionally with one subfolder per value of some columns."""
@@ -35,10 +49,11 @@ class ParquetTable(_FolderTable):
         return storage.exists(self.spark, self.name)
 
     def read(self) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.name)
+        rows = self._scan(self.name, self.schema)
         return rows.selectExpr(*self.schema.names) if self.partition_by else rows
 
     def replace(self, rows: DataFrame) -> None:
+        self._require_only_table_files(self.name)
         self._writer(rows).save(self.name, mode="overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -82,8 +97,7 @@ class AtomicTable(_FolderTable):
         return storage.count_matching(self.spark, f"{self.live_folder}/[!_.]*") > 0
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(self.live_folder, recursiveFileLookup=True)
+        return self._scan(self.live_folder, self.schema, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. `rows` may be computed from the table itself."""
@@ -105,6 +119,7 @@ class AtomicTable(_FolderTable):
     def _switch_to(self, rows: DataFrame, empty_files: Sequence[str] = ()) -> None:
         version = self._version() + 1
         folder = self._folder_of(version)
+        self._require_only_table_files(folder)
         self._declared(rows).write.parquet(folder, mode="overwrite")
         for name in (*empty_files, f"{self._VERSION_PREFIX}{version}"):
             storage.touch(self.spark, f"{folder}/{name}")
@@ -147,8 +162,8 @@ class KeyedTable(AtomicTable):
     def read(self) -> DataFrame:
         if not self._revision():
             return super().read()
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("_revision", "integer"))
-        stored = reader.parquet(self.live_folder, recursiveFileLookup=True)
+        with_revision = StructType(list(self.schema)).add("_revision", "integer")
+        stored = self._scan(self.live_folder, with_revision, recursiveFileLookup=True)
         changes = stored.where("_revision IS NOT NULL")
         newest = F.expr(f"max_by(struct({', '.join(self.schema.names)}), _revision) AS newest")
         changed = changes.groupBy(*self.key).agg(newest).select("newest.*")

@@ -76,8 +76,8 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
 class OwnedFolder:
     """A folder that this process creates, and is therefore free to remove.
 
-    It goes when its `with` block ends, or else when the application does. Nothing else in the
-    library deletes a file.
+    It goes when its `with` block ends, or else when the application does. The library
+    deletes nothing else; a table's old rows go only through Spark's own overwrite.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:

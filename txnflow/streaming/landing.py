@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from txnflow.operators.conform import conform_rows
 from txnflow.operators.landing import (
+    IS_ACCEPTED,
     accepted_records,
     file_verdicts,
     refused_files,
     stamp_files,
-    typed_lines,
 )
 from txnflow.session import default_settings
-from txnflow.sources.csv_folder import SPLIT_SETTINGS, watch_lines
+from txnflow.sources.csv_folder import SPLIT_SETTINGS, CsvFiles, watch_lines
 from txnflow.sources.parquet import AtomicTable
 from txnflow.sources.scratch import Scratch
 from txnflow.streaming.runner import FILE_OPTIONS, catch_up_in_batches
@@ -32,11 +33,11 @@ def ingest_arrivals(
 
     def stage(arrived: DataFrame, label: str) -> None:
         with Scratch(arrived.sparkSession) as scratch:
-            typed = typed_lines(arrived, folder, scratch)
-            files, refusals = scratch.store_and_count(
-                stamp_files(file_verdicts(typed), manifest), where="verdict <> 'accepted'"
-            )
-            target.append_once(accepted_records(typed, files, scratch).drop("id"), label)
+            csv = CsvFiles(arrived, folder, scratch)
+            conformed = scratch.store(conform_rows(csv.records()))
+            verdicts = stamp_files(file_verdicts(csv.files(), conformed), manifest)
+            files, refusals = scratch.store_and_count(verdicts, where=f"NOT {IS_ACCEPTED}")
+            target.append_once(accepted_records(conformed, files), label)
             if refusals:
                 refused.append_once(refused_files(files), label)
 

@@ -48,7 +48,11 @@ class Warehouse:
 
     @property
     def marks(self) -> MarkStore:
-        return MarkStore(self.table("mark_log", MARK_LOG), self.path("leases"))
+        return MarkStore(self.mark_log, self.path("leases"))
+
+    @property
+    def mark_log(self) -> AtomicTable:
+        return self.table("mark_log", MARK_LOG)
 
     @property
     def job_events(self) -> AtomicTable:
