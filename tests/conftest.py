@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving exposes any time that passes through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.sql.leafNodeDefaultParallelism": "2",
     }
     session = start_session("txnflow tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -64,4 +65,5 @@ def session_and_data(request, spark, splitting_spark, data_root, odd_dir, empty_
 @pytest.fixture
 def database(spark):
     """A new embedded database, which lives inside the test's own JVM."""
-    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", properties, connections=3)

@@ -93,6 +93,8 @@ def test_a_refresh_rewrites_only_the_days_of_the_latest_delivery(spark, source,
     delivery = ({**row, "loaded_at": at(5)} for row in (late, invalid, new))
     source.append(staged(spark, *delivery, first_id=4))
 
-    assert refresh_days(source, by_day) == refresh_days(source, by_day) == [0, 3]
+    for _ in range(2):
+        days = refresh_days(source, by_day)
+        assert values(days.where("rewritten"), "transaction_day", "new_rows") == [(0, 1), (3, 1)]
     assert values(by_day.read(), "step") == [1, 2, 30, 50, 80]
     assert quiet_files and data_files(quiet_day) == quiet_files

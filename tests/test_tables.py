@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.rows import Stopped, at, at_steps, data_files, staged, stop, values
 from txnflow.errors import IncompleteWriteError, LeaseError
 from txnflow.schemas import STAGED
-from txnflow.sources import storage
+from txnflow.sources import jdbc, storage
 from txnflow.sources.catalog import CatalogTable
 from txnflow.sources.dataset import read_staged
 from txnflow.sources.jdbc import JdbcTable
@@ -109,11 +109,17 @@ def test_upserts_write_only_changes_until_the_table_is_compacted(spark, make_tab
     assert values(table.read(), "step", by="id") == [11, 21, 32, 40]
 
 
-def test_a_database_read_is_divided_and_loses_no_row(spark, make_table):
-    table, ids = make_table("database"), [-(2**63), 5, 6, 2**63 - 1]
-    table.replace(staged(spark, *({"id": row_id} for row_id in ids)))
-    assert table.read().rdd.getNumPartitions() == table.database.connections
+def test_a_database_read_is_divided_evenly_however_ids_are_spread(spark, make_table, monkeypatch):
+    monkeypatch.setattr(jdbc, "MIN_ROWS_PER_CONNECTION", 1)
+    table, ids = make_table("database"), [-(2**63), *range(27), 2**63 - 1]
+    table.replace(staged(spark, *({"id": row_id} for row_id in reversed(ids))))
+
+    def task_sizes(rows):
+        return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
     assert values(table.read(), "id") == ids
+    assert task_sizes(table.read()) == [9, 10, 10]
+    assert task_sizes(table.read_range("id", 19, 2**63 - 1)) == [2, 3, 3]
 
 
 def test_a_refilled_database_table_keeps_its_primary_key(spark, make_table):

@@ -49,15 +49,13 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"concat_ws(',', {picks})"
 
 
-def summable(money: str) -> str:
-    """Money widened so that its sum is a decimal(38,2), which no table can overflow."""
-    return f"CAST({money} AS DECIMAL(28,2))"
-
-
 def money_total(money: str, where: str | None = None) -> str:
-    """The exact sum of `money` over a group, or over its rows that meet `where`; 0 if none."""
+    """The exact sum of `money` over a group, or over its rows that meet `where`; 0 if none.
+
+    The values are widened first, so that the sum is a decimal(38,2), which no table can overflow.
+    """
     only = f" FILTER (WHERE {where})" if where else ""
-    return f"coalesce(sum({summable(money)}){only}, 0)"
+    return f"coalesce(sum(CAST({money} AS DECIMAL(28,2))){only}, 0)"
 
 
 def seconds_between(start: str, end: str) -> str:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 # The order of an account's legs: by step, then id, the sending leg before the receiving one.
 LEG_ORDER = ("step", "id", "is_dest")
-LEG_PLACE = f"struct({', '.join(LEG_ORDER)})"
+
+# The same order as one number, which Spark can aggregate in a hash table instead of by sorting.
+LEG_PLACE = f"step * {2**65} + CAST(id AS DECIMAL(20,0)) * 2 + int(is_dest)"
 
 
 def account_legs(transactions: DataFrame) -> DataFrame:

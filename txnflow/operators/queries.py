@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.functions.cursors import INTEGER_MARK, parse_cursor
-from txnflow.functions.expressions import identifier, text
 from txnflow.operators import conform, constraints, enrich, ledger, marks, slices, validate
 from txnflow.schemas import INTEGER_COLUMNS, MONEY_COLUMNS, TEXT_COLUMNS
 from txnflow.sources.dataset import read_staged, read_table
@@ -41,9 +40,7 @@ def raw_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that violate each constraint of the table, counted."""
-    counts = constraints.count_violations(read_staged(spark, data_dir)).drop("row_count")
-    pairs = ", ".join(f"{text(name)}, {identifier(name)}" for name in counts.columns)
-    return counts.selectExpr(f"stack({len(counts.columns)}, {pairs}) AS (violation, row_count)")
+    return constraints.count_violations(read_staged(spark, data_dir))
 
 
 def requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:

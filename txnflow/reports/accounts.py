@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from txnflow.functions.expressions import money_total, named, summable
+from txnflow.functions.expressions import money_total, named
 from txnflow.functions.transactions import day_of
 from txnflow.operators.legs import LEG_ORDER, LEG_PLACE, account_legs
 from txnflow.operators.validate import valid_staged
@@ -31,7 +31,7 @@ def account_statements(staged: DataFrame) -> DataFrame:
         ["account"],
         LEG_ORDER,
         entry_no=row_number(),
-        running_net=running_sum(summable("signed_amount")),
+        running_net=running_sum("signed_amount"),
     )
     return entries.selectExpr(
         "account",
@@ -40,7 +40,7 @@ def account_statements(staged: DataFrame) -> DataFrame:
         "side",
         "step",
         "signed_amount",
-        "running_net",
+        "CAST(running_net AS DECIMAL(38,2)) AS running_net",
         "new_balance AS reported_balance",
     )
 
@@ -49,11 +49,12 @@ def account_daily_balances(staged: DataFrame) -> DataFrame:
     """The opening, closing and lowest reported balance of each account on each active day."""
     balances = named(
         leg_count="count(*)",
-        opening_balance=f"min_by(old_balance, {LEG_PLACE})",
-        closing_balance=f"max_by(new_balance, {LEG_PLACE})",
+        opening_balance="min_by(old_balance, place)",
+        closing_balance="max_by(new_balance, place)",
         lowest_balance="min(least(old_balance, new_balance))",
     )
-    return _legs(staged).groupBy("account", *named(transaction_day=day_of())).agg(*balances)
+    legs = _legs(staged).select("*", *named(transaction_day=day_of(), place=LEG_PLACE))
+    return legs.groupBy("account", "transaction_day").agg(*balances)
 
 
 def balance_continuity_breaks(staged: DataFrame) -> DataFrame:

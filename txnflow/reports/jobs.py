@@ -1,8 +1,10 @@
 """The health of the publishing jobs, from their history and their status changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from txnflow.functions.expressions import latest_first, named, seconds_between
+from txnflow.functions.expressions import latest_first, named, seconds_between, texts
 from txnflow.scaling.running import previous, running_min, running_sum, with_running
 from txnflow.sources.scratch import store_unless_small
 
@@ -14,6 +16,21 @@ _ALLOWED_MOVE = """CASE status
 END"""
 
 
+def run_outcomes(history: DataFrame, job_ids: Sequence[str]) -> DataFrame:
+    """How a series of jobs ended, numbered in its order, and which details each has on record."""
+    series = f"array({texts(job_ids)})"
+    return history.where(f"array_contains({series}, id)").selectExpr(
+        f"int(array_position({series}, id)) AS run_no",
+        "job_type",
+        "status",
+        "rows_read",
+        "rows_written",
+        "(started_at <= finished_at) IS TRUE AS has_times",
+        "duration_sec IS NOT NULL AS has_duration",
+        "error_text IS NOT NULL AS has_error",
+    )
+
+
 def job_daily_stats(history: DataFrame) -> DataFrame:
     """Jobs and outcomes per day and job type, with the rows and run times of the successes."""
     successes = "FILTER (WHERE status = 'success')"

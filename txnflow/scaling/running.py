@@ -87,7 +87,8 @@ def with_running(
         return rows.select("*", *named(**{n: m.over(window) for n, m in measures.items()}))
 
     placed = rows.select("*", *named(_place=place))
-    window = _window(["_block", *group_by], order_by)
+    # With a hash in front, the sort tells most rows apart by their first eight bytes.
+    window = _window([f"xxhash64({_piece(group_by)})", "_block", *group_by], order_by)
     own = {f"_own_{name}": measure.over(window) for name, measure in measures.items()}
     within_blocks = cuts.with_block(placed).select(*rows.columns, "_block", *named(**own))
     # Only the first and the last group of a block can be cut: at most 2 * MAX_BLOCKS rows.

@@ -6,13 +6,11 @@ side table and counted there. One transaction then publishes them.
 """
 
 import logging
-import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from typing import Any
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -20,10 +18,10 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from txnflow.errors import IncompleteWriteError
-from txnflow.functions.cursors import Cursor
+from txnflow.functions.cursors import Cursor, cursor_range
 from txnflow.metrics import counted_write
 from txnflow.schemas import TEXT_LIMITS
-from txnflow.sources.table import Table
+from txnflow.sources.table import Extent, Table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +30,7 @@ FETCH_ROWS = 10_000
 MIN_ROWS_PER_CONNECTION = 10_000
 WRITE_ATTEMPTS = 3
 
+_JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
 
 # SQLSTATE codes for an unknown table or schema in PostgreSQL and Derby.
@@ -55,6 +54,12 @@ class Database:
     def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The properties, and the JDBC class, which Spark must be told if it loaded the jar."""
+        is_postgres = self.url.startswith("jdbc:postgresql:")
+        return {**({"driver": "org.postgresql.Driver"} if is_postgres else {}), **self.properties}
+
 
 class JdbcTable(Table):
     """A database table such as `public.transactions`.
@@ -81,12 +86,15 @@ class JdbcTable(Table):
         return self._exists(self.name)
 
     def read(self) -> DataFrame:
-        return self._declared(self._reader().load(dbtable=self.name, **self._key_ranges()))
+        return self._read_where("1 = 1")
+
+    def read_range(self, column: str, above: Cursor | None, up_to: Cursor | None) -> DataFrame:
+        return self._read_where(_above(column, above)).where(cursor_range(column, above, up_to))
 
-    def extent(self, column: str, above: Any = None) -> tuple[int, Any]:
-        newer = "" if above is None else f' WHERE "{column}" > {_literal(above)}'
-        figures = f'COUNT(*) AS n, MAX("{column}") AS high'
-        return tuple(self._ask(f"SELECT {figures} FROM {self.name}{newer}"))
+    def extent(self, column: str, above: Cursor | None = None) -> Extent:
+        figures = f'COUNT(*) AS n, MAX("{column}") AS largest'
+        (row,) = self._ask(f"SELECT {figures} FROM {self.name} WHERE {_above(column, above)}")
+        return Extent(*row)
 
     def replace(self, rows: DataFrame) -> None:
         with self._side_table(rows) as side:
@@ -125,7 +133,7 @@ class JdbcTable(Table):
     def _fill(self, side: str, rows: DataFrame) -> None:
         for _ in range(WRITE_ATTEMPTS):
             sent = counted_write(rows, lambda counted: self._send(counted, side))
-            (stored,) = self._ask(f"SELECT COUNT(*) AS n FROM {side}")
+            stored = self._count(side)
             if stored == sent:
                 return
             log.warning("sent %d rows for %s, but %d arrived", sent, self.name, stored)
@@ -135,7 +143,7 @@ class JdbcTable(Table):
         text_types = self._text_types()
         # The writer's own `numPartitions` plans the rows early, which ends any count of them at 0.
         writer = rows.coalesce(self.database.connections).write.format("jdbc")
-        writer.options(**self.database.properties).save(
+        writer.options(**self.database.options).save(
             mode="overwrite",
             url=self.database.url,
             dbtable=side,
@@ -166,35 +174,43 @@ class JdbcTable(Table):
             return f"RENAME TABLE {side} TO {bare_name}"
         return f"ALTER TABLE {side} RENAME TO {bare_name}"
 
-    def _key_ranges(self) -> dict[str, Any]:
-        """Options for a parallel read. The outer ranges are open, so no row can be lost."""
+    def _read_where(self, condition: str) -> DataFrame:
+        """Read in ranges of the key. The outer ones are open, so no row is lost or read twice."""
+        cuts, key = self._key_cuts(condition), f'"{self.key}"'
+        starts = ["1 = 1", *(f"{key} > {cut}" for cut in cuts)]
+        ends = [*(f"({key} <= {cut} OR {key} IS NULL)" for cut in cuts), "1 = 1"]
+        ranges = [f"{condition} AND {start} AND {end}" for start, end in zip(starts, ends)]
+        return self._declared(self._reader().jdbc(self.database.url, self.name, predicates=ranges))
+
+    def _key_cuts(self, condition: str) -> list[int]:
+        """Keys that divide the rows evenly among the connections, however the keys are spread."""
         if self.key is None:
-            return {}
-        ends = (f'(SELECT {end}("{self.key}") FROM {self.name})' for end in ("MIN", "MAX"))
-        low, high = self._ask(f"SELECT * FROM (VALUES ({', '.join(ends)})) AS ends (low, high)")
-        if low is None:
-            return {}
-        worthwhile = math.ceil((high - low + 1) / MIN_ROWS_PER_CONNECTION)
-        return {
-            "partitionColumn": self.key,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": min(self.database.connections, worthwhile),
-        }
+            return []
+        rows = f"{self.name} WHERE {condition}"
+        row_count = self._count(rows)
+        share = max(row_count // self.database.connections + 1, MIN_ROWS_PER_CONNECTION)
+        if row_count <= share:
+            return []
+        ordered = f'SELECT "{self.key}" AS cut FROM {rows} ORDER BY 1'
+        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) AS ordered"
+        cuts = self._ask(f"SELECT cut FROM ({numbered}) AS numbered WHERE MOD(place, {share}) = 0")
+        return sorted({cut for (cut,) in cuts if cut is not None})
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(
-            url=self.database.url,
+        reader = self.spark.read.format("jdbc").options(
             fetchsize=FETCH_ROWS,
             preferTimestampNTZ=True,
             # Derby ignores trailing spaces when it compares text, so Spark filters instead.
             pushDownPredicate=not self.database.is_derby,
-            **self.database.properties,
         )
+        return reader.options(**self.database.options)
+
+    def _count(self, rows: str) -> int:
+        return self._ask(f"SELECT COUNT(*) AS n FROM {rows}")[0][0]
 
-    def _ask(self, query: str) -> Row:
-        """The single row of a query that the database runs itself."""
-        return self._reader().load(query=query).collect()[0]
+    def _ask(self, query: str) -> list[Row]:
+        """The few rows of a query that the database runs itself."""
+        return self._reader().load(url=self.database.url, query=query).collect()
 
     def _exists(self, table: str) -> bool:
         try:
@@ -207,6 +223,8 @@ class JdbcTable(Table):
 
     def _execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
+        if jdbc_class := self.database.options.get("driver"):
+            getattr(self.spark._jvm, _JDBC_REGISTRY).register(jdbc_class)
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.database.properties.items():
@@ -224,6 +242,10 @@ class JdbcTable(Table):
             connection.close()
 
 
+def _above(column: str, value: Cursor | None) -> str:
+    return "1 = 1" if value is None else f'"{column}" > {_literal(value)}'
+
+
 def _literal(value: Cursor) -> str:
     if isinstance(value, datetime):
         return f"CAST('{value.isoformat(' ', 'microseconds')}' AS TIMESTAMP)"

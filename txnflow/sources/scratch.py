@@ -4,7 +4,6 @@ A written table outlives any executor, cuts the lineage of a loop, fixes values
 if computed again, and tells the optimizer its true size.
 """
 
-import re
 import tempfile
 from uuid import uuid4
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from txnflow.errors import TxnflowError
 from txnflow.functions.expressions import named
 from txnflow.scaling.sizing import fits_one_piece
+from txnflow.session import is_local
 from txnflow.sources.storage import OwnedFolder
 
 
@@ -59,7 +59,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise TxnflowError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="txnflow-"))
     return context.getCheckpointDir()

@@ -1,16 +1,23 @@
 """What a job needs from a table, wherever the table is kept."""
 
 from abc import ABC, abstractmethod
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnflow.functions.cursors import cursor_range
+from txnflow.functions.cursors import Cursor, cursor_range
 from txnflow.sources.literal import literal_rows
 
 
+class Extent(NamedTuple):
+    """The size and the upper end of a range of rows."""
+
+    row_count: int
+    largest: Cursor | None
+
+
 class Table(ABC):
     """A named set of rows with a declared schema. Writes create the table if it is absent."""
 
@@ -46,10 +53,14 @@ class Table(ABC):
         """Every row, or none if the table does not exist yet."""
         return self.read() if self.exists() else literal_rows(self.spark, self.schema)
 
-    def extent(self, column: str, above: Any = None) -> tuple[int, Any]:
+    def read_range(self, column: str, above: Cursor | None, up_to: Cursor | None) -> DataFrame:
+        """The rows with `above < column <= up_to`. Without a lower end, nulls are read too."""
+        return self.read().where(cursor_range(column, above, up_to))
+
+    def extent(self, column: str, above: Cursor | None = None) -> Extent:
         """How many rows have `column` above a value, and its largest value among them."""
-        rows = self.read().where(cursor_range(column, above))
-        return tuple(rows.agg(F.expr("count(*)"), F.max(column)).collect()[0])
+        rows = self.read_range(column, above, None)
+        return Extent(*rows.agg(F.expr("count(*)"), F.max(column)).collect()[0])
 
     def overlaps(self, other: "Table") -> bool:
         """Whether the two are one table, or one is stored inside the other."""

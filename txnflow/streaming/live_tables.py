@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from txnflow.functions.expressions import money_total, named
 from txnflow.operators.ledger import run_ledger
-from txnflow.operators.legs import LEG_ORDER, account_legs
+from txnflow.operators.legs import LEG_PLACE, account_legs
 from txnflow.operators.validate import valid_staged
 from txnflow.sources.parquet import KeyedTable
 from txnflow.streaming.runner import catch_up_in_batches
@@ -26,20 +26,14 @@ def keep_step_totals(staged: DataFrame, totals: KeyedTable, checkpoint: str) ->
 
 def keep_account_balances(staged: DataFrame, balances: KeyedTable, checkpoint: str) -> None:
     """The last reported balance of each `account`. A late leg is counted but displaces none."""
-    last_leg = f"max(struct({', '.join(LEG_ORDER)}, new_balance))"
-    current = (
-        account_legs(valid_staged(staged))
-        .groupBy("account")
-        .agg(*named(last_leg=last_leg, leg_count="count(*)"))
-        .selectExpr(
-            "account",
-            "last_leg.new_balance AS balance",
-            "last_leg.step AS last_step",
-            "last_leg.id AS last_id",
-            "leg_count",
-        )
+    legs = account_legs(valid_staged(staged)).select("*", *named(place=LEG_PLACE))
+    figures = named(
+        balance="max_by(new_balance, place)",
+        last_step="max(step)",
+        last_id="max_by(id, place)",
+        leg_count="count(*)",
     )
-    _keep_current(current, balances, checkpoint)
+    _keep_current(legs.groupBy("account").agg(*figures), balances, checkpoint)
 
 
 def keep_job_status(events: DataFrame, history: KeyedTable, checkpoint: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from txnflow.session import default_settings
+from txnflow.session import default_settings, is_local
 
 PROGRESS_POLL_SEC = 5
 
@@ -39,7 +39,11 @@ def catch_up(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str
 ) -> list[StreamingQueryProgress]:
     """Process everything that the checkpoint has not seen, and return each batch's progress."""
-    with default_settings(spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition commits a state store in every batch, and Spark's default is 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     progress, finished = {}, False
     try:
