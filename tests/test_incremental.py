@@ -8,7 +8,7 @@ from tests.support.rows import Stopped, at, at_steps, data_files, plan_of, stage
 from txnflow.errors import LeaseError, TxnflowError
 from txnflow.functions.cursors import DATE_MARK, INTEGER_MARK, TIME_MARK, parse_cursor
 from txnflow.operators.marks import incremental_scan
-from txnflow.plans.incremental import backfill, incremental_load, lookback_load, reset_mark
+from txnflow.plans.incremental import backfill, incremental_load, lookback_load, reload_from
 from txnflow.plans.totals import DAILY_TOTALS_KEY, daily_totals, merge_daily_totals
 from txnflow.schemas import DAILY_TOTALS, ENRICHED, MARK_LOG, STAGED
 from txnflow.sources.dataset import read_staged
@@ -143,8 +143,8 @@ def test_a_reset_is_a_new_record_and_the_reload_adds_only_what_is_absent(ledger)
     ledger.deliver(5, 20, {"step": 99999, "amount": 0})
     ledger.load()
     ledger.deliver(10, 11, 30)
-    reset_mark(ledger.source, ledger.marks, "step_mark", "step", 10)
-    assert ledger.load() == (4, 2)
+    days = reload_from(ledger.source, ledger.target, ledger.marks, 10)
+    assert values(days, "transaction_day", "row_count", "added_rows") == [(0, 3, 1), (1, 1, 1)]
     assert (ledger.loaded_ids(), ledger.saved_marks()) == ([1, 2, 5, 6], ["99999", "10", "99999"])
 
 

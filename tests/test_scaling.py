@@ -68,14 +68,16 @@ def test_split_running_values_equal_those_of_a_window(splitting_spark, group_by)
 
 def test_one_group_is_spread_over_the_tasks(splitting_spark):
     hot = skewed(splitting_spark).where("key = 'hot'")
-    assert largest_task_share(with_running(hot, ["key"], ["id"], place=row_number())) < 0.3
+    result = with_running(hot, ["key"], ["id"], place=row_number())
+    assert largest_task_share(result) == pytest.approx(1 / 8, rel=0.1)
+    assert "hashpartitioning(_w" not in plan_of(result), "the window must not shuffle again"
 
 
 def test_the_plan_stays_small_with_thousands_of_blocks(splitting_spark, monkeypatch):
     monkeypatch.setattr(running, "MAX_BLOCK_ROWS", 8)
     rows = splitting_spark.range(30_000).selectExpr("id", "id % 2 AS key")
     result = with_running(rows, ["key"], ["id"], place=row_number())
-    assert result.where("place <> id DIV 2 + 1").isEmpty()
+    assert result.coalesce(4).where("place = id DIV 2 + 1").count() == 30_000
     assert plan_of(result).count("_block") < 200
 
 

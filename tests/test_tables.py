@@ -2,6 +2,7 @@
 
 import time
 from pathlib import Path
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support.rows import Stopped, at, at_steps, data_files, staged, stop, values
-from txnflow.errors import IncompleteWriteError, LeaseError
+from txnflow.errors import IncompleteWriteError, LeaseError, TxnflowError
 from txnflow.schemas import STAGED
 from txnflow.sources import jdbc, storage
 from txnflow.sources.catalog import CatalogTable
@@ -161,6 +162,13 @@ def test_scratch_tables_are_in_the_shared_folder_and_go_with_their_block(spark):
     assert not Path(scratch.location).exists()
 
 
+def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(TxnflowError, match="spark.checkpoint.dir"):
+        Scratch(cluster)
+
+
 def test_an_existing_folder_is_never_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.OwnedFolder(spark, str(tmp_path))
@@ -188,3 +196,20 @@ def test_a_folder_with_other_contents_is_not_overwritten(spark, tmp_path):
         with pytest.raises(FileExistsError):
             ParquetTable(spark, str(path), STAGED).replace(at_steps(spark, 1))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, make_table):
+    table = make_table("parquet")
+    at_steps(spark, 1).write.parquet(f"{table.name}/_temporary/0/task_of_a_killed_job")
+    table.append(at_steps(spark, 2))
+    assert values(table.read(), "step") == [2]
+
+
+def test_an_upsert_that_loses_a_race_fails(spark, make_table, monkeypatch):
+    table, rival = make_table("keyed"), make_table("keyed")
+    table.replace(at_steps(spark, 1))
+    monkeypatch.setattr(table, "_revision", lambda: 0)
+    rival.upsert(at_steps(spark, 2))
+    with pytest.raises(OSError):
+        table.upsert(at_steps(spark, 3))
+    assert values(rival.read(), "step") == [2]

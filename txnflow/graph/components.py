@@ -5,23 +5,23 @@ from pyspark.sql import DataFrame
 from txnflow.functions.expressions import named
 from txnflow.graph.links import at_both_ends, follow_leaders, transfers
 from txnflow.scaling.joins import lookup
-from txnflow.sources.scratch import Scratch
+from txnflow.sources.scratch import Scratch, materialize
 
 
 def transfer_components(staged: DataFrame) -> DataFrame:
     """Each account with its network's smallest name, its size and its confirmed fraud."""
-    scratch = Scratch(staged.sparkSession)
-    links = scratch.store(
-        transfers(staged)
-        .groupBy(*named(src="least(src, dst)", dst="greatest(src, dst)"))
-        .agg(*named(frauds="count_if(fraud)"))
-    )
-    members = scratch.store(
-        links.selectExpr("stack(2, src, frauds, dst, 0L) AS (node, frauds)")
-        .groupBy("node")
-        .agg(*named(frauds="sum(frauds)"))
-        .join(connected_components(links, scratch), "node")
-    )
+    with Scratch(staged.sparkSession) as scratch:
+        links = scratch.store(
+            transfers(staged)
+            .groupBy(*named(src="least(src, dst)", dst="greatest(src, dst)"))
+            .agg(*named(frauds="count_if(fraud)"))
+        )
+        members = materialize(
+            links.selectExpr("stack(2, src, frauds, dst, 0L) AS (node, frauds)")
+            .groupBy("node")
+            .agg(*named(frauds="sum(frauds)"))
+            .join(connected_components(links, scratch), "node")
+        )
     networks = members.groupBy("leader").agg(
         *named(network="min(node)", network_size="count(*)", fraud_transfers="sum(frauds)")
     )

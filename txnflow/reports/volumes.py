@@ -48,6 +48,7 @@ def hourly_profile(staged: DataFrame) -> DataFrame:
         "senders": "count(DISTINCT nameorig)",
         "fraud_rows": "count_if(isfraud = 1)",
     }
+    # At most one row per hour of the day.
     busy = valid_staged(staged).groupBy(*named(transaction_hour=hour_of())).agg(*named(**counts))
     hours = staged.sparkSession.sql(
         f"SELECT explode(sequence(0, {STEPS_PER_DAY - 1})) AS transaction_hour"

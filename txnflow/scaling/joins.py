@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnflow.scaling.sizing import estimated_bytes, fits_broadcast, min_piece_rows, piece_count
+from txnflow.scaling.sizing import (
+    estimated_bytes,
+    fits_broadcast,
+    fits_one_piece,
+    min_piece_rows,
+    piece_count,
+)
 from txnflow.sources.literal import literal_rows
 
 SAMPLED_ROWS_PER_PIECE = 50
@@ -40,7 +46,8 @@ class SkewedKey:
         """
         if how not in _JOIN_TYPES:
             raise ValueError(f"the join type must be one of {_JOIN_TYPES}, not {how!r}")
-        if self._is_small or fits_broadcast(table) or self._hot_keys is None:
+        is_broadcast = (how == "inner" and self._is_small) or fits_broadcast(table)
+        if is_broadcast or self._hot_keys is None:
             return rows.join(table, self._columns, how)
         spread, repeated = self.salt(rows, table, "_salt")
         return spread.join(repeated, [*self._columns, "_salt"], how).drop("_salt")
@@ -70,6 +77,8 @@ class SkewedKey:
 
         The sample only steers rows to tasks. The join's result does not depend on it.
         """
+        if fits_one_piece(self._rows):
+            return None
         spark = self._rows.sparkSession
         pieces, smallest = piece_count(spark), min_piece_rows(spark)
         fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / smallest)

@@ -1,7 +1,7 @@
 """Row numbers, running totals and previous values over groups of any size.
 
 A window sends a whole group to one task. Here the sorted rows are cut into blocks of about equal
-size, at points taken from a sample. The window runs inside each block, and a group that crosses a
+size, at points taken from a sample. Each task runs the window on one block, and a group across a
 cut receives what its earlier blocks add up to. The cuts are constants in the plan, so a task that
 is run again gives the same answer, and the result is exact wherever they fall.
 """
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from txnflow.functions.expressions import all_of, named, text
-from txnflow.scaling.sizing import fits_one_piece, min_piece_rows, piece_count
+from txnflow.scaling.sizing import fits_one_piece, min_piece_rows, shuffle_partitions
 
 MAX_BLOCK_ROWS = 4_000_000
 MAX_BLOCKS = 2**16
-SAMPLED_ROWS_PER_BLOCK = 16
+SAMPLED_ROWS_PER_BLOCK = 256
+MAX_SAMPLED_ROWS = 2**20
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,12 @@ def with_running(
     # With a hash in front, the sort tells most rows apart by their first eight bytes.
     window = _window([f"xxhash64({_piece(group_by)})", "_block", *group_by], order_by)
     own = {f"_own_{name}": measure.over(window) for name, measure in measures.items()}
-    within_blocks = cuts.with_block(placed).select(*rows.columns, "_block", *named(**own))
+    within_blocks = (
+        cuts.with_block(placed)
+        .drop("_place")
+        .repartitionById(cuts.block_count, "_block")
+        .select("*", *named(**own))
+    )
     # Only the first and the last group of a block can be cut: at most 2 * MAX_BLOCKS rows.
     carried = _carried(cuts.with_block(cuts.cut_groups(placed, group_by)), group_by, measures)
     merged = {
@@ -109,10 +115,14 @@ class _Cuts:
     places: list[str]
     place_type: StructType
 
+    @property
+    def block_count(self) -> int:
+        return len(self.places) + 1
+
     def with_block(self, placed: DataFrame) -> DataFrame:
         """Add `_block` by binary search: each step halves every block at the cut in its middle."""
         placed = placed.withColumn("_block", F.lit(0))
-        stride = len(self.places) + 1
+        stride = self.block_count
         while stride > 1:
             middle = f"{self._array(self.places[stride // 2 - 1 :: stride])}[_block]"
             placed = placed.withColumn("_block", F.expr(f"2 * _block + int(_place >= {middle})"))
@@ -135,14 +145,15 @@ class _Cuts:
 def _choose_cuts(places: DataFrame) -> _Cuts | None:
     """Evenly spaced cuts from a sample of bounded size; None if one block is enough."""
     spark, row_count = places.sparkSession, places.count()
-    wanted = max(piece_count(spark), row_count / MAX_BLOCK_ROWS)
+    wanted = max(shuffle_partitions(spark), row_count / MAX_BLOCK_ROWS)
     worthwhile = min(wanted, row_count / min_piece_rows(spark), MAX_BLOCKS)
     if worthwhile <= 1:
         return None
     blocks = 2 ** math.ceil(math.log2(worthwhile))
+    sampled_rows = min(blocks * SAMPLED_ROWS_PER_BLOCK, MAX_SAMPLED_ROWS)
     exact_times = text("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     chosen = (
-        places.sample(min(1.0, blocks * SAMPLED_ROWS_PER_BLOCK / row_count), seed=0)
+        places.sample(min(1.0, sampled_rows / row_count), seed=0)
         .selectExpr("sort_array(collect_list(_place)) AS sample")
         .where("size(sample) > 0")
         .selectExpr(

@@ -27,14 +27,28 @@ def piece_count(spark: SparkSession) -> int:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which starts from file sizes and takes no credit for filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size_of(_plan_of(rows))
 
 
 def fits_one_piece(rows: DataFrame) -> bool:
-    """Whether `rows` are too few to split: about a megabyte by default. Runs no job."""
-    return estimated_bytes(rows) <= min_piece_rows(rows.sparkSession) * STORED_ROW_BYTES
+    """Whether `rows`, and the whole of every input they come from, are too small to split.
+
+    That is about a megabyte by default. It runs no job.
+    """
+    plan, limit = _plan_of(rows), min_piece_rows(rows.sparkSession) * STORED_ROW_BYTES
+    inputs = plan.collectLeaves()
+    nodes = [plan, *(inputs.apply(i) for i in range(inputs.size()))]
+    return all(_size_of(node) <= limit for node in nodes)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _plan_of(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _size_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

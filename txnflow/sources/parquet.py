@@ -4,6 +4,7 @@
 never be seen half written, and `KeyedTable` for those whose rows are updated by key.
 """
 
+import secrets
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from txnflow.sources import storage
 from txnflow.sources.table import Table
 
+# What Spark and the tables below leave in a table's folder.
 _TABLE_FILES = "{part-*,*=*,rows-*,once-*,changes-*,_*,.*.crc,.spark-staging-*}"
 
 
@@ -63,7 +65,10 @@ class ParquetTable(_FolderTable):
         self._writer(rows).save(self.name, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).save(self.name, mode="append")
+        # Jobs share one working folder by default, so this one would also commit the files of a
+        # killed one. An attempt number of its own gives it a separate folder.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(rows).save(self.name, mode="append", **attempt)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._declared(rows)
@@ -108,7 +113,9 @@ class AtomicTable(_FolderTable):
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a recent append carried the same label."""
-        self._add(self._declared(rows), f"once-{label}")
+        subfolder = f"once-{label}"
+        if not storage.exists(self.spark, f"{self.live_folder}/{subfolder}"):
+            self._add(self._declared(rows), subfolder)
 
     def compact(self) -> None:
         """Rewrite the table, so that many small writes become a few large files."""
@@ -126,8 +133,6 @@ class AtomicTable(_FolderTable):
 
     def _add(self, rows: DataFrame, subfolder: str) -> None:
         folder = self.live_folder
-        if storage.exists(self.spark, f"{folder}/{subfolder}"):
-            return
         with storage.OwnedFolder(self.spark, f"{folder}/_incoming-{uuid4().hex}") as hidden:
             rows.write.parquet(f"{hidden.location}/rows")
             storage.rename(self.spark, f"{hidden.location}/rows", f"{folder}/{subfolder}")
