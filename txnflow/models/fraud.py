@@ -47,6 +47,8 @@ FEATURES = (
         for kind, band in product(TRANSACTION_TYPES, AMOUNT_LABELS)
     ),
 )
+
+# Every iteration is a job over the counted patterns, which are too few for more tasks to help.
 TRAINING_TASKS = 2
 
 
@@ -77,7 +79,8 @@ def train_model(staged: DataFrame) -> LogisticRegressionModel:
     which gives the same model as running them over the rows.
     """
     labelled = _with_pattern(staged.where("isfraud IN (0, 1)"))
-    counts = _with_features(materialize(labelled.groupBy("isfraud", *PATTERN).count()))
+    counts = materialize(labelled.groupBy("isfraud", *PATTERN).count())
+    counts = counts.withColumn("features", _vector(FEATURES))
     # One featureless example of each label keeps the fit defined when a label never occurs.
     prior = staged.sparkSession.sql("SELECT explode(array(0, 1)) AS isfraud, 1L AS count")
     prior = prior.withColumn("features", _vector(["0"] * len(FEATURES)))
@@ -114,9 +117,5 @@ def _with_pattern(staged: DataFrame) -> DataFrame:
     return valid_staged(staged).select("*", *named(band=band_of(), **SIGNS))
 
 
-def _with_features(patterns: DataFrame) -> DataFrame:
-    return patterns.withColumn("features", _vector(FEATURES))
-
-
 def _vector(values: Iterable[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in values)})"))

@@ -3,7 +3,7 @@
 They go through Hadoop's file system API, so they work on every location that Spark can read.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
@@ -92,7 +92,7 @@ class OwnedFolder:
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
 
-    def __enter__(self):
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:

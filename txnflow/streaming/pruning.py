@@ -1,4 +1,7 @@
-"""Comparing a batch with only that part of a long history that it can match."""
+"""Comparing a batch with only that part of a long history that it can match.
+
+The history is written in the order of `step`, so Parquet's statistics can skip the rest.
+"""
 
 from pyspark.sql import DataFrame
 

@@ -48,7 +48,7 @@ def deduplicate_stream(staged: DataFrame, target: AtomicTable, checkpoint: str)
         if target.exists():
             seen = target.read().where(near_steps_of(arrived))
             unseen = unseen.join(seen, unseen.columns, "left_anti")
-        target.append_once(unseen, label)
+        target.append_once(unseen.sortWithinPartitions("step"), label)
 
     transactions = valid_transactions(staged).select(*BUSINESS_COLUMNS)
     catch_up_in_batches(transactions, append_unseen, checkpoint)
