@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from txnflow.sources.dataset import TABLE_SCHEMAS
+from txnflow.data_folder import TABLE_SCHEMAS
 from txnflow.sql_files import load_sql, sql_names
 
 PARALLEL_QUERIES = 6

@@ -12,10 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support.rows import HEADER, at, raw_row, record, transaction
+from txnflow.data_folder import TABLE_SCHEMAS
 from txnflow.functions.cells import MISSING_TOKENS
 from txnflow.functions.transactions import TRANSACTION_TYPES
 from txnflow.schemas import BALANCE_COLUMNS, BUSINESS_COLUMNS, NAME_COLUMNS, TEXT_COLUMNS
-from txnflow.sources.dataset import TABLE_SCHEMAS
 
 LARGEST_MONEY = "9999999999999999.99"
 

@@ -42,6 +42,15 @@ def test_load_append_publish_and_look_up(txnflow, tmp_path, database, in_databas
     assert txnflow("quarantine", where)[0]["rows_written"] == 1
 
 
+def test_queries_read_a_warehouse(spark, txnflow, tmp_path):
+    Warehouse(spark, str(tmp_path)).staged.append(at_steps(spark, 1, -1))
+    txnflow("run", f"--warehouse={tmp_path}", "full")
+    (batch,) = txnflow("query", "validation_rule_counts", tmp_path)
+    (day,) = txnflow("query", "job_daily_stats", tmp_path)
+    assert (batch["rows_read"], batch["rows_valid"]) == (day["rows_read"], day["rows_written"])
+    assert batch["bad_step"] == 1
+
+
 def test_failures_give_exit_status_1(txnflow, tmp_path):
     where = f"--warehouse={tmp_path}"
     (job,) = txnflow("run", where, "full", exit_status=1)

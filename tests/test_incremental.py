@@ -5,13 +5,13 @@ from datetime import date
 import pytest
 
 from tests.support.rows import Stopped, at, at_steps, data_files, plan_of, staged, stop, values
+from txnflow.data_folder import read_staged
 from txnflow.errors import LeaseError, TxnflowError
 from txnflow.functions.cursors import DATE_MARK, INTEGER_MARK, TIME_MARK, parse_cursor
 from txnflow.operators.marks import incremental_scan
 from txnflow.plans.incremental import backfill, incremental_load, lookback_load, reload_from
 from txnflow.plans.totals import DAILY_TOTALS_KEY, daily_totals, merge_daily_totals
 from txnflow.schemas import DAILY_TOTALS, ENRICHED, MARK_LOG, STAGED
-from txnflow.sources.dataset import read_staged
 from txnflow.sources.jdbc import JdbcTable
 from txnflow.sources.mark_store import MarkStore
 from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable

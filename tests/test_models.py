@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import at_steps, staged, values
+from txnflow.data_folder import read_staged
 from txnflow.models.anomalies import transaction_anomaly_scores
 from txnflow.models.forecast import FIRST_FORECAST_STEP, hourly_volume_forecast
 from txnflow.models.fraud import FIRST_SCORED_STEP, learn_and_score
 from txnflow.models.segments import SHARES, STARTING_SHARES, account_segments
 from txnflow.operators.enrich import publishable
-from txnflow.sources.dataset import read_staged
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +45,7 @@ def test_fraud_scores_ignore_the_upstream_flag_and_later_labels(spark, odd_dir,
     relabelled = rows.withColumns({"isflaggedfraud": F.col("isfraud"), "isfraud": later_labels})
     first = learn_and_score(rows, str(tmp_path / "first"))
     second = learn_and_score(relabelled, str(tmp_path / "second"))
-    expected = pytest.approx(values(first.scores, "score", by="id"), rel=1e-6)
-    assert values(second.scores, "score", by="id") == expected
+    assert values(second.scores, "score", by="id") == values(first.scores, "score", by="id")
     assert second.area_under_roc is None
 
 

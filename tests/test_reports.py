@@ -1,11 +1,11 @@
 """Edges of the reports that the comparison with SQL does not reach, and their plans."""
 
 from tests.support.rows import at_steps, plan_of, staged, transfer, values
+from txnflow.data_folder import read_staged
 from txnflow.reports.batches import batch_mix_drift
 from txnflow.reports.fraud import transaction_velocity, transfer_cash_out_matches
 from txnflow.reports.volumes import amount_percentiles, top_receivers_per_day, type_category_totals
 from txnflow.session import default_settings
-from txnflow.sources.dataset import read_staged
 
 
 def test_velocity_looks_back_across_the_stretches_that_bound_its_windows(spark):

@@ -15,10 +15,10 @@ from tests.support.rows import (
     values,
     write_file,
 )
+from txnflow.data_folder import read_staged
 from txnflow.operators.enrich import publishable
 from txnflow.plans.snapshot import full_snapshot, publish_folder, refresh_days
 from txnflow.schemas import ENRICHED, STAGED
-from txnflow.sources.dataset import read_staged
 from txnflow.sources.jdbc import JdbcTable
 from txnflow.sources.parquet import ParquetTable
 

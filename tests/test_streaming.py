@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.rows import HEADER, Stopped, at_steps, record, values, write_file
 from txnflow import schemas
+from txnflow.data_folder import read_staged, read_table
 from txnflow.operators.ledger import run_ledger
 from txnflow.operators.validate import valid_transactions
-from txnflow.sources.dataset import read_staged, read_table
 from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable
 from txnflow.streaming.alerts import alert_on_cash_outs
 from txnflow.streaming.landing import ingest_arrivals

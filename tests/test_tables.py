@@ -10,11 +10,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support.rows import Stopped, at, at_steps, data_files, staged, stop, values
+from txnflow.data_folder import read_staged
 from txnflow.errors import IncompleteWriteError, LeaseError, TxnflowError
 from txnflow.schemas import STAGED
 from txnflow.sources import jdbc, storage
 from txnflow.sources.catalog import CatalogTable
-from txnflow.sources.dataset import read_staged
 from txnflow.sources.jdbc import JdbcTable
 from txnflow.sources.lease import Lease
 from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable

@@ -61,7 +61,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
 
     command = add(commands.query)
     command.add_argument("name", choices=sorted(commands.known_queries()), metavar="NAME")
-    command.add_argument("data_dir", help="a folder with one <table>.parquet per table")
+    command.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet files")
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser.parse_args(argv)
 

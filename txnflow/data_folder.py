@@ -1,9 +1,12 @@
-"""A data folder: one `<table>.parquet` file or folder for each table of a payment ledger."""
+"""The tables that queries read: those of a warehouse, or one `<table>.parquet` for each."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnflow import schemas
+from txnflow.operators.ledger import run_ledger
 from txnflow.sources.parquet import ParquetTable
+from txnflow.sources.table import Table
+from txnflow.warehouse import Warehouse
 
 TABLE_SCHEMAS = {
     "staged_transactions": schemas.STAGED,
@@ -18,9 +21,10 @@ TABLE_SCHEMAS = {
 }
 
 
-def open_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
+def open_table(spark: SparkSession, data_dir: str, name: str) -> Table:
     """The named table of a data folder."""
-    return ParquetTable(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+    plain = _plain_table(spark, data_dir, name)
+    return plain if plain.exists() else Warehouse(spark, data_dir).table(name, plain.schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged transaction, valid or not."""
     return read_table(spark, data_dir, "staged_transactions")
+
+
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of every job. A warehouse keeps only the events, so there they are folded."""
+    stored = _plain_table(spark, data_dir, "job_history")
+    if stored.exists():
+        return stored.read()
+    return run_ledger(read_table(spark, data_dir, "job_events"))
+
+
+def _plain_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
+    return ParquetTable(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])

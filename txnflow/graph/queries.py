@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnflow.data_folder import read_staged
 from txnflow.graph import communities, components, cycles, rank, trace
-from txnflow.sources.dataset import read_staged
 
 
 def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,12 @@ def train_model(staged: DataFrame) -> LogisticRegressionModel:
     # One featureless example of each label keeps the fit defined when a label never occurs.
     prior = staged.sparkSession.sql("SELECT explode(array(0, 1)) AS isfraud, 1L AS count")
     prior = prior.withColumn("features", _vector(["0"] * len(FEATURES)))
-    examples = counts.select(prior.columns).union(prior).coalesce(TRAINING_TASKS)
+    # In a fixed order, the same rows always give the same model, to the last digit.
+    examples = (
+        counts.unionByName(prior, allowMissingColumns=True)
+        .repartition(TRAINING_TASKS, *PATTERN)
+        .sortWithinPartitions("isfraud", *PATTERN)
+    )
     learner = LogisticRegression(
         labelCol="isfraud", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
     )

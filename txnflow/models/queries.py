@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnflow.data_folder import read_staged
 from txnflow.models import anomalies, forecast, fraud, segments
-from txnflow.sources.dataset import read_staged
 from txnflow.sources.scratch import Scratch
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnflow.data_folder import read_history, read_staged, read_table
 from txnflow.functions.cursors import INTEGER_MARK, parse_cursor
 from txnflow.operators import conform, constraints, enrich, ledger, marks, slices, validate
 from txnflow.schemas import INTEGER_COLUMNS, MONEY_COLUMNS, TEXT_COLUMNS
-from txnflow.sources.dataset import read_staged, read_table
 from txnflow.sources.scratch import materialize
 
 
@@ -107,17 +107,17 @@ def job_ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_status_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every status request."""
     requests = read_table(spark, data_dir, "status_requests")
-    return ledger.answer_lookups(requests, read_table(spark, data_dir, "job_history"))
+    return ledger.answer_lookups(requests, read_history(spark, data_dir))
 
 
 def recent_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most recent jobs."""
-    return ledger.recent_runs(read_table(spark, data_dir, "job_history"))
+    return ledger.recent_runs(read_history(spark, data_dir))
 
 
 def job_history_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job, unstarted ones first and then the latest start first."""
-    return ledger.run_history(read_table(spark, data_dir, "job_history"))
+    return ledger.run_history(read_history(spark, data_dir))
 
 
 def _requested_slices(spark: SparkSession, data_dir: str) -> DataFrame:

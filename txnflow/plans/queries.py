@@ -6,12 +6,13 @@ result is what it wrote there, read back.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnflow.data_folder import open_table, read_history, read_staged, read_table
 from txnflow.plans import history, incremental, ingest, snapshot
 from txnflow.schemas import DEDUPLICATED, ENRICHED, JOB_HISTORY, MARK_LOG, REJECTED, STAGED
-from txnflow.sources.dataset import open_table, read_staged, read_table
 from txnflow.sources.mark_store import MarkStore
 from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable
 from txnflow.sources.scratch import Scratch
+from txnflow.sources.table import Table
 
 
 def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def stale_jobs_closeout(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
-def _staged_table(spark: SparkSession, data_dir: str) -> ParquetTable:
+def _staged_table(spark: SparkSession, data_dir: str) -> Table:
     return open_table(spark, data_dir, "staged_transactions")
 
 
@@ -99,5 +100,5 @@ def _loaded_rows(spark: SparkSession, data_dir: str, name: str, column: str) ->
 
 def _history_copy(spark: SparkSession, data_dir: str) -> KeyedTable:
     copy = KeyedTable(spark, Scratch(spark).path("job_history"), JOB_HISTORY, key=["id"])
-    copy.replace(read_table(spark, data_dir, "job_history"))
+    copy.replace(read_history(spark, data_dir))
     return copy

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnflow.data_folder import read_history, read_staged, read_table
 from txnflow.reports import (
     accounts,
     batches,
@@ -12,7 +13,6 @@ from txnflow.reports import (
     raw_quality,
     volumes,
 )
-from txnflow.sources.dataset import read_staged, read_table
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,22 +153,22 @@ def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, outcomes, row counts and run times per day and job type."""
-    return jobs.job_daily_stats(read_table(spark, data_dir, "job_history"))
+    return jobs.job_daily_stats(read_history(spark, data_dir))
 
 
 def job_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed jobs by the kind of their error."""
-    return jobs.job_error_groups(read_table(spark, data_dir, "job_history"))
+    return jobs.job_error_groups(read_history(spark, data_dir))
 
 
 def job_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken series of failed jobs, and when each ended."""
-    return jobs.job_failure_streaks(read_table(spark, data_dir, "job_history"))
+    return jobs.job_failure_streaks(read_history(spark, data_dir))
 
 
 def overlapping_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that ran at the same time as others."""
-    return jobs.overlapping_jobs(read_table(spark, data_dir, "job_history"))
+    return jobs.overlapping_jobs(read_history(spark, data_dir))
 
 
 def job_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,5 +178,5 @@ def job_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each batch waited for a full snapshot."""
-    history = read_table(spark, data_dir, "job_history")
+    history = read_history(spark, data_dir)
     return jobs.batch_publish_lag(read_staged(spark, data_dir), history)
