@@ -1,12 +1,14 @@
 """The command line, from a CSV file to the history of its publication."""
 
 import json
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.rows import HEADER, at_steps, record, values, write_file
+from tests.support.rows import HEADER, at_steps, data_files, record, write_file
 from txnflow.cli import main
-from txnflow.schemas import STEP_TOTALS
+from txnflow.cli.streams import STREAMS
 from txnflow.warehouse import Warehouse
 
 
@@ -55,6 +57,7 @@ def test_failures_give_exit_status_1(txnflow, tmp_path):
     where = f"--warehouse={tmp_path}"
     (job,) = txnflow("run", where, "full", exit_status=1)
     assert job["status"] == "failed" and job["error_text"]
+    txnflow("close-stale", where)
     txnflow("status", where, "x" * 36, exit_status=1)
     txnflow("history", where, "--limit", 101, exit_status=1)
     txnflow("ingest", where, tmp_path / "nowhere", exit_status=1)
@@ -68,12 +71,28 @@ def test_a_mark_is_reset_and_survives_compaction(txnflow, tmp_path):
     assert (mark["name"], mark["expression"], mark["value"]) == ("id_mark", "id", "7")
 
 
-def test_a_stream_keeps_its_table_in_the_warehouse(spark, txnflow, tmp_path):
-    at_steps(spark, 4, 4).write.parquet(str(tmp_path / "inbox"))
-    txnflow("stream", f"--warehouse={tmp_path}", "step-totals", tmp_path / "inbox")
-    warehouse = Warehouse(spark, str(tmp_path))
-    totals = warehouse.keyed_table("step_totals", STEP_TOTALS, ["step", "type"])
-    assert values(totals.read(), "step", "row_count") == [(4, 2)]
+def test_a_landing_folder_is_published_and_its_refusals_are_printed(txnflow, tmp_path):
+    where, landing = f"--warehouse={tmp_path / 'warehouse'}", tmp_path / "landing"
+    write_file(landing / "good.csv", HEADER, record(), record(amount=0))
+    write_file(landing / "bad.csv", HEADER, record(amount="inf"))
+    loaded, refused, published = txnflow("publish-folder", where, landing)
+    assert (loaded["total_rows"], published["rows_written"]) == (2, 1)
+    assert refused["file_path"] == "bad.csv"
+    assert txnflow("ingest-folder", where, landing, "--append")[0]["total_rows"] == 4
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_each_stream_keeps_a_table_in_the_warehouse(spark, txnflow, odd_dir, tmp_path, name):
+    inbox, warehouse = tmp_path / "inbox", tmp_path / "warehouse"
+    inbox.mkdir()
+    if name == "csv":
+        write_file(inbox / "payments.csv", HEADER, record())
+    else:
+        table = "job_events" if name == "job-status" else "staged_transactions"
+        shutil.copy(f"{odd_dir}/{table}.parquet", inbox)
+    txnflow("stream", f"--warehouse={warehouse}", name, inbox)
+    written = [file for file in data_files(warehouse) if "checkpoints" not in file.parts]
+    assert sum(pq.read_metadata(file).num_rows for file in written) > 0
 
 
 def test_a_query_is_shown_or_written(spark, txnflow, odd_dir, tmp_path):

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The passes of a loop repeat the same plans, but need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -88,8 +88,6 @@ class AtomicTable(_FolderTable):
     replacement must be the only writer.
     """
 
-    _VERSION_PREFIX = "_VERSION_"
-
     # Labels that outlive a compaction. A stream only ever repeats its last batch.
     _KEPT_LABELS = 32
 
@@ -128,7 +126,7 @@ class AtomicTable(_FolderTable):
         folder = self._folder_of(version)
         self._require_only_table_files(folder)
         self._declared(rows).write.parquet(folder, mode="overwrite")
-        for name in (*empty_files, f"{self._VERSION_PREFIX}{version}"):
+        for name in (*empty_files, f"_version/{version}"):
             storage.touch(self.spark, f"{folder}/{name}")
 
     def _add(self, rows: DataFrame, subfolder: str) -> None:
@@ -138,8 +136,8 @@ class AtomicTable(_FolderTable):
             storage.rename(self.spark, f"{hidden.location}/rows", f"{folder}/{subfolder}")
 
     def _version(self) -> int:
-        files = storage.matching(self.spark, f"{self.name}/*/{self._VERSION_PREFIX}*")
-        return max((int(file.name.removeprefix(self._VERSION_PREFIX)) for file in files), default=0)
+        files = storage.matching(self.spark, f"{self.name}/*/_version/[0-9]*")
+        return max((int(file.name) for file in files), default=0)
 
     def _folder_of(self, version: int) -> str:
         return f"{self.name}/{'green' if version % 2 else 'blue'}"
