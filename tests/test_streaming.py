@@ -16,7 +16,7 @@ from txnflow.streaming.alerts import alert_on_cash_outs
 from txnflow.streaming.landing import ingest_arrivals
 from txnflow.streaming.live_tables import keep_account_balances, keep_job_status, keep_step_totals
 from txnflow.streaming.publish import deduplicate_stream, incremental_stream
-from txnflow.streaming.runner import STATE_SETTINGS, watch_table
+from txnflow.streaming.runner import STATE_SETTINGS, catch_up_in_batches, watch_table
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,16 @@ def test_the_enriching_stream_keeps_late_rows_and_counts_each_run(spark, tmp_pat
     assert values(target.read(), "id", "transaction_day") == [(1, 2), (3, 2), (4, 0)]
 
 
+def test_two_streams_can_append_to_one_table(spark, tmp_path):
+    target = AtomicTable(spark, str(tmp_path / "target"), schemas.STAGED)
+    for step in (1, 2):
+        inbox, checkpoint = (str(tmp_path / f"{name} {step}") for name in ("inbox", "checkpoint"))
+        at_steps(spark, step).write.parquet(inbox)
+        stream = watch_table(spark, inbox, schemas.STAGED)
+        catch_up_in_batches(stream, target.append_once, checkpoint)
+    assert values(target.read(), "step") == [1, 2]
+
+
 def test_each_transaction_is_passed_on_once(spark, tmp_path, feed, rows, valid):
     target = AtomicTable(spark, str(tmp_path / "target"), schemas.BUSINESS)
     distinct = {tuple(row[column] for column in schemas.BUSINESS_COLUMNS) for row in valid}

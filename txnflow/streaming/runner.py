@@ -1,9 +1,10 @@
 """Watching a folder, and running a stream until it has caught up."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
@@ -39,12 +40,36 @@ def catch_up(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str
 ) -> list[StreamingQueryProgress]:
     """Process everything that the checkpoint has not seen, and return each batch's progress."""
+    return _finish(_start(spark, writer, checkpoint))
+
+
+def catch_up_in_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
+    """Hand each batch of new or changed rows to `handle`, with a label.
+
+    After a stop a batch may be handed over again. It then has the same rows and the same label,
+    which no other batch of this or any other stream has.
+    """
+    stream_id = Future()
+
+    def labelled(rows: DataFrame, batch_no: int) -> None:
+        handle(rows, f"{stream_id.result()}-{batch_no}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(labelled)
+    query = _start(stream.sparkSession, writer, checkpoint)
+    stream_id.set_result(query.id)
+    _finish(query)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     settings = dict(STATE_SETTINGS)
     if is_local(spark):
         # Every partition commits a state store in every batch, and Spark's default is 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+        return writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+
+
+def _finish(query: StreamingQuery) -> list[StreamingQueryProgress]:
     progress, finished = {}, False
     try:
         while not finished:
@@ -54,18 +79,3 @@ def catch_up(
     finally:
         query.stop()
     return list(progress.values())
-
-
-def catch_up_in_batches(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
-    """Hand each batch of new or changed rows to `handle`, with a label.
-
-    After a stop a batch may be handed over again. It then has the same rows and the same label,
-    which no other batch of this or any other stream has.
-    """
-
-    def labelled(rows: DataFrame, batch_no: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{batch_no}")
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(labelled)
-    catch_up(stream.sparkSession, writer, checkpoint)
