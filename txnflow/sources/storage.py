@@ -65,6 +65,16 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, True).close()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a name that is not in use yet."""
     file_system, old = _resolve(spark, source)
