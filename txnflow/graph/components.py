@@ -40,7 +40,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     levels = []
     while True:
         levels.append(scratch.store(_nearby_leaders(links, seed=len(levels))))
-        links, remaining = scratch.store_and_count(
+        contracted, remaining = scratch.store_and_count(
             at_both_ends(links, levels[-1])
             .where("src_leader <> dst_leader")
             .selectExpr(
@@ -48,6 +48,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             )
             .distinct()
         )
+        if len(levels) > 1:
+            scratch.release(links)
+        links = contracted
         if not remaining:
             return follow_leaders(levels, scratch)
 

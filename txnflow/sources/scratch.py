@@ -21,6 +21,7 @@ class Scratch(OwnedFolder):
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, f"{_shared_root(spark)}/txnflow-{uuid4().hex}")
+        self._names: dict[DataFrame, str] = {}
 
     def path(self, name: str) -> str:
         """A location inside the folder."""
@@ -28,9 +29,16 @@ class Scratch(OwnedFolder):
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, and return them as read back from the folder."""
-        location = self.path(uuid4().hex)
-        rows.write.parquet(location)
-        return rows.sparkSession.read.schema(rows.schema).parquet(location)
+        name = uuid4().hex
+        rows.write.parquet(self.path(name))
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
+        self._names[stored] = name
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Free tables that `store` returned and nothing will read again, such as spent passes."""
+        for table in stored:
+            self.remove_part(self._names.pop(table))
 
     def store_and_measure(self, rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
         """Store `rows`, and compute some aggregates of them as they are written."""

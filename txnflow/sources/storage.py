@@ -3,6 +3,7 @@
 They go through Hadoop's file system API, so they work on every location that Spark can read.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
@@ -43,20 +44,10 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
-def holds_file(spark: SparkSession, location: str, suffix: str) -> bool:
-    """Whether a file that Spark would read ends in `suffix`, at or anywhere below `location`."""
-    file_system, root = _resolve(spark, location)
-    pending = [root] if file_system.exists(root) else []
-    while pending:
-        for status in file_system.listStatus(pending.pop()):
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                pending.append(status.getPath())
-            elif name.endswith(suffix):
-                return True
-    return False
+def paths_below(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The data files that Spark wrote `depth` subfolders below `folder`, relative to it."""
+    files = _glob(spark, f"{folder}/{'*/' * depth}part-*")
+    return ["/".join(file.getPath().toString().split("/")[-depth - 1 :]) for file in files]
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -92,6 +83,7 @@ class OwnedFolder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
+        self._spark = spark
         self._file_system, self._path = _resolve(spark, location)
         if self._file_system.exists(self._path):
             raise FileExistsError(location)
@@ -102,6 +94,17 @@ class OwnedFolder:
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
 
+    def remove_part(self, name: str) -> None:
+        """Remove something that was made in this folder."""
+        self._file_system.delete(self._path.suffix(f"/{name}"), True)
+
+    def hand_over(self, name: str, destination: str) -> Callable[[], None]:
+        """Move out something that was made in this folder. The result removes it from there."""
+        _, handed_over = _resolve(self._spark, destination)
+        self._file_system.mkdirs(handed_over.getParent())
+        rename(self._spark, f"{self.location}/{name}", destination)
+        return lambda: self._file_system.delete(handed_over, True)
+
     def __enter__(self) -> Self:
         return self
 
