@@ -20,6 +20,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
+def max_partition_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives to one task."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces a large table is cut, to keep every shuffle partition busy."""
     return PIECES_PER_PARTITION * shuffle_partitions(spark)

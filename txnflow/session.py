@@ -1,10 +1,10 @@
 """Spark sessions and their settings. The jobs accept any session, and never stop it."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,30 +36,11 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one `with` block, those of the settings that the session leaves open."""
-    applied = _apply_defaults(spark, settings)
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key in applied:
             spark.conf.unset(key)
-
-
-def read_with_settings(
-    spark: SparkSession, settings: Mapping[str, str], read: Callable[[DataFrameReader], DataFrame]
-) -> DataFrame:
-    """Rows that are scanned under the same settings, whatever happens to the session later.
-
-    A file scan takes its settings from the session that opened it, here a private copy of `spark`.
-    The union hands the rows back to `spark`, and the optimizer removes it.
-    """
-    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    _apply_defaults(private, settings)
-    nothing = spark.range(1).where("false").select()
-    return nothing.unionByName(read(private.read), allowMissingColumns=True)
-
-
-def _apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset

@@ -1,6 +1,7 @@
 """Staging CSV files as they land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from txnflow.operators.conform import conform_rows
 from txnflow.operators.landing import (
@@ -10,11 +11,14 @@ from txnflow.operators.landing import (
     refused_files,
     stamp_files,
 )
-from txnflow.session import default_settings
-from txnflow.sources.csv_folder import SPLIT_SETTINGS, CsvFiles, watch_lines
+from txnflow.sources.csv_folder import CsvFiles, open_folder
+from txnflow.sources.csv_ranges import ListedFile
+from txnflow.sources.literal import literal_rows
 from txnflow.sources.parquet import AtomicTable
 from txnflow.sources.scratch import Scratch
-from txnflow.streaming.runner import FILE_OPTIONS, catch_up_in_batches
+from txnflow.streaming.runner import catch_up_in_batches, ticks
+
+_LISTING = StructType().add("file_path", "string").add("size", "long")
 
 
 def ingest_arrivals(
@@ -23,17 +27,27 @@ def ingest_arrivals(
     refused: AtomicTable,
     checkpoint: str,
     manifest: DataFrame | None = None,
-    **options: str,
 ) -> None:
     """Append the records of each new, acceptable CSV file once, and record the refused files.
 
     Files must appear whole, so write them under another ending and rename them. The records are
     stamped but get no id. `manifest` may give each `file_path` its `batch_id` and `arrived_at`.
+
+    Spark's file source would pass over empty files and some names. So each batch lists the folder
+    itself, and first notes its new files under the checkpoint, where a repeated batch finds them.
     """
+    spark = target.spark
+    seen = AtomicTable(spark, f"{checkpoint}/files", _LISTING)
 
-    def stage(arrived: DataFrame, label: str) -> None:
-        with Scratch(arrived.sparkSession) as scratch:
-            csv = CsvFiles(arrived, folder, scratch)
+    def stage(_: DataFrame, label: str) -> None:
+        present = [file._asdict() for file in open_folder(spark, folder).list_files()]
+        new = literal_rows(spark, _LISTING, present).join(seen.read_or_empty(), "file_path", "anti")
+        seen.append_once(new, label)
+        arrived = [ListedFile(*file) for file in seen.read_labelled(label).collect()]
+        if not arrived:
+            return
+        with Scratch(spark) as scratch:
+            csv = CsvFiles(spark, folder, scratch, listing=arrived)
             conformed = scratch.store(conform_rows(csv.records()))
             verdicts = stamp_files(file_verdicts(csv.files(), conformed), manifest)
             files, refusals = scratch.store_and_count(verdicts, where=f"NOT {IS_ACCEPTED}")
@@ -41,6 +55,4 @@ def ingest_arrivals(
             if refusals:
                 refused.append_once(refused_files(files), label)
 
-    lines = watch_lines(target.spark, folder, **(FILE_OPTIONS | options))
-    with default_settings(target.spark, SPLIT_SETTINGS):
-        catch_up_in_batches(lines, stage, checkpoint)
+    catch_up_in_batches(ticks(spark), stage, checkpoint)

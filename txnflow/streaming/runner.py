@@ -36,6 +36,11 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType, **options:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one new batch whenever it catches up, for a job that finds its own input."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+
+
 def catch_up(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str
 ) -> list[StreamingQueryProgress]:
