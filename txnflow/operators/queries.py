@@ -53,8 +53,8 @@ def requested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load requests: rows taken, outcome and table size afterwards."""
     raw = read_table(spark, data_dir, "raw_transactions")
-    numbered = slices.number_exports(conform.conform_rows(raw))
-    outcomes = slices.request_outcomes(numbered, _requested_slices(spark, data_dir))
+    bounded = slices.bounded_slices(raw, read_table(spark, data_dir, "load_requests"))
+    outcomes = slices.request_outcomes(raw, materialize(bounded))
     return outcomes.select("request_id", "rows_taken", "unfit_rows", "outcome", "rows_after")
 
 

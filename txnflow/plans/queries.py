@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnflow.data_folder import open_table, read_history, read_staged, read_table
 from txnflow.plans import history, incremental, ingest, snapshot
-from txnflow.schemas import DEDUPLICATED, ENRICHED, JOB_HISTORY, MARK_LOG, REJECTED, STAGED
+from txnflow.schemas import DEDUPLICATED, ENRICHED, JOB_HISTORY, MARK_LOG, REJECTED
 from txnflow.sources.mark_store import MarkStore
-from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable
+from txnflow.sources.parquet import KeyedTable, ParquetTable, StagedTable
 from txnflow.sources.scratch import Scratch
 from txnflow.sources.table import Table
 
 
 def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that appending every raw export adds to the staged table."""
-    staged = AtomicTable(spark, Scratch(spark).path("staged"), STAGED)
+    staged = StagedTable(spark, Scratch(spark).path("staged"))
     staged.replace(read_staged(spark, data_dir))
     raw = read_table(spark, data_dir, "raw_transactions")
     report = ingest.ingest_exports(raw, staged, append=True)
@@ -26,7 +26,7 @@ def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_requested_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged table that the load requests leave behind."""
-    staged = AtomicTable(spark, Scratch(spark).path("staged"), STAGED)
+    staged = StagedTable(spark, Scratch(spark).path("staged"))
     raw = read_table(spark, data_dir, "raw_transactions")
     ingest.ingest_requests(raw, read_table(spark, data_dir, "load_requests"), staged)
     return staged.read()

@@ -6,7 +6,6 @@ from txnflow.functions.expressions import named
 from txnflow.functions.transactions import band_of
 from txnflow.operators.copies import by_transaction
 from txnflow.operators.validate import IS_VALID_STAGED, STAGED_RULES, breaks, valid_staged
-from txnflow.plans.staging import batch_sizes
 from txnflow.scaling.joins import lookup
 from txnflow.scaling.running import row_number, with_running
 from txnflow.scaling.sizing import shuffle_partitions
@@ -16,7 +15,8 @@ from txnflow.sources.scratch import materialize, store_unless_small
 def rows_by_batch(staged: DataFrame) -> DataFrame:
     """The rows of each batch, valid or not, with `list_no` counting from the largest."""
     order = ["-row_count", "batch_id IS NULL", "batch_id"]
-    return with_running(store_unless_small(batch_sizes(staged)), [], order, list_no=row_number())
+    sizes = staged.groupBy("batch_id").agg(*named(row_count="count(*)"))
+    return with_running(store_unless_small(sizes), [], order, list_no=row_number())
 
 
 def validation_rule_counts(staged: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Tables kept as Parquet files.
 
 `ParquetTable` is a plain folder that any tool can read. `AtomicTable` is for tables that must
-never be seen half written, and `KeyedTable` for those whose rows are updated by key.
+never be seen half written, `KeyedTable` for those whose rows are updated by key, and `StagedTable`
+for the one that loads append to.
 """
 
-import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnflow.functions.expressions import named
+from txnflow.schemas import STAGED
 from txnflow.sources import storage
 from txnflow.sources.table import Table
 
@@ -65,10 +68,23 @@ class ParquetTable(_FolderTable):
         self._writer(rows).save(self.name, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
-        # Jobs share one working folder by default, so this one would also commit the files of a
-        # killed one. An attempt number of its own gives it a separate folder.
-        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer(rows).save(self.name, mode="append", **attempt)
+        with self.appending(rows):
+            pass
+
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[Callable[[], None]]:
+        # Written in place, the job would share its working folder with any killed one, and commit
+        # that job's files too.
+        with storage.OwnedFolder(self.spark, f"{self.name}/_incoming-{uuid4().hex}") as hidden:
+            self._writer(rows).save(f"{hidden.location}/rows")
+            files = storage.paths_below(self.spark, f"{hidden.location}/rows", len(self.partition_by))
+            removals = [hidden.hand_over(f"rows/{file}", f"{self.name}/{file}") for file in files]
+
+        def withdraw() -> None:
+            for remove in removals:
+                remove()
+
+        yield withdraw
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._declared(rows)
@@ -109,12 +125,20 @@ class AtomicTable(_FolderTable):
     def append(self, rows: DataFrame) -> None:
         self._add(self._declared(rows), f"rows-{uuid4().hex}")
 
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[Callable[[], None]]:
+        yield self._add(self._declared(rows), f"rows-{uuid4().hex}")
+
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a recent append carried the same label."""
         subfolder = f"once-{label}"
         if not storage.exists(self.spark, f"{self.live_folder}/{subfolder}"):
             self._add(self._declared(rows), subfolder)
 
+    def read_labelled(self, label: str) -> DataFrame:
+        """The rows of one `append_once` since the last compaction, without listing the others."""
+        return self._scan(f"{self.live_folder}/once-{label}", self.schema)
+
     def compact(self) -> None:
         """Rewrite the table, so that many small writes become a few large files."""
         labelled = storage.matching(self.spark, f"{self.live_folder}/once-*")
@@ -125,15 +149,18 @@ class AtomicTable(_FolderTable):
         version = self._version() + 1
         folder = self._folder_of(version)
         self._require_only_table_files(folder)
-        self._declared(rows).write.parquet(folder, mode="overwrite")
+        self._write(self._declared(rows), folder)
         for name in (*empty_files, f"_version/{version}"):
             storage.touch(self.spark, f"{folder}/{name}")
 
-    def _add(self, rows: DataFrame, subfolder: str) -> None:
+    def _add(self, rows: DataFrame, subfolder: str) -> Callable[[], None]:
         folder = self.live_folder
         with storage.OwnedFolder(self.spark, f"{folder}/_incoming-{uuid4().hex}") as hidden:
-            rows.write.parquet(f"{hidden.location}/rows")
-            storage.rename(self.spark, f"{hidden.location}/rows", f"{folder}/{subfolder}")
+            self._write(rows, f"{hidden.location}/rows")
+            return hidden.hand_over("rows", f"{folder}/{subfolder}")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, mode="overwrite")
 
     def _version(self) -> int:
         files = storage.matching(self.spark, f"{self.name}/*/_version/[0-9]*")
@@ -143,6 +170,46 @@ class AtomicTable(_FolderTable):
         return f"{self.name}/{'green' if version % 2 else 'blue'}"
 
 
+class StagedTable(AtomicTable):
+    """The staged transactions. Each write commits its batches' sizes and last ids beside its rows.
+
+    A load takes its first id and its report from those, so its cost does not grow with the table.
+    """
+
+    _SUMMARY = "batch_id string, row_count long, last_id long"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, STAGED)
+
+    def largest(self, column: str) -> int | None:
+        summaries = self._summaries() if column == "id" else None
+        if summaries is None:
+            return super().largest(column)
+        return summaries.selectExpr("max(last_id)").collect()[0][0]
+
+    def count_by(self, column: str) -> DataFrame:
+        summaries = self._summaries() if column == "batch_id" else None
+        if summaries is None:
+            return super().count_by(column)
+        return summaries.groupBy("batch_id").agg(*named(row_count="sum(row_count)"))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        super()._write(rows, folder)
+        figures = named(row_count="count(*)", last_id="max(id)")
+        summary = self._scan(folder, self.schema).groupBy("batch_id").agg(*figures)
+        summary.write.parquet(f"{folder}/_summary/batches")
+
+    def _summaries(self) -> DataFrame | None:
+        """None if any write lacks its summary, as one made through a plain `AtomicTable` does."""
+        patterns = []
+        for writes in (self.live_folder, f"{self.live_folder}/{{rows,once}}-*"):
+            count = storage.count_matching(self.spark, f"{writes}/_SUCCESS")
+            if count != storage.count_matching(self.spark, f"{writes}/_summary"):
+                return None
+            patterns += [f"{writes}/_summary/batches"] if count else []
+        return self.spark.read.schema(self._SUMMARY).parquet(*patterns) if patterns else None
+
+
 class KeyedTable(AtomicTable):
     """An atomic table with one row per key, which is never null.
 

@@ -1,6 +1,8 @@
 """What a job needs from a table, wherever the table is kept."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from txnflow.functions.cursors import Cursor, cursor_range
 from txnflow.sources.literal import literal_rows
+from txnflow.sources.scratch import Scratch
 
 
 class Extent(NamedTuple):
@@ -49,6 +52,14 @@ class Table(ABC):
         """Replace the rows, but keep indexes, grants and whatever else the table has."""
         self.replace(rows)
 
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[Callable[[], None]]:
+        """Append rows, and give the `with` block a function that takes them out again."""
+        with Scratch(self.spark) as scratch:
+            added = scratch.store(self._declared(rows))
+            self.append(added)
+            yield lambda: self.refill(scratch.store(self.read().exceptAll(added)))
+
     def read_or_empty(self) -> DataFrame:
         """Every row, or none if the table does not exist yet."""
         return self.read() if self.exists() else literal_rows(self.spark, self.schema)
@@ -62,6 +73,14 @@ class Table(ABC):
         rows = self.read_range(column, above, None)
         return Extent(*rows.agg(F.expr("count(*)"), F.max(column)).collect()[0])
 
+    def largest(self, column: str) -> Cursor | None:
+        """The largest value of a column."""
+        return self.extent(column).largest
+
+    def count_by(self, column: str) -> DataFrame:
+        """The `row_count` of each value of a column, null included."""
+        return self.read().groupBy(column).agg(F.expr("count(*) AS row_count"))
+
     def overlaps(self, other: "Table") -> bool:
         """Whether the two are one table, or one is stored inside the other."""
         mine, theirs = f"{self._address()}/", f"{other._address()}/"
