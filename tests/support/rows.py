@@ -83,3 +83,11 @@ class Stopped(Exception):
 
 def stop(*_):
     raise Stopped
+
+
+class Killed(BaseException):
+    """Stands for an end of the process that leaves no chance to tidy up."""
+
+
+def kill(*_):
+    raise Killed

@@ -4,14 +4,26 @@ from datetime import date
 
 import pytest
 
-from tests.support.rows import Stopped, at, at_steps, data_files, plan_of, staged, stop, values
+from tests.support.rows import (
+    Killed,
+    Stopped,
+    at,
+    at_steps,
+    data_files,
+    kill,
+    plan_of,
+    staged,
+    stop,
+    values,
+)
 from txnflow.data_folder import read_staged
-from txnflow.errors import LeaseError, TxnflowError
+from txnflow.errors import LeaseError, MarkNotSavedError, TxnflowError
 from txnflow.functions.cursors import DATE_MARK, INTEGER_MARK, TIME_MARK, parse_cursor
 from txnflow.operators.marks import incremental_scan
 from txnflow.plans.incremental import backfill, incremental_load, lookback_load, reload_from
 from txnflow.plans.totals import DAILY_TOTALS_KEY, daily_totals, merge_daily_totals
 from txnflow.schemas import DAILY_TOTALS, ENRICHED, MARK_LOG, STAGED
+from txnflow.sources.catalog import CatalogTable
 from txnflow.sources.jdbc import JdbcTable
 from txnflow.sources.mark_store import MarkStore
 from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable
@@ -28,6 +40,10 @@ class Ledger:
         self.marks = MarkStore(log, str(folder / "leases"))
         self._next_id = 1
 
+    def move_to(self, database):
+        self.source = JdbcTable(self.spark, database, "staged", STAGED, key="id")
+        self.target = JdbcTable(self.spark, database, "increments", ENRICHED, key="id")
+
     def deliver(self, *rows):
         changes = [row if isinstance(row, dict) else {"step": row} for row in rows]
         self.source.append(staged(self.spark, *changes, first_id=self._next_id))
@@ -76,7 +92,10 @@ def test_a_mark_on_id_keeps_late_rows(ledger):
     assert ledger.saved_marks() == ["2", "4"]
 
 
-def test_a_time_mark_counts_microseconds_and_reads_nulls_only_at_first(ledger):
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_time_mark_counts_microseconds_and_reads_nulls_only_at_first(ledger, database, in_database):
+    if in_database:
+        ledger.move_to(database)
     a_moment_later = at().replace(microsecond=123457)
     ledger.deliver({"loaded_at": None}, {"loaded_at": at()})
     ledger.load(column="loaded_at")
@@ -97,15 +116,14 @@ def test_an_invalid_row_moves_the_mark_and_an_idle_run_writes_nothing(ledger, tm
 
 
 @pytest.mark.parametrize("in_database", [False, True])
-def test_a_stop_before_the_mark_doubles_no_row(spark, ledger, database, in_database, monkeypatch):
+def test_a_stop_before_the_mark_doubles_no_row(ledger, database, in_database, monkeypatch):
     if in_database:
-        ledger.source = JdbcTable(spark, database, "staged", STAGED, key="id")
-        ledger.target = JdbcTable(spark, database, "increments", ENRICHED, key="id")
+        ledger.move_to(database)
     ledger.deliver(1)
     ledger.load()
     ledger.deliver(2, 3)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(ledger.marks.log, "append", stop)
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(ledger.marks.log, "append", kill)
         ledger.load()
     assert (ledger.loaded_ids(), ledger.saved_marks()) == ([1, 2, 3], ["1"])
 
@@ -114,9 +132,68 @@ def test_a_stop_before_the_mark_doubles_no_row(spark, ledger, database, in_datab
     assert (ledger.loaded_ids(), ledger.saved_marks()) == ([1, 2, 3, 4], ["1", "4"])
 
 
+@pytest.mark.parametrize("kind", ["partitioned", "atomic", "database", "catalog"])
+def test_a_load_that_cannot_save_its_mark_takes_its_rows_back(
+    spark, ledger, database, kind, monkeypatch
+):
+    ledger.target = {
+        "partitioned": ParquetTable(spark, ledger.target.name, ENRICHED, ["transaction_day"]),
+        "atomic": AtomicTable(spark, ledger.target.name, ENRICHED),
+        "database": JdbcTable(spark, database, "increments", ENRICHED, key="id"),
+        "catalog": CatalogTable(spark, "withdrawn_increments", ENRICHED),
+    }[kind]
+    ledger.deliver(1)
+    ledger.load()
+    ledger.deliver(2, {"step": 30, "batch_id": None, "loaded_at": None})
+    with monkeypatch.context() as patch, pytest.raises(MarkNotSavedError):
+        patch.setattr(ledger.marks.log, "append", stop)
+        ledger.load()
+    assert (ledger.loaded_ids(), ledger.saved_marks()) == ([1], ["1"])
+    assert ledger.load() == (2, 2)
+
+
+@pytest.mark.parametrize("arrives", [False, True])
+def test_a_save_that_fails_once_is_recorded_exactly_once(ledger, monkeypatch, arrives):
+    def fail_once(rows):
+        monkeypatch.undo()
+        if arrives:
+            ledger.marks.log.append(rows)
+        raise Stopped
+
+    ledger.deliver(1)
+    monkeypatch.setattr(ledger.marks.log, "append", fail_once)
+    assert ledger.load() == (1, 1)
+    assert (ledger.loaded_ids(), ledger.saved_marks()) == ([1], ["1"])
+
+
+def test_marks_on_different_columns_have_different_names_by_default(ledger):
+    ledger.deliver(1, 1, 1)
+    ledger.load(column="id")
+    ledger.deliver(2)
+    assert ledger.load() == (4, 1)
+    assert values(ledger.marks.log.read(), "name", "value") == [("id_mark", "3"), ("step_mark", "2")]
+
+
+def test_an_id_that_has_come_to_mean_another_transaction_fails_the_load(spark, ledger):
+    ledger.deliver(10, 11)
+    ledger.load(lookback_load)
+    ledger.source.replace(at_steps(spark, 12, 13))
+    with pytest.raises(TxnflowError, match="id 1 is another transaction"):
+        ledger.load(lookback_load)
+    assert ledger.saved_marks() == ["11"]
+
+
+def test_marks_that_are_held_together_get_different_ids(ledger):
+    first, second = (ledger.marks.hold(name, ledger.source, "step") for name in "ab")
+    with first, second:
+        first.save(1)
+        second.save(1)
+    assert values(ledger.marks.log.read(), "mark_id", "name") == [(1, "a"), (2, "b")]
+
+
 def test_a_failed_append_saves_no_mark(ledger, monkeypatch):
     ledger.deliver(1)
-    monkeypatch.setattr(ledger.target, "append", stop)
+    monkeypatch.setattr(ledger.target, "appending", stop)
     with pytest.raises(Stopped):
         ledger.load()
     assert not ledger.marks.log.exists()

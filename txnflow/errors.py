@@ -13,5 +13,9 @@ class LeaseError(TxnflowError):
     """Another writer holds, or has taken over, the right to move a mark."""
 
 
+class MarkNotSavedError(TxnflowError):
+    """A mark could not be saved, and is known to have its old value."""
+
+
 class IncompleteWriteError(TxnflowError):
     """A database does not hold exactly the rows sent to it. The target has not been changed."""

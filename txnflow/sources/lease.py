@@ -1,7 +1,9 @@
 """One writer at a time, agreed through a shared folder."""
 
 import logging
+import random
 import threading
+import time
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -13,6 +15,7 @@ from txnflow.sources import storage
 log = logging.getLogger(__name__)
 
 DEFAULT_TIMEOUT_SEC = 300.0
+LONGEST_PAUSE_SEC = 0.5
 
 
 class Lease:
@@ -20,28 +23,39 @@ class Lease:
 
     A writer leaves a claim in the folder and then looks for others, so of two that start together
     at least one sees the other and gives way. A claim is renewed while its holder lives. That of
-    a killed process lapses after `timeout_sec`, by the clock of the storage.
+    a killed process lapses after `timeout_sec`, by the clock of the storage. A writer that has
+    given way tries again for up to `patience_sec`.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, timeout_sec: float = DEFAULT_TIMEOUT_SEC
+        self,
+        spark: SparkSession,
+        folder: str,
+        timeout_sec: float = DEFAULT_TIMEOUT_SEC,
+        patience_sec: float = 0,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._timeout_sec = timeout_sec
+        self._patience_sec = patience_sec
         self._holder = uuid4().hex
         self._released = threading.Event()
         self._renewal = threading.Thread(target=self._keep_renewing, daemon=True)
 
     def __enter__(self) -> "Lease":
-        self._claim = storage.OwnedFolder(self._spark, f"{self._folder}/{self._holder}")
-        try:
-            self.confirm()
-        except BaseException:
-            self._claim.remove()
-            raise
-        self._renewal.start()
-        return self
+        deadline = time.monotonic() + self._patience_sec
+        while True:
+            self._claim = storage.OwnedFolder(self._spark, f"{self._folder}/{self._holder}")
+            try:
+                self.confirm()
+            except BaseException as error:
+                self._claim.remove()
+                if not isinstance(error, LeaseError) or time.monotonic() >= deadline:
+                    raise
+                time.sleep(random.uniform(0, LONGEST_PAUSE_SEC))
+            else:
+                self._renewal.start()
+                return self
 
     def __exit__(self, *_) -> None:
         self._released.set()

@@ -1,16 +1,22 @@
 """High-water marks, kept as a log that is only ever appended to."""
 
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 from urllib.parse import quote
 
 from txnflow.clock import utc_now
+from txnflow.errors import MarkNotSavedError
 from txnflow.functions.cursors import Cursor, format_cursor, mark_type, parse_cursor
 from txnflow.functions.expressions import named, text
 from txnflow.sources.lease import DEFAULT_TIMEOUT_SEC, Lease
 from txnflow.sources.literal import literal_rows
 from txnflow.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+SAVE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class MarkStore:
@@ -33,6 +39,7 @@ class HeldMark:
     """
 
     def __init__(self, store: MarkStore, name: str, source: Table, column: str) -> None:
+        self._store = store
         self._log = store.log
         self._name = name
         self._entity = source.name
@@ -47,8 +54,7 @@ class HeldMark:
     def __enter__(self) -> "HeldMark":
         self._lease.__enter__()
         try:
-            if self._log.exists():
-                self._read_newest()
+            self._read_newest()
         except BaseException:
             self._lease.__exit__()
             raise
@@ -58,12 +64,15 @@ class HeldMark:
         self._lease.__exit__()
 
     def save(self, value: Cursor | None, description: str = "") -> None:
-        """Append a record that makes `value` the mark, even if this machine's clock is behind."""
+        """Append a record that makes `value` the mark, even if this machine's clock is behind.
+
+        A failed append is tried again, unless the log shows that it arrived after all. Only
+        `MarkNotSavedError` means that the mark is certain to be unchanged.
+        """
         saved_at = utc_now()
         if self._last_time is not None:
             saved_at = max(saved_at, self._last_time + timedelta(microseconds=1))
         record = {
-            "mark_id": self._last_id + 1,
             "name": self._name,
             "entity": self._entity,
             "expression": self._column,
@@ -72,11 +81,31 @@ class HeldMark:
             "description": description,
             "modified_time": saved_at,
         }
-        self._lease.confirm()
-        self._log.append(literal_rows(self._log.spark, self._log.schema, [record]))
-        self.value, self._last_id, self._last_time = value, record["mark_id"], saved_at
+        # Ids count through all marks, so the writers of different marks take turns here.
+        spark, timeout = self._log.spark, self._store.lease_timeout_sec
+        with Lease(spark, f"{self._store.lease_folder}/log", timeout, patience_sec=2 * timeout):
+            self._read_newest()
+            record["mark_id"] = self._last_id + 1
+            self._append(record)
+        self.value, self._last_time = value, saved_at
+
+    def _append(self, record: dict) -> None:
+        for attempt in range(1, SAVE_ATTEMPTS + 1):
+            self._lease.confirm()
+            try:
+                self._log.append(literal_rows(self._log.spark, self._log.schema, [record]))
+                return
+            except Exception as error:
+                log.warning("attempt %d to save the mark %s failed: %s", attempt, self._name, error)
+                self._read_newest()
+                if self._last_time == record["modified_time"]:
+                    return
+                if attempt == SAVE_ATTEMPTS:
+                    raise MarkNotSavedError(f"could not save {self._name}: {error}") from error
 
     def _read_newest(self) -> None:
+        if not self._log.exists():
+            return
         own = f"name = {text(self._name)}"
         figures = named(
             last_id="coalesce(max(mark_id), 0)",
