@@ -2,12 +2,14 @@ import os
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.datasets import empty_tables, odd_tables, write_dataset
 from txnflow.scaling.sizing import MIN_PIECE_ROWS_SETTING
 from txnflow.session import start_session
-from txnflow.sources.jdbc import Database
+from txnflow.sources.database import Database
+from txnflow.sources.scratch import Scratch
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +42,8 @@ def splitting_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,12 +58,10 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", params=["sample", "odd and split", "empty"])
-def session_and_data(request, spark, splitting_spark, data_root, odd_dir, empty_dir):
-    return {
-        "sample": (spark, str(data_root / "sf0.001")),
-        "odd and split": (splitting_spark, odd_dir),
-        "empty": (spark, empty_dir),
-    }[request.param]
+def session_and_data(request, spark, splitting_spark, odd_dir, empty_dir):
+    if request.param == "sample":
+        return spark, str(request.getfixturevalue("data_root") / "sf0.001")
+    return (spark, empty_dir) if request.param == "empty" else (splitting_spark, odd_dir)
 
 
 @pytest.fixture
@@ -67,3 +69,17 @@ def database(spark):
     """A new embedded database, which lives inside the test's own JVM."""
     properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", properties, connections=3)
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """Gains the number of rows of every intermediate table that is written."""
+    sizes, store = [], Scratch.store
+
+    def counting_store(scratch, rows):
+        stored = store(scratch, rows)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counting_store)
+    return sizes

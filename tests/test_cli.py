@@ -6,7 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.rows import HEADER, at_steps, data_files, record, write_file
+from tests.support.rows import HEADER, at_steps, data_files, record, values, write_file
 from txnflow.cli import main
 from txnflow.cli.streams import STREAMS
 from txnflow.warehouse import Warehouse
@@ -24,17 +24,18 @@ def txnflow(spark, capsys):
 
 
 @pytest.mark.parametrize("in_database", [False, True])
-def test_load_append_publish_and_look_up(txnflow, tmp_path, database, in_database):
+def test_load_append_publish_and_look_up(spark, txnflow, tmp_path, database, in_database):
     csv, options = tmp_path / "payments.csv", tmp_path / "options"
     write_file(csv, HEADER, *(record(step=step) for step in (1, 2, 2, 3, -1)))
     url = [f"--jdbc-url={database.url}"] if in_database else []
     write_file(options, f"--warehouse={tmp_path / 'warehouse'}", *url)
     where = f"@{options}"
 
-    assert txnflow("ingest", where, csv, "--limit", 2) == [{"rows_loaded": 2, "total_rows": 2}]
+    totals, batch = txnflow("ingest", where, csv, "--limit", 2)
+    assert (totals, batch["row_count"]) == ({"rows_loaded": 2, "total_rows": 2}, 2)
     (first,) = txnflow("run", where, "incremental")
     txnflow("ingest", where, csv, "--append", "--offset", 2)
-    (full,) = txnflow("run", where, "full")
+    (full,) = txnflow("run", where, "full", "--write-mode=refill")
 
     assert (full["status"], full["rows_read"], full["rows_written"]) == ("success", 5, 4)
     assert [table["row_count"] for table in txnflow("counts", where)] == [5, 4, 2]
@@ -42,6 +43,12 @@ def test_load_append_publish_and_look_up(txnflow, tmp_path, database, in_databas
     assert [job["id"] for job in txnflow("history", where)] == [full["id"], first["id"]]
     assert txnflow("backfill", where) == [{"rows_written": 2}]
     assert txnflow("quarantine", where)[0]["rows_written"] == 1
+    if in_database:
+        published = Warehouse(spark, str(tmp_path), database).published_history.read()
+        assert values(published, "job_type", "status", "rows_read") == [
+            ("full", "success", 5),
+            ("incremental", "success", 2),
+        ]
 
 
 def test_queries_read_a_warehouse(spark, txnflow, tmp_path):
@@ -75,7 +82,7 @@ def test_a_landing_folder_is_published_and_its_refusals_are_printed(txnflow, tmp
     where, landing = f"--warehouse={tmp_path / 'warehouse'}", tmp_path / "landing"
     write_file(landing / "good.csv", HEADER, record(), record(amount=0))
     write_file(landing / "bad.csv", HEADER, record(amount="inf"))
-    loaded, refused, published = txnflow("publish-folder", where, landing)
+    loaded, refused, _batch, published = txnflow("publish-folder", where, landing)
     assert (loaded["total_rows"], published["rows_written"]) == (2, 1)
     assert refused["file_path"] == "bad.csv"
     assert txnflow("ingest-folder", where, landing, "--append")[0]["total_rows"] == 4
@@ -99,3 +106,9 @@ def test_a_query_is_shown_or_written(spark, txnflow, odd_dir, tmp_path):
     assert len(txnflow("query", "fraud_flag_agreement", odd_dir)) == 5
     txnflow("query", "hourly_profile", odd_dir, "--output", tmp_path / "profile")
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 24
+
+
+def test_a_shortened_preview_says_so(spark, odd_dir, capsys):
+    assert main(["query", "hourly_profile", odd_dir], spark) == 0
+    printed = capsys.readouterr()
+    assert len(printed.out.splitlines()) == 20 and "first 20 rows" in printed.err

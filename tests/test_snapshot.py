@@ -98,3 +98,16 @@ def test_a_refresh_rewrites_only_the_days_of_the_latest_delivery(spark, source,
         assert values(days.where("rewritten"), "transaction_day", "new_rows") == [(0, 1), (3, 1)]
     assert values(by_day.read(), "step") == [1, 2, 30, 50, 80]
     assert quiet_files and data_files(quiet_day) == quiet_files
+
+
+@pytest.mark.parametrize(
+    "mode, steps, keeps_index",
+    [("replace_entire_table", [2], False), ("refill", [2], True), ("append", [1, 2], True)],
+)
+def test_the_write_mode_decides_what_stays(spark, source, database, mode, steps, keeps_index):
+    target = JdbcTable(spark, database, "snapshot", ENRICHED, key="id", unique=False)
+    target.replace(publishable(at_steps(spark, 1)))
+    target.create_index("step")
+    source.replace(at_steps(spark, 2))
+    assert counts(full_snapshot(source, target, write_mode=mode)) == (1, 1)
+    assert (values(target.read(), "step"), target.has_index("step")) == (steps, keeps_index)

@@ -111,16 +111,24 @@ def test_upserts_write_only_changes_until_the_table_is_compacted(spark, make_tab
 
 
 def test_a_database_read_is_divided_evenly_however_ids_are_spread(spark, make_table, monkeypatch):
-    monkeypatch.setattr(jdbc, "MIN_ROWS_PER_CONNECTION", 1)
-    table, ids = make_table("database"), [-(2**63), *range(27), 2**63 - 1]
+    monkeypatch.setattr(jdbc, "MIN_ROWS_PER_RANGE", 1)
+    table, ids = make_table("database"), [-(2**63), *range(598), 2**63 - 1]
     table.replace(staged(spark, *({"id": row_id} for row_id in reversed(ids))))
 
     def task_sizes(rows):
         return values(rows.groupBy(F.spark_partition_id()).count(), "count")
 
     assert values(table.read(), "id") == ids
-    assert task_sizes(table.read()) == [9, 10, 10]
-    assert task_sizes(table.read_range("id", 19, 2**63 - 1)) == [2, 3, 3]
+    assert task_sizes(table.read()) == pytest.approx([200] * 3, rel=0.3)
+    assert task_sizes(table.read_range("id", 298, 2**63 - 1)) == pytest.approx([100] * 3, rel=0.3)
+
+
+def test_a_database_table_refuses_nulls_and_overlong_text_itself(spark, make_table):
+    table = make_table("database")
+    table.replace(at_steps(spark, 1))
+    for change in ('"amount" = NULL', f""""type" = '{"x" * 65}'"""):
+        with pytest.raises(Py4JJavaError, match="cannot accept a NULL|truncation"):
+            table._execute(f"UPDATE {table.name} SET {change}")
 
 
 def test_a_refilled_database_table_keeps_its_primary_key(spark, make_table):

@@ -7,6 +7,7 @@ from txnflow.cli import commands
 from txnflow.cli.streams import STREAMS
 from txnflow.operators.ledger import DEFAULT_LISTED_JOBS, MAX_LISTED_JOBS
 from txnflow.operators.slices import DEFAULT_LIMIT
+from txnflow.plans.snapshot import DEFAULT_WRITE_MODE, WRITE_MODES
 from txnflow.warehouse import Warehouse
 
 
@@ -40,6 +41,9 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     command = add(commands.run, warehouse, mark)
     command.add_argument("job_type", choices=("full", "incremental"))
     command.add_argument("--lookback", type=int, help="how far below an integer mark to read again")
+    command.add_argument(
+        "--write-mode", choices=WRITE_MODES, default=DEFAULT_WRITE_MODE, help="of a full snapshot"
+    )
 
     add(commands.status, warehouse).add_argument("job_id")
     add(commands.history, warehouse).add_argument(

@@ -3,6 +3,7 @@
 import inspect
 import json
 import os
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
@@ -22,7 +23,7 @@ from txnflow.plans.staging import LoadReport
 from txnflow.plans.tracking import JobTracker, publishing_jobs
 from txnflow.reports.increments import count_tables
 from txnflow.schemas import STAGED
-from txnflow.sources.jdbc import Database
+from txnflow.sources.database import Database
 from txnflow.warehouse import Warehouse
 
 PASSWORD_VARIABLE = "TXNFLOW_DB_PASSWORD"
@@ -67,8 +68,9 @@ def run(spark: SparkSession, args: Namespace) -> None:
         _mark_name(args),
         args.mark_column,
         args.lookback,
+        args.write_mode,
     )
-    tracker = JobTracker(tables.job_events, jobs)
+    tracker = JobTracker(tables.job_events, jobs, tables.published_history)
     target = tables.snapshot_name if args.job_type == "full" else tables.incremental_name
     with tables.writing(target):
         job = tracker.status(tracker.submit(args.job_type))
@@ -156,8 +158,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
     result = known_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
-    else:
-        _print_rows(result.limit(SHOWN_ROWS))
+        return
+    first = result.take(SHOWN_ROWS + 1)
+    for row in first[:SHOWN_ROWS]:
+        _print(row.asDict())
+    if len(first) > SHOWN_ROWS:
+        print(f"These are the first {SHOWN_ROWS} rows; --output writes them all.", file=sys.stderr)
 
 
 def known_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -181,11 +187,12 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _tracker(spark: SparkSession, args: Namespace) -> JobTracker:
-    return JobTracker(_warehouse(spark, args).job_events, jobs={})
+    tables = _warehouse(spark, args)
+    return JobTracker(tables.job_events, {}, tables.published_history)
 
 
 def _mark_name(args: Namespace) -> str:
-    return args.mark_name or f"{args.mark_column}_mark"
+    return args.mark_name or incremental.mark_name(args.mark_column)
 
 
 def _mark_type(args: Namespace) -> str:
@@ -196,6 +203,7 @@ def _print_load(report: LoadReport) -> None:
     _print({"rows_loaded": report.rows_loaded, "total_rows": report.total_rows})
     if report.refused is not None:
         _print_rows(report.refused)
+    _print_rows(report.batches.orderBy(["row_count", "batch_id"], ascending=[False, True]))
 
 
 def _print_rows(rows: DataFrame) -> None:

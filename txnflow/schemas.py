@@ -12,6 +12,8 @@ TEXT_COLUMNS = ("type", *NAME_COLUMNS)
 
 # The longest text, in characters, that each staged column accepts.
 TEXT_LIMITS = {"type": 32, "nameorig": 64, "namedest": 64, "batch_id": 64}
+# The same for a job history that is kept in a database.
+JOB_TEXT_LIMITS = {"id": 36, "job_type": 32, "status": 32}
 
 STAGED = (
     StructType()

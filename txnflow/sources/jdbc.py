@@ -7,65 +7,43 @@ side table and counted there. One transaction then publishes them.
 
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from datetime import date, datetime
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from txnflow.errors import IncompleteWriteError
 from txnflow.functions.cursors import Cursor, cursor_range
 from txnflow.metrics import counted_write
-from txnflow.schemas import TEXT_LIMITS
+from txnflow.schemas import JOB_TEXT_LIMITS, TEXT_LIMITS
+from txnflow.sources.database import Database
+from txnflow.sources.scratch import Scratch, store_unless_small
 from txnflow.sources.table import Extent, Table
 
 log = logging.getLogger(__name__)
 
 INSERT_BATCH_ROWS = 5000
 FETCH_ROWS = 10_000
-MIN_ROWS_PER_CONNECTION = 10_000
 WRITE_ATTEMPTS = 3
+# A range of keys is divided if it has more rows than this, until each connection has several.
+MIN_ROWS_PER_RANGE = 10_000
+RANGES_PER_CONNECTION = 8
 
-_JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
-
-# SQLSTATE codes for an unknown table or schema in PostgreSQL and Derby.
-_NO_SUCH_TABLE = {"42P01", "3F000", "42X05", "42Y07"}
-_DERBY_LONGEST_VARCHAR = 32672
-
-
-@dataclass(frozen=True)
-class Database:
-    """A PostgreSQL or Derby database that every executor can reach.
-
-    `properties` holds connection properties such as `user` and `password`. `connections` is the
-    most connections that one read or write opens at a time.
-    """
-
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-
-    @property
-    def is_derby(self) -> bool:
-        return self.url.startswith("jdbc:derby:")
-
-    @property
-    def options(self) -> dict[str, str]:
-        """The properties, and the JDBC class, which Spark must be told if it loaded the jar."""
-        is_postgres = self.url.startswith("jdbc:postgresql:")
-        return {**({"driver": "org.postgresql.Driver"} if is_postgres else {}), **self.properties}
+_SQL_TYPES = {"int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
+_DERBY_LONGEST_VARCHAR = "VARCHAR(32672)"
 
 
 class JdbcTable(Table):
     """A database table such as `public.transactions`.
 
-    `key` names a unique integer column. It becomes the primary key of a table that is created
-    here, and reads are divided into ranges of it. Without a key, a read uses one connection.
+    A table that is created here gets the schema's types, text lengths and NOT NULL columns. `key`
+    becomes its primary key, or just an index if it is not `unique`, and reads are divided into
+    ranges of it. Without a key, a read uses one connection.
     """
 
     def __init__(
@@ -75,126 +53,212 @@ class JdbcTable(Table):
         name: str,
         schema: StructType,
         key: str | None = None,
+        unique: bool = True,
     ) -> None:
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"not a plain table name: {name!r}")
         super().__init__(spark, name, schema)
         self.database = database
         self.key = key
+        self.unique = unique
 
     def exists(self) -> bool:
-        return self._exists(self.name)
+        return self.database.has_table(self.spark, self.name)
 
     def read(self) -> DataFrame:
         return self._read_where("1 = 1")
 
     def read_range(self, column: str, above: Cursor | None, up_to: Cursor | None) -> DataFrame:
-        return self._read_where(_above(column, above)).where(cursor_range(column, above, up_to))
+        condition = _above(column, above)
+        if up_to is not None:
+            condition += f' AND ("{column}" <= {_literal(up_to)} OR "{column}" IS NULL)'
+        return self._read_where(condition).where(cursor_range(column, above, up_to))
 
     def extent(self, column: str, above: Cursor | None = None) -> Extent:
         figures = f'COUNT(*) AS n, MAX("{column}") AS largest'
-        (row,) = self._ask(f"SELECT {figures} FROM {self.name} WHERE {_above(column, above)}")
-        return Extent(*row)
+        rows = f"{self.name} WHERE {_above(column, above)}"
+        return Extent(*self._query(f"SELECT {figures} FROM {rows}").collect()[0])
+
+    def largest(self, column: str) -> Cursor | None:
+        return self._query(f'SELECT MAX("{column}") AS largest FROM {self.name}').collect()[0][0]
+
+    def count_by(self, column: str) -> DataFrame:
+        counts = self._query(f'SELECT "{column}", COUNT(*) AS n FROM {self.name} GROUP BY "{column}"')
+        return counts.selectExpr(column, "bigint(n) AS row_count")
 
     def replace(self, rows: DataFrame) -> None:
         with self._side_table(rows) as side:
             drop_old = [f"DROP TABLE {self.name}"] if self.exists() else []
-            self._execute(*self._constraints(side), *drop_old, self._rename(side))
+            if self.database.is_derby:
+                become = [self._create(self.name), self._copy(side)]
+            else:
+                become = [f"ALTER TABLE {side} RENAME TO {self.name.rpartition('.')[2]}"]
+            self._execute(*drop_old, *become, *self._add_key())
 
     def append(self, rows: DataFrame) -> None:
-        self._insert(rows)
+        with self.appending(rows):
+            pass
+
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[Callable[[], None]]:
+        with self._side_table(rows) as side:
+            self._execute(*self._create_if_absent(), self._copy(side))
+            yield lambda: self._execute(*self._delete_matches(side, list(self.schema)))
 
     def refill(self, rows: DataFrame) -> None:
-        self._insert(rows, f"TRUNCATE TABLE {self.name}")
+        with self._side_table(rows) as side:
+            first = self._create_if_absent() or [f"TRUNCATE TABLE {self.name}"]
+            self._execute(*first, self._copy(side))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert the rows with new keys and replace those with stored ones, all or nothing."""
+        with self._side_table(rows) as side:
+            first = self._create_if_absent() or self._delete_matches(side, [self.schema[self.key]])
+            self._execute(*first, self._copy(side))
+
+    def create_index(self, column: str) -> None:
+        self._execute(_index(self.name, column))
+
+    def has_index(self, column: str) -> bool:
+        """Whether the database has an index that covers the column."""
+        return column in self.database.indexed_columns(self.spark, self.name)
 
     def _address(self) -> str:
         return f"{self.database.url}#{self.name.lower()}"
 
-    def _insert(self, rows: DataFrame, *first: str) -> None:
-        if not self.exists():
-            self.replace(rows)
-            return
-        names = ", ".join(f'"{name}"' for name in self.schema.names)
-        with self._side_table(rows) as side:
-            self._execute(*first, f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {side}")
-
     @contextmanager
     def _side_table(self, rows: DataFrame) -> Iterator[str]:
         """A new table beside this one that holds exactly `rows`; dropped unless it is renamed."""
         schema, dot, _ = self.name.rpartition(".")
         side = f"{schema}{dot}incoming_{uuid4().hex}"
+        self._execute(self._create(side, is_side=True))
         try:
-            self._fill(side, self._declared(rows))
+            with Scratch(self.spark) as scratch:
+                # Only a few tasks may write. Rows from files are first computed by all cores.
+                rows = self._declared(rows)
+                self._fill(side, store_unless_small(rows, scratch) if rows.inputFiles() else rows)
             yield side
         finally:
-            if self._exists(side):
+            if self.database.has_table(self.spark, side):
                 self._execute(f"DROP TABLE {side}")
 
     def _fill(self, side: str, rows: DataFrame) -> None:
         for _ in range(WRITE_ATTEMPTS):
             sent = counted_write(rows, lambda counted: self._send(counted, side))
-            stored = self._count(side)
+            with self.database.transaction(self.spark) as session:
+                stored = session.integer(f"SELECT COUNT(*) FROM {side}")
             if stored == sent:
                 return
             log.warning("sent %d rows for %s, but %d arrived", sent, self.name, stored)
+            self._execute(f"TRUNCATE TABLE {side}")
         raise IncompleteWriteError(f"could not load the rows for {self.name} exactly once")
 
     def _send(self, rows: DataFrame, side: str) -> None:
-        text_types = self._text_types()
         # The writer's own `numPartitions` plans the rows early, which ends any count of them at 0.
         writer = rows.coalesce(self.database.connections).write.format("jdbc")
         writer.options(**self.database.options).save(
-            mode="overwrite",
-            url=self.database.url,
-            dbtable=side,
-            batchsize=INSERT_BATCH_ROWS,
-            **({"createTableColumnTypes": text_types} if text_types else {}),
+            mode="append", url=self.database.url, dbtable=side, batchsize=INSERT_BATCH_ROWS
         )
 
-    def _text_types(self) -> str:
-        columns = [column for column in self.schema if isinstance(column.dataType, StringType)]
-        if self.database.is_derby:
-            # Derby measures text in UTF-16 units, and takes a null from Spark only as a CLOB.
-            limits = {c.name: _DERBY_LONGEST_VARCHAR for c in columns if not c.nullable}
-        else:
-            limits = {c.name: TEXT_LIMITS[c.name] for c in columns if c.name in TEXT_LIMITS}
-        return ", ".join(f"{name} VARCHAR({limit})" for name, limit in limits.items())
-
-    def _constraints(self, table: str) -> list[str]:
-        if self.key is None:
-            return []
+    def _create(self, table: str, is_side: bool = False) -> str:
+        columns = (
+            f'"{c.name}" {self._sql_type(c, is_side)}{"" if c.nullable else " NOT NULL"}'
+            for c in self.schema
+        )
+        return f"CREATE TABLE {table} ({', '.join(columns)})"
+
+    def _create_if_absent(self) -> list[str]:
+        return [] if self.exists() else [self._create(self.name), *self._add_key()]
+
+    def _sql_type(self, column: StructField, is_side: bool) -> str:
+        kind = column.dataType.simpleString()
+        if kind != "string":
+            return _SQL_TYPES.get(kind, kind.upper())
+        limit = (TEXT_LIMITS | JOB_TEXT_LIMITS).get(column.name)
+        if not self.database.is_derby:
+            return f"VARCHAR({limit})" if limit else "TEXT"
+        # Derby takes a null text from Spark only as a CLOB, and measures text in UTF-16 units.
+        if column.nullable and (is_side or not limit):
+            return "CLOB"
+        return f"VARCHAR({2 * limit})" if limit else _DERBY_LONGEST_VARCHAR
+
+    def _add_key(self) -> list[str]:
+        if self.key is None or not self.unique:
+            return [_index(self.name, self.key)] if self.key else []
+        alter = f"ALTER TABLE {self.name} ADD"
+        if not self._is_padded(self.schema[self.key]):
+            return [f'{alter} PRIMARY KEY ("{self.key}")']
         return [
-            f'ALTER TABLE {table} ALTER COLUMN "{self.key}" SET NOT NULL',
-            f'ALTER TABLE {table} ADD PRIMARY KEY ("{self.key}")',
+            f'{alter} key_length INTEGER NOT NULL GENERATED ALWAYS AS (LENGTH("{self.key}"))',
+            f'{alter} PRIMARY KEY ("{self.key}", key_length)',
         ]
 
-    def _rename(self, side: str) -> str:
-        bare_name = self.name.rpartition(".")[2]
-        if self.database.is_derby:
-            return f"RENAME TABLE {side} TO {bare_name}"
-        return f"ALTER TABLE {side} RENAME TO {bare_name}"
+    def _is_padded(self, column: StructField) -> bool:
+        """Derby ignores trailing spaces when it compares text, so lengths must be compared too."""
+        return self.database.is_derby and isinstance(column.dataType, StringType)
+
+    def _from_side(self, side: str, column: StructField) -> str:
+        value = f'{side}."{column.name}"'
+        is_final = self._sql_type(column, is_side=True) == self._sql_type(column, is_side=False)
+        return value if is_final else f"CAST({value} AS {_DERBY_LONGEST_VARCHAR})"
+
+    def _copy(self, side: str) -> str:
+        names = ", ".join(f'"{name}"' for name in self.schema.names)
+        values = ", ".join(self._from_side(side, column) for column in self.schema)
+        return f"INSERT INTO {self.name} ({names}) SELECT {values} FROM {side}"
+
+    def _delete_matches(self, side: str, columns: list[StructField]) -> list[str]:
+        def is_equal(column: StructField) -> str:
+            own, other = f'{self.name}."{column.name}"', self._from_side(side, column)
+            equal = f"{own} = {other}"
+            if self._is_padded(column):
+                equal += f" AND LENGTH({own}) = LENGTH({other})"
+            return f"({equal} OR {own} IS NULL AND {other} IS NULL)" if column.nullable else equal
+
+        matches = f"SELECT 1 FROM {side} WHERE {' AND '.join(map(is_equal, columns))}"
+        index = [_index(side, self.key)] if self.key else []
+        return [*index, f"DELETE FROM {self.name} WHERE EXISTS ({matches})"]
 
     def _read_where(self, condition: str) -> DataFrame:
         """Read in ranges of the key. The outer ones are open, so no row is lost or read twice."""
-        cuts, key = self._key_cuts(condition), f'"{self.key}"'
+        cuts, key, connections = self._key_cuts(condition), f'"{self.key}"', self.database.connections
         starts = ["1 = 1", *(f"{key} > {cut}" for cut in cuts)]
-        ends = [*(f"({key} <= {cut} OR {key} IS NULL)" for cut in cuts), "1 = 1"]
+        ends = [*(f"{key} <= {cut}" for cut in cuts), "1 = 1"]
         ranges = [f"{condition} AND {start} AND {end}" for start, end in zip(starts, ends)]
-        return self._declared(self._reader().jdbc(self.database.url, self.name, predicates=ranges))
-
-    def _key_cuts(self, condition: str) -> list[int]:
-        """Keys that divide the rows evenly among the connections, however the keys are spread."""
+        ranges += [f"{condition} AND {key} IS NULL"] if cuts else []
+        # Each connection gets ranges from all over the table, and so a part of any dense stretch.
+        dealt = [one for first in range(connections) for one in ranges[first::connections]]
+        rows = self._reader().jdbc(self.database.url, self.name, predicates=dealt)
+        return self._declared(rows).coalesce(connections)
+
+    def _key_cuts(self, condition: str) -> list[int | str]:
+        """Halve the ranges that hold many rows, by short probes of the key's index."""
         if self.key is None:
             return []
-        rows = f"{self.name} WHERE {condition}"
-        row_count = self._count(rows)
-        share = max(row_count // self.database.connections + 1, MIN_ROWS_PER_CONNECTION)
-        if row_count <= share:
-            return []
-        ordered = f'SELECT "{self.key}" AS cut FROM {rows} ORDER BY 1'
-        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) AS ordered"
-        cuts = self._ask(f"SELECT cut FROM ({numbered}) AS numbered WHERE MOD(place, {share}) = 0")
-        return sorted({cut for (cut,) in cuts if cut is not None})
+        if isinstance(self.schema[self.key].dataType, StringType):
+            # Text keys are UUIDs as a rule, which begin with evenly spread hexadecimal digits.
+            step = max(256 // self.database.connections, 1)
+            return [f"'{first:02x}'" for first in range(step, 256, step)]
+        key = f'"{self.key}"'
+        with self.database.transaction(self.spark) as session:
+
+            def ends(where: str) -> tuple[int | None, int | None]:
+                rows = f"FROM {self.name} WHERE {where}"
+                return tuple(session.integer(f"SELECT {f}({key}) {rows}") for f in ("MIN", "MAX"))
+
+            def is_large(low: int, high: int) -> bool:
+                keys = f"SELECT {key} FROM {self.name} WHERE {key} >= {low} AND {key} <= {high}"
+                beyond = f"{keys} OFFSET {MIN_ROWS_PER_RANGE} ROWS FETCH FIRST 1 ROWS ONLY"
+                return session.integer(beyond) is not None
+
+            pending, cuts = deque([ends(condition)]), []
+            while pending and len(cuts) < RANGES_PER_CONNECTION * self.database.connections:
+                low, high = pending.popleft()
+                if low != high and is_large(low, high):
+                    cuts.append((low + high) // 2)
+                    pending.append(ends(f"{key} >= {low} AND {key} <= {cuts[-1]}"))
+                    pending.append(ends(f"{key} > {cuts[-1]} AND {key} <= {high}"))
+        return sorted(cuts)
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(
@@ -205,41 +269,18 @@ class JdbcTable(Table):
         )
         return reader.options(**self.database.options)
 
-    def _count(self, rows: str) -> int:
-        return self._ask(f"SELECT COUNT(*) AS n FROM {rows}")[0][0]
-
-    def _ask(self, query: str) -> list[Row]:
-        """The few rows of a query that the database runs itself."""
-        return self._reader().load(url=self.database.url, query=query).collect()
-
-    def _exists(self, table: str) -> bool:
-        try:
-            self._execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
-                return False
-            raise
-        return True
+    def _query(self, query: str) -> DataFrame:
+        """The rows of a query that the database runs itself."""
+        return self._reader().load(url=self.database.url, query=query)
 
     def _execute(self, *statements: str) -> None:
-        """Run the statements in one transaction."""
-        if jdbc_class := self.database.options.get("driver"):
-            getattr(self.spark._jvm, _JDBC_REGISTRY).register(jdbc_class)
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.database.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.database.url, properties)
-        try:
-            connection.setAutoCommit(False)
+        with self.database.transaction(self.spark) as session:
             for statement in statements:
-                connection.createStatement().execute(statement)
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+                session.execute(statement)
+
+
+def _index(table: str, column: str) -> str:
+    return f'CREATE INDEX index_{uuid4().hex} ON {table} ("{column}")'
 
 
 def _above(column: str, value: Cursor | None) -> str:

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from txnflow.schemas import ENRICHED, JOB_EVENTS, MARK_LOG, REJECTED, STAGED
-from txnflow.sources.jdbc import Database, JdbcTable
+from txnflow.schemas import ENRICHED, JOB_EVENTS, JOB_HISTORY, MARK_LOG, REJECTED, STAGED
+from txnflow.sources.database import Database
+from txnflow.sources.jdbc import JdbcTable
 from txnflow.sources.lease import Lease
 from txnflow.sources.mark_store import MarkStore
-from txnflow.sources.parquet import AtomicTable, KeyedTable
+from txnflow.sources.parquet import AtomicTable, KeyedTable, StagedTable
 from txnflow.sources.table import Table
 
 
@@ -18,8 +19,8 @@ from txnflow.sources.table import Table
 class Warehouse:
     """A shared folder, and optionally a database.
 
-    With a database, the four transaction tables are kept there. Marks, job events, leases and all
-    that streams write are always kept in the folder.
+    With a database, the four transaction tables are kept there, and the job history is published
+    there. Marks, job events, leases and all that streams write are always kept in the folder.
     """
 
     spark: SparkSession
@@ -29,9 +30,12 @@ class Warehouse:
     snapshot_name: str = "transaction_snapshot"
     incremental_name: str = "transaction_increments"
     quarantine_name: str = "rejected_transactions"
+    history_name: str = "job_history"
 
     @property
     def staged(self) -> Table:
+        if self.database is None:
+            return StagedTable(self.spark, self.path(self.staged_name))
         return self._transactions(self.staged_name, STAGED)
 
     @property
@@ -40,7 +44,8 @@ class Warehouse:
 
     @property
     def incremental(self) -> Table:
-        return self._transactions(self.incremental_name, ENRICHED)
+        # It outlives a replacing load, after which the ids start again.
+        return self._transactions(self.incremental_name, ENRICHED, unique=False)
 
     @property
     def quarantine(self) -> Table:
@@ -58,6 +63,12 @@ class Warehouse:
     def job_events(self) -> AtomicTable:
         return self.table("job_events", JOB_EVENTS)
 
+    @property
+    def published_history(self) -> JdbcTable | None:
+        if self.database is None:
+            return None
+        return JdbcTable(self.spark, self.database, self.history_name, JOB_HISTORY, key="id")
+
     def table(self, name: str, schema: StructType) -> AtomicTable:
         """A table in the folder."""
         return AtomicTable(self.spark, self.path(name), schema)
@@ -74,7 +85,7 @@ class Warehouse:
         """A location in the folder."""
         return f"{self.folder}/{name}"
 
-    def _transactions(self, name: str, schema: StructType) -> Table:
+    def _transactions(self, name: str, schema: StructType, unique: bool = True) -> Table:
         if self.database is None:
             return self.table(name, schema)
-        return JdbcTable(self.spark, self.database, name, schema, key="id")
+        return JdbcTable(self.spark, self.database, name, schema, "id", unique)
