@@ -11,20 +11,6 @@ from txnflow.graph.components import transfer_components
 from txnflow.graph.cycles import transfer_cycles
 from txnflow.graph.rank import account_flow_rank
 from txnflow.graph.trace import fraud_money_trace
-from txnflow.sources.scratch import Scratch
-
-
-@pytest.fixture
-def writes(monkeypatch):
-    """Grows by one for every intermediate table that is written."""
-    stored, store = [], Scratch.store
-
-    def counting_store(scratch, rows):
-        stored.append(rows)
-        return store(scratch, rows)
-
-    monkeypatch.setattr(Scratch, "store", counting_store)
-    return stored
 
 
 def chain(length):
@@ -48,6 +34,14 @@ def test_taint_crosses_a_long_chain_in_few_passes_but_never_back_in_time(spark,
     assert len(writes) < 25
 
 
+def test_clean_senders_do_not_lead_the_shortcuts_astray(spark, writes):
+    fraud = transfer("victim", "C000", step=0, isfraud=1)
+    decoys = [{**move, "nameorig": f"A{move['nameorig']}"} for move in chain(120)]
+    reached = fraud_money_trace(staged(spark, fraud, *decoys, *chain(120)), plain_passes=1)
+    assert values(reached, "tainted_transfers") == [1] * 121
+    assert len(writes) < 25
+
+
 def test_taint_with_shortcuts_equals_following_every_transfer(splitting_spark):
     rng = random.Random(3)
     moves = [
@@ -106,3 +100,16 @@ def test_communities_are_the_planted_groups(spark):
 
     planted = [(one, members[0], 6, 30, 2, 0) for members in groups.values() for one in members]
     assert sorted(found.collect()) == [*planted, ("nan", "nan", 1, 1, 0, 1)]
+
+
+def test_a_chain_of_rising_weights_is_merged_until_nothing_gains(spark, writes):
+    weights = range(1, 251)
+    moves = [move for move, weight in zip(chain(250), weights) for _ in range(weight)]
+    found = transfer_communities(staged(spark, *moves)).drop("account").distinct()
+    groups = values(found, "community", "inner_transfers", "border_transfers")
+    shares = [(2 * inner + border) / (2 * len(moves)) for _, inner, border in groups]
+    inside = sum(inner for _, inner, _ in groups) / len(moves)
+    assert inside - sum(share**2 for share in shares) > 0.8
+    for (first_account, _, _), share, earlier_share in zip(groups[1:], shares[1:], shares):
+        assert int(first_account[1:]) / len(moves) <= 2 * share * earlier_share
+    assert len(writes) < 3 * 25

@@ -11,79 +11,82 @@ from pyspark.sql import DataFrame
 from txnflow.functions.expressions import named
 from txnflow.graph.links import at_both_ends, follow_leaders, transfers
 from txnflow.scaling.joins import lookup
-from txnflow.sources.scratch import Scratch
+from txnflow.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-# Merging ends with the first level that adds less modularity than this.
-MIN_GAIN = 0.01
 
-
-def transfer_communities(
-    staged: DataFrame, resolution: float = 1.0, min_gain: float = MIN_GAIN
-) -> DataFrame:
+def transfer_communities(staged: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each account with its community, which is connected and named after its smallest account.
 
     The other columns describe the community: its accounts, the transfers inside it and across its
     border, and the confirmed fraud that its accounts sent. Raise `resolution` for smaller ones.
     """
-    scratch = Scratch(staged.sparkSession)
-    links = scratch.store(
-        transfers(staged)
-        .selectExpr("stack(2, src, dst, fraud, dst, src, false) AS (src, dst, fraud)")
-        .groupBy("src", "dst")
-        .agg(*named(weight="count(*)", frauds="count_if(fraud)"))
+    figures = named(
+        inner_transfers="sum(IF(src = dst, weight, 0)) DIV 2",
+        border_transfers="sum(IF(src = dst, 0, weight))",
+        fraud_transfers="sum(frauds)",
     )
-    members, merged = modularity_groups(links, scratch, resolution, min_gain)
-    traffic = merged.groupBy(*named(leader="src")).agg(
-        *named(
-            inner_transfers="sum(IF(src = dst, weight, 0)) DIV 2",
-            border_transfers="sum(IF(src = dst, 0, weight))",
-            fraud_transfers="sum(frauds)",
+    with Scratch(staged.sparkSession) as scratch:
+        links = scratch.store(
+            transfers(staged)
+            .selectExpr("stack(2, src, dst, fraud, dst, src, false) AS (src, dst, fraud)")
+            .groupBy("src", "dst")
+            .agg(*named(weight="count(*)", frauds="count_if(fraud)"))
         )
-    )
-    names = members.groupBy("leader").agg(*named(community="min(node)", community_size="count(*)"))
-    described = lookup(members, names.join(traffic, "leader"), ["leader"], spread_by="node")
-    return described.selectExpr("node AS account", "* EXCEPT (node, leader)")
+        members, merged = modularity_groups(links, scratch, resolution)
+        traffic = merged.groupBy(*named(leader="src")).agg(*figures)
+        names = members.groupBy("leader").agg(
+            *named(community="min(node)", community_size="count(*)")
+        )
+        described = lookup(members, names.join(traffic, "leader"), ["leader"], spread_by="node")
+        return materialize(described.selectExpr("node AS account", "* EXCEPT (node, leader)"))
 
 
 def modularity_groups(
-    links: DataFrame, scratch: Scratch, resolution: float, min_gain: float
+    links: DataFrame, scratch: Scratch, resolution: float
 ) -> tuple[DataFrame, DataFrame]:
     """The `leader` of every `node`, and the links between and within the groups.
 
-    `links` is stored and holds each link in both directions, with a `weight` and any other counts.
+    `links` is a table of `scratch` that holds each link in both directions, with a `weight` and any
+    other counts. Merging ends only when no two groups would gain by it.
+
+    Levels take turns. In one, lighter nodes join heavier ones, which gathers the accounts around a
+    hub at once. In the next, a coin picks the nodes that may move, so that a steady share merges
+    even along a chain of rising weights.
     """
-    if min_gain <= 0:
-        raise ValueError(f"the smallest gain must be positive, not {min_gain}")
     (total_weight,) = links.selectExpr("coalesce(sum(weight), 1)").collect()[0]
     counts = {name: f"sum({name})" for name in links.columns if name not in ("src", "dst")}
     levels = []
     while True:
-        wishes = scratch.store(_wishes(links, resolution / total_weight))
-        moves, figures = scratch.store_and_measure(_moves(wishes), gain="coalesce(sum(gain), 0)")
-        levels.append(moves.select("node", "leader"))
-        links = scratch.store(
+        may_move = f"xxhash64({len(levels)}, src) < 0" if len(levels) % 2 else "best.heavier"
+        wishes, hopeful = scratch.store_and_count(
+            _wishes(links, resolution / total_weight, may_move), where="gain > 0"
+        )
+        log.info("at level %d, %d groups would gain by a merge", len(levels), hopeful)
+        if not hopeful:
+            levels.append(wishes.selectExpr("node", "host AS leader"))
+            return scratch.store(follow_leaders(levels, scratch)), links
+        levels.append(scratch.store(_moves(wishes)))
+        merged = scratch.store(
             at_both_ends(links, levels[-1])
             .groupBy(*named(src="src_leader", dst="dst_leader"))
             .agg(*named(**counts))
         )
-        gain = 2 * figures["gain"] / total_weight
-        log.info("level %d added %.4f to the modularity", len(levels), gain)
-        if gain < min_gain:
-            return scratch.store(follow_leaders(levels, scratch)), links
+        scratch.release(links, wishes)
+        links = merged
 
 
-def _wishes(links: DataFrame, chance: float) -> DataFrame:
-    """The `host` that each node gains most by joining: a heavier neighbour, or else itself."""
+def _wishes(links: DataFrame, chance: float, may_move: str) -> DataFrame:
+    """The `host` that each node gains most by joining, if it may move; or else itself."""
     weights = links.groupBy(*named(node="src")).agg(*named(weight="double(sum(weight))"))
     best = f"""max(struct(
-        IF(src = dst, 0D, weight - {chance:e} * src_weight * dst_weight) AS gain,
+        IF(src = dst, 0D, weight - {chance:e} * (src_weight * dst_weight)) AS gain,
         xxhash64(dst) AS tie_break,
         dst,
         dst_weight > src_weight OR (dst_weight = src_weight AND dst > src) AS heavier
     ))"""
-    host = "IF(best.gain > 0 AND best.heavier, best.dst, src)"
+    host = f"IF(best.gain > 0 AND {may_move}, best.dst, src)"
     return (
         at_both_ends(links, weights)
         .groupBy("src")
@@ -96,5 +99,5 @@ def _moves(wishes: DataFrame) -> DataFrame:
     """Grant the wishes for a host that stays where it is, so that every group is connected."""
     staying = wishes.where("node = host").selectExpr("host", "true AS stays")
     return lookup(wishes, staying, ["host"], spread_by="node", how="left").selectExpr(
-        "node", "IF(stays, host, node) AS leader", "IF(stays AND node <> host, gain, 0D) AS gain"
+        "node", "IF(stays, host, node) AS leader"
     )

@@ -1,7 +1,8 @@
 """Following confirmed fraud forward in time through later transfers."""
 
 from collections.abc import Iterator
-from itertools import chain, repeat
+from functools import reduce
+from itertools import chain, count, repeat
 
 from pyspark.sql import DataFrame
 
@@ -9,10 +10,12 @@ from txnflow.functions.expressions import named
 from txnflow.graph.links import transfers
 from txnflow.scaling.joins import SkewedKey, lookup
 from txnflow.scaling.running import running_max, with_running
-from txnflow.sources.scratch import Scratch
+from txnflow.sources.scratch import Scratch, materialize
 
 # Most trails end within a few hops. Shortcuts are only built for those that outlast these passes.
 PLAIN_PASSES = 8
+# A pass stores only its changes. They are merged into one table when there are this many.
+MAX_STORED_CHANGES = 8
 
 
 def fraud_money_trace(staged: DataFrame, plain_passes: int = PLAIN_PASSES) -> DataFrame:
@@ -21,59 +24,91 @@ def fraud_money_trace(staged: DataFrame, plain_passes: int = PLAIN_PASSES) -> Da
     A transfer is tainted if it is confirmed fraud, or if its sender had received a tainted one by
     that step. Each pass follows only the accounts whose earliest taint has just moved.
     """
-    scratch = Scratch(staged.sparkSession)
-    links = scratch.store(
-        transfers(staged)
-        .groupBy("src", "dst", "step")
-        .agg(*named(transfers="count(*)", frauds="count_if(fraud)"))
+    figures = named(
+        first_step="min(step)", tainted_transfers="sum(tainted)", direct="bool_or(frauds > 0)"
     )
-    by_sender = SkewedKey(links, ["src"], spread_by="dst, step")
+    with Scratch(staged.sparkSession) as scratch:
+        links = scratch.store(
+            transfers(staged)
+            .groupBy("src", "dst", "step")
+            .agg(*named(transfers="count(*)", frauds="count_if(fraud)"))
+        )
+        by_sender = SkewedKey(links, ["src"], spread_by="dst, step")
+        return materialize(
+            by_sender.join(links, _reached(links, by_sender, plain_passes, scratch), "left")
+            .selectExpr("*", "IF(since <= step, transfers, frauds) AS tainted")
+            .where("tainted > 0")
+            .groupBy(*named(account="dst"))
+            .agg(*figures)
+        )
+
+
+def _reached(
+    links: DataFrame, by_sender: SkewedKey, plain_passes: int, scratch: Scratch
+) -> DataFrame:
+    """Each tainted account as `src`, with the step `since` which it has been."""
     hops = links.selectExpr("*", "step AS departs")
-    reached = (
-        links.where("frauds > 0")
-        .groupBy(*named(src="dst"))
-        .agg(*named(since="min(step)", moved="true"))
-    )
-    for shortcuts in chain(repeat(None, plain_passes), _shortcuts(links, scratch), repeat(None)):
-        arrivals = _arrivals(by_sender.join(hops, reached.where("moved")))
+    defrauded = links.where("frauds > 0").groupBy(*named(src="dst"))
+    changes = [scratch.store(defrauded.agg(*named(since="min(step)")))]
+    drawn = chain.from_iterable(_shortcuts(*draw, scratch) for draw in _draws(links, scratch))
+    for shortcuts in chain(repeat(None, plain_passes), drawn):
+        reached = reduce(DataFrame.union, changes)
+        arrivals = _arrivals(by_sender.join(hops, changes[-1]))
         if shortcuts is not None:
             arrivals = arrivals.union(_arrivals(lookup(shortcuts, reached, ["src"], "dst, step")))
-        reached, moved = scratch.store_and_count(_earliest(reached, arrivals), where="moved")
-        if not moved:
+        moved, any_moved = scratch.store_and_count(_earlier(reached, arrivals))
+        earliest = reached.groupBy("src").agg(*named(since="min(since)"))
+        if not any_moved:
             break
-
-    figures = named(
-        first_step="min(step)", tainted_transfers="sum(tainted)", direct="bool_or(frauds > 0)"
-    )
-    return (
-        by_sender.join(links, reached, "left")
-        .selectExpr("*", "IF(since <= step, transfers, frauds) AS tainted")
-        .where("tainted > 0")
-        .groupBy(*named(account="dst"))
-        .agg(*figures)
-    )
+        if len(changes) >= MAX_STORED_CHANGES:
+            spent, changes = changes, [scratch.store(earliest)]
+            scratch.release(*spent)
+        changes.append(moved)
+    return earliest
 
 
 def _arrivals(from_reached: DataFrame) -> DataFrame:
     return from_reached.where("since <= departs").selectExpr("dst AS src", "step AS arrival")
 
 
-def _earliest(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
-    state = named(
-        since="least(min(since), min(arrival))",
-        moved="min(since) IS NULL OR (min(arrival) < min(since)) IS TRUE",
+def _earlier(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The accounts that `arrivals` taint for the first time, or sooner than was known."""
+    return (
+        reached.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("src")
+        .agg(*named(known="min(since)", since="min(arrival)"))
+        .where("known IS NULL OR since < known")
+        .drop("known")
     )
-    return reached.unionByName(arrivals, allowMissingColumns=True).groupBy("src").agg(*state)
 
 
-def _shortcuts(links: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+def _draws(links: DataFrame, scratch: Scratch) -> Iterator[tuple[DataFrame, int]]:
+    """A new seed each time, and the links less those whose sender has received nothing by then.
+
+    Such a sender can never be tainted, and would only lead shortcuts astray.
+    """
+    useful = links.where("src <> dst OR frauds > 0")
+    for seed in count():
+        received = useful.groupBy(*named(src="dst")).agg(*named(received="min(step)"))
+        known = lookup(useful, received, ["src"], spread_by="dst, step", how="left")
+        fewer = scratch.store(known.where("frauds > 0 OR received <= step").drop("received"))
+        if seed:
+            scratch.release(useful)
+        useful = fewer
+        yield useful, seed
+
+
+def _shortcuts(links: DataFrame, seed: int, scratch: Scratch) -> Iterator[DataFrame | None]:
     """Trails of 2, 4, 8 and more transfers, at most one ending at each account and step.
 
     A trail leaves `src` at step `departs` and reaches `dst` at `step`. It is lengthened by the
     trail that last reached its start, at step `fed`. A long chain is so crossed in few passes.
     """
-    last_hops = links.where("src <> dst").groupBy("dst", "step").agg(*named(src="min(src)"))
-    visits = scratch.store(last_hops).selectExpr(
+    sender = f"min_by(src, xxhash64({seed}, src))"
+    last_hops = scratch.store(
+        links.where("src <> dst").groupBy("dst", "step").agg(*named(src=sender))
+    )
+    visits = last_hops.selectExpr(
         "*", "stack(2, dst, false, src, true) AS (account, leaves)"
     )
     ordered = with_running(
@@ -82,11 +117,16 @@ def _shortcuts(links: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
     trails = scratch.store(
         ordered.where("leaves").selectExpr("src", "fed", "step AS departs", "dst", "step")
     )
-    while True:
+    # A trail around a circle never ends, but one longer than all hops together reaches nothing new.
+    for _ in range(trails.count().bit_length()):
         ends = trails.where("fed IS NOT NULL").selectExpr("src AS via", "fed AS at", "dst", "step")
         starts = trails.selectExpr("src", "fed", "departs", "dst AS via", "step AS at")
         doubled = lookup(ends, starts, ["via", "at"], spread_by="dst, step").drop("via", "at")
-        trails, count = scratch.store_and_count(doubled)
-        if not count:
-            return
+        longer, any_longer = scratch.store_and_count(doubled)
+        scratch.release(trails)
+        trails = longer
+        if not any_longer:
+            break
         yield trails
+    scratch.release(last_hops, trails)
+    yield None
