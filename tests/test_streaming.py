@@ -6,15 +6,17 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.rows import HEADER, Stopped, at_steps, record, values, write_file
+from tests.support.rows import HEADER, Stopped, at_steps, plan_of, record, values, write_file
 from txnflow import schemas
 from txnflow.data_folder import read_staged, read_table
 from txnflow.operators.ledger import run_ledger
 from txnflow.operators.validate import valid_transactions
 from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable
+from txnflow.sources.scratch import Scratch
 from txnflow.streaming.alerts import alert_on_cash_outs
 from txnflow.streaming.landing import ingest_arrivals
 from txnflow.streaming.live_tables import keep_account_balances, keep_job_status, keep_step_totals
+from txnflow.streaming.pruning import with_keys_of
 from txnflow.streaming.publish import deduplicate_stream, incremental_stream
 from txnflow.streaming.runner import STATE_SETTINGS, catch_up_in_batches, watch_table
 
@@ -155,8 +157,9 @@ def test_landed_files_are_staged_once_and_whole(spark, tmp_path, run_through_a_s
     def job():
         ingest_arrivals(str(landing), target, refused, str(tmp_path / "checkpoint"))
 
-    write_file(landing / "day 1" / "good.csv", HEADER, record(step=1), record(step=1))
+    write_file(landing / "_day 1" / ".at 10:00.csv", HEADER, record(step=1), record(step=1))
     write_file(landing / "bad.csv", HEADER, record(step=2), record(step="inf"))
+    write_file(landing / "empty.csv")
     write_file(landing / "next.csv.tmp", HEADER.upper(), record(step=3))
     run_through_a_stop(job, target)
     # A file keeps its time when it is moved into place, and that time may be long past.
@@ -165,4 +168,15 @@ def test_landed_files_are_staged_once_and_whole(spark, tmp_path, run_through_a_s
     job()
 
     assert values(target.read(), "step") == [1, 1, 3]
-    assert values(refused.read(), "file_path", "verdict") == [("bad.csv", "unfit_value")]
+    assert values(refused.read(), "file_path", "verdict") == [
+        ("bad.csv", "unfit_value"),
+        ("empty.csv", "no_records"),
+    ]
+
+
+def test_a_small_batch_meets_only_its_own_keys_in_the_history(spark):
+    history, batch = spark.range(1_000_000), spark.range(5, 15)
+    with Scratch(spark) as scratch:
+        related = with_keys_of(history, batch, ["id"], scratch)
+        assert "hashpartitioning" not in plan_of(related)
+        assert values(related, "id") == list(range(5, 15))

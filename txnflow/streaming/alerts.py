@@ -8,7 +8,8 @@ from txnflow.operators.cash_outs import WINDOW_STEPS, matching_pairs, movements
 from txnflow.operators.validate import valid_staged
 from txnflow.schemas import MONEY
 from txnflow.sources.parquet import AtomicTable
-from txnflow.streaming.pruning import near_steps_of
+from txnflow.sources.scratch import Scratch
+from txnflow.streaming.pruning import near_steps_of, with_keys_of
 from txnflow.streaming.runner import catch_up_in_batches
 
 _SEEN = (
@@ -30,18 +31,20 @@ def alert_on_cash_outs(
 
     Either row may come arbitrarily late, so all of them must be remembered. They are kept in a
     Parquet table under the checkpoint, not in the state of a stream join, whose hot keys could not
-    be split. A batch is joined only to the remembered rows near its own steps.
+    be split. A batch is joined only to the remembered rows of its own accounts and amounts, near
+    its own steps.
     """
     seen = AtomicTable(alerts.spark, f"{checkpoint}/movements", _SEEN)
 
     def match(arrived: DataFrame, label: str) -> None:
         labelled = arrived.selectExpr("*", f"{text(label)} AS batch")
         seen.append_once(labelled.sortWithinPartitions("step"), label)
-        moves = seen.read()
-        new = moves.where(f"batch = {text(label)}")
-        nearby = moves.where(near_steps_of(new, window))
-        old = nearby.where(f"batch <> {text(label)}")
-        pairs = matching_pairs(new, nearby, window).union(matching_pairs(old, new, window))
-        alerts.append_once(pairs, label)
+        new = seen.read_labelled(label)
+        with Scratch(alerts.spark) as scratch:
+            nearby = seen.read().where(near_steps_of(new, window))
+            related = with_keys_of(nearby, new, ["account", "amount"], scratch)
+            old = related.where(f"batch <> {text(label)}")
+            pairs = matching_pairs(new, related, window).union(matching_pairs(old, new, window))
+            alerts.append_once(pairs, label)
 
     catch_up_in_batches(movements(valid_staged(staged)), match, checkpoint)

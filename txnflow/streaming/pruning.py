@@ -3,15 +3,32 @@
 The history is written in the order of `step`, so Parquet's statistics can skip the rest.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnflow.functions.transactions import day_of, on_days
+from txnflow.sources.scratch import Scratch
 
 # A batch that touches more days than this is compared with the whole history.
 MAX_LISTED_DAYS = 1000
+# At eight bytes each. A batch with more keys than this is worth a shuffle of the history.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def near_steps_of(batch: DataFrame, margin: int = 0) -> str:
     """A condition that holds for every step within `margin` of a step of the batch."""
     days = batch.selectExpr(day_of()).distinct().limit(MAX_LISTED_DAYS + 1).collect()
     return "true" if len(days) > MAX_LISTED_DAYS else on_days([day for (day,) in days], margin)
+
+
+def with_keys_of(
+    history: DataFrame, batch: DataFrame, key: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """At least the rows of `history` whose key is in the batch, picked out before any shuffle."""
+    key_hash = f"xxhash64({', '.join(key)})"
+    hashes, count = scratch.store_and_count(batch.selectExpr(f"{key_hash} AS key_hash").distinct())
+    if count > MAX_BROADCAST_KEYS:
+        return history
+    return history.join(F.broadcast(hashes), F.expr(f"{key_hash} = key_hash"), "left_semi")

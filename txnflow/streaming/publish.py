@@ -10,7 +10,8 @@ from txnflow.operators.enrich import publishable
 from txnflow.operators.validate import valid_transactions
 from txnflow.schemas import BUSINESS_COLUMNS
 from txnflow.sources.parquet import AtomicTable, ParquetTable
-from txnflow.streaming.pruning import near_steps_of
+from txnflow.sources.scratch import Scratch
+from txnflow.streaming.pruning import near_steps_of, with_keys_of
 from txnflow.streaming.runner import catch_up, catch_up_in_batches
 
 log = logging.getLogger(__name__)
@@ -45,10 +46,12 @@ def deduplicate_stream(staged: DataFrame, target: AtomicTable, checkpoint: str)
 
     def append_unseen(arrived: DataFrame, label: str) -> None:
         unseen = arrived.distinct()
-        if target.exists():
-            seen = target.read().where(near_steps_of(arrived))
-            unseen = unseen.join(seen, unseen.columns, "left_anti")
-        target.append_once(unseen.sortWithinPartitions("step"), label)
+        with Scratch(target.spark) as scratch:
+            if target.exists():
+                nearby = target.read().where(near_steps_of(arrived))
+                seen = with_keys_of(nearby, arrived, BUSINESS_COLUMNS, scratch)
+                unseen = unseen.join(seen, unseen.columns, "left_anti")
+            target.append_once(unseen.sortWithinPartitions("step"), label)
 
     transactions = valid_transactions(staged).select(*BUSINESS_COLUMNS)
     catch_up_in_batches(transactions, append_unseen, checkpoint)
