@@ -19,12 +19,13 @@ from txnflow.functions.transactions import (
     hour_of,
 )
 from txnflow.operators.validate import valid_staged
+from txnflow.scaling.running import running_sum, with_running
 from txnflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 FIRST_SCORED_STEP = 24 * STEPS_PER_DAY
-SCORE_BINS = 100_000
+MAX_ITERATIONS = 100
 
 # The upstream flag is left out on purpose: the model is a second opinion on it.
 SIGNS = {
@@ -91,9 +92,12 @@ def train_model(staged: DataFrame) -> LogisticRegressionModel:
         .sortWithinPartitions("isfraud", *PATTERN)
     )
     learner = LogisticRegression(
-        labelCol="isfraud", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
+        labelCol="isfraud", weightCol="count", regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    return learner.fit(examples)
+    model = learner.fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the fraud model had not converged after %d iterations", MAX_ITERATIONS)
+    return model
 
 
 def score_transactions(staged: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -109,12 +113,11 @@ def score_transactions(staged: DataFrame, model: LogisticRegressionModel) -> Dat
 
 
 def area_under_roc(scores: DataFrame) -> float | None:
-    """The chance that fraud outscores a clean row, over `SCORE_BINS` bins; None without both."""
-    bins = scores.groupBy(*named(bin=f"floor(score * {SCORE_BINS})")).agg(
-        *named(frauds="count_if(isfraud = 1)", clean="double(count_if(isfraud = 0))")
-    )
-    ranked = bins.selectExpr("*", "sum(clean) OVER (ORDER BY bin) - clean / 2 AS outscored")
-    area = "try_divide(sum(frauds * outscored), sum(frauds) * sum(clean))"
+    """The exact chance that fraud outscores a clean row, a tie counting half; None without both."""
+    counts = named(frauds="count_if(isfraud = 1)", clean="double(count_if(isfraud = 0))")
+    by_score = materialize(scores.groupBy("score").agg(*counts))
+    ranked = with_running(by_score, [], ["score"], clean_up_to=running_sum("clean"))
+    area = "try_divide(sum(frauds * (clean_up_to - clean / 2)), sum(frauds) * sum(clean))"
     return ranked.selectExpr(area).collect()[0][0]
 
 

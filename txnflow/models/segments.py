@@ -1,5 +1,7 @@
 """Segments of sending accounts, by k-means on their mix of transaction types."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from txnflow.functions.expressions import named, text
@@ -7,6 +9,8 @@ from txnflow.functions.transactions import TRANSACTION_TYPES
 from txnflow.operators.validate import valid_staged
 from txnflow.sources.scratch import Scratch, store_unless_small
 
+log = logging.getLogger(__name__)
+
 SHARES = tuple(f"{kind.lower()}_share" for kind in TRANSACTION_TYPES)
 
 # Each segment starts as the accounts whose largest share, of these four, is its own. Every update
@@ -53,10 +57,11 @@ def _fit(profiles: DataFrame) -> str:
         if before_is_complete and moved <= SETTLED_SHARE * accounts:
             return before
         if not groups:
-            break
+            return segment
         centres = _fill_empty_segments(profiles, [group.centre for group in groups])
         before, before_is_complete = segment, len(centres) == len(groups)
         segment = _position_of_least([_distance(centre) for centre in centres])
+    log.warning("the segments had not settled after %d updates", MAX_UPDATES)
     return segment
 
 
