@@ -64,14 +64,15 @@ def test_the_penalty_keeps_one_borrowed_word_from_opening_a_span(spark, model):
 
 
 def test_odd_texts(spark, model):
-    texts = [None, "", "12 ... \u0301", "καλημέρα", speak("bb", 300_000), "KAKO", "KAKO"]
+    texts = [None, "", "12 ... \u0301", "καλημέρα", speak("bb", 300_000)]
+    texts += ["KAKO", "KAKO", "\u0301\u0301kako"]
     docs = with_clashing_columns(documents(spark, texts), "score", "spans", "lang_pred")
     results = records(identify_languages(docs, model))
     assert [(r["lang_pred"], round(r["score"]), len(r["spans"])) for r in results] == [
         *[("und", 0, 0)] * 3,
         ("aa", 0, 1),
         ("bb", 1, 1),
-        *[("aa", 1, 1)] * 2,
+        *[("aa", 1, 1)] * 3,
     ]
 
 

@@ -148,9 +148,11 @@ class _Letters:
         kept = np.flatnonzero(in_word | np.roll(in_word, 1))
         folded, in_word, scripts = folded[kept], in_word[kept], script_table().take(points[kept])
 
-        earlier = np.roll(scripts, 1)
-        after_mark = np.roll(in_word, 1) & (earlier == NO_LETTER) & (np.roll(in_word, 2))
-        words = np.flatnonzero((scripts != NO_LETTER) & (scripts != earlier) & ~after_mark)
+        is_mark = in_word & (scripts == NO_LETTER)
+        if is_mark.any():
+            # A combining mark continues the script of whatever it stands on.
+            scripts = scripts[np.maximum.accumulate(np.arange(len(scripts)) * ~is_mark)]
+        words = np.flatnonzero((scripts != NO_LETTER) & (scripts != np.roll(scripts, 1)))
         text_offsets = kept.searchsorted(offsets)
         word_offsets = words.searchsorted(text_offsets)
 
