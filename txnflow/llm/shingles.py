@@ -124,7 +124,7 @@ def _hot_shingles(docs: DataFrame, width: int, n_documents: int, hot_df: float)
             return dict(zip(("place", "df"), np.unique(found, return_counts=True)))
 
         counts = map_texts(docs, count, "place long, df long").groupBy("place").sum("df").toArrow()
-        dfs[counts[0].to_numpy()] = counts[1].to_numpy()
+        dfs[counts[0].to_numpy()] = np.minimum(counts[1].to_numpy(), n_documents)
     return _HotShingles(picked, dfs)
 
 
