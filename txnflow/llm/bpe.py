@@ -129,22 +129,27 @@ class Codec:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
-def encode(docs: DataFrame, model: BpeModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame, model: BpeModel, keep: Sequence[str] = ("doc_id",), round_trip: bool = False
+) -> DataFrame:
     """The columns `keep` and the token `ids` of each row of `docs`, in order and with no shuffle.
 
     The ids are those of the whole text, however long; none is added, and a special token that
-    stands in the text gets its own id. A null or empty text gives no ids. Other columns are not
-    read, and one called `ids` is replaced.
+    stands in the text gets its own id. A null or empty text gives no ids. `round_trip` adds what
+    `decode` makes of them, as `decoded`. These replace kept columns of their names.
     """
     codec = Codec(docs.sparkSession, model)
-    kept = docs.select(*keep).drop("ids")
+    added = {"ids": "array<int>", **({"decoded": "string"} if round_trip else {})}
+    kept = docs.select(*map(identifier, keep)).drop(*added)
 
     def encode_batch(batch: pa.RecordBatch) -> Columns:
-        return {"kept": batch["kept"], "ids": codec.encode(batch["text"])}
+        ids = codec.encode(batch["text"])
+        return {"kept": batch["kept"], "ids": ids, "decoded": round_trip and codec.decode(ids)}
 
     rows = docs.select(F.struct(*map(identifier, kept.columns)).alias("kept"), "text")
-    schema = f"kept struct<{kept.schema.toNullable().toDDL()}>, ids array<int>"
-    return map_texts(rows, encode_batch, schema).select("kept.*", "ids")
+    columns = {"kept": f"struct<{kept.schema.toNullable().toDDL()}>", **added}
+    schema = ", ".join(map(" ".join, columns.items()))
+    return map_texts(rows, encode_batch, schema).select("kept.*", *added)
 
 
 def decode(encoded: DataFrame, model: BpeModel) -> DataFrame:
