@@ -49,19 +49,21 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token `ids` and `n_tokens` of every row; a null text has none.
+    """Give the token `ids`, their `decoded` text and `n_tokens` of every row; null has no tokens.
 
     Spark does not read files in the order of their names. So that the training order survives,
     `shard` and `shard_offset` name the file and the byte range that a row came from, and
     `row_in_shard` rises within that. Sorting by the three restores the order.
     """
+    shard = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
     placed = docs.select(
         *DOCUMENT_COLUMNS,
-        F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long").alias("shard"),
+        shard.alias("shard"),
         F.input_file_block_start().alias("shard_offset"),
         F.monotonically_increasing_id().alias("row_in_shard"),
     )
-    encoded = bpe.encode(placed, word_tokenizer(), keep=placed.drop("text", "n_chars").columns)
+    kept = placed.drop("text", "n_chars").columns
+    encoded = bpe.encode(placed, word_tokenizer(), kept, round_trip=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
