@@ -42,6 +42,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     library = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
     encoded = records(results[4], "shard", "shard_offset", "row_in_shard")
     assert [row["ids"] for row in encoded] == [library.encode(row["text"]).ids for row in mixed]
+    assert all(row["decoded"] == library.decode(row["ids"], False) for row in encoded)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
