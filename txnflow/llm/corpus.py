@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnflow.errors import TxnflowError
 
@@ -16,6 +17,9 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 # Names a document even if its id is null or shared with another text. Repeated rows share it.
 DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
 
+# Up to this many keys are broadcast, since that saves shuffling all texts.
+MAX_BROADCAST_KEYS = 500_000
+
 # For steps that shuffle the whole corpus and then store what they need of it.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -38,6 +42,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def without(rows: DataFrame, keys: DataFrame, key: str = DOCUMENT_KEY) -> DataFrame:
+    """The rows, with all their columns, whose key is not in a stored table of `key`s."""
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return unwrapped(wrapped(rows, key).join(keys, "key", "left_anti"))
+
+
 def wrapped(rows: DataFrame, key: str = DOCUMENT_KEY) -> DataFrame:
     """Each row as one struct `row` beside its `key`, so that no column name can clash in a join."""
     return rows.selectExpr("struct(*) AS row", f"{key} AS key")

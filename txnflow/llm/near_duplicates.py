@@ -20,7 +20,7 @@ from txnflow.functions.expressions import named
 from txnflow.graph.components import connected_components
 from txnflow.llm.arrays import from_lists, mix, offsets_of, sums_of, to_lists
 from txnflow.llm.batches import Columns, map_batches, map_groups
-from txnflow.llm.corpus import FREE_SHUFFLES, unwrapped, wrapped
+from txnflow.llm.corpus import FREE_SHUFFLES, without
 from txnflow.llm.shingles import shared_shingles
 from txnflow.llm.weighted_minhash import WeightedSampler
 from txnflow.scaling.joins import lookup
@@ -87,7 +87,7 @@ def near_duplicate_classes(docs: DataFrame, rules: NearRules = DEFAULT_RULES) ->
 def drop_near_duplicates(docs: DataFrame, rules: NearRules = DEFAULT_RULES) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, with all their columns."""
     dropped = _classes(docs, rules).where("doc_id <> class_id").selectExpr("doc_id AS key")
-    return unwrapped(wrapped(docs, "doc_id").join(dropped, "key", "left_anti"))
+    return without(docs, dropped, key="doc_id")
 
 
 def _classes(docs: DataFrame, rules: NearRules) -> DataFrame:

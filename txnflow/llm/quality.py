@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from txnflow.functions.expressions import named, names_where
-from txnflow.llm.corpus import unwrapped, wrapped
+from txnflow.llm.corpus import without
 from txnflow.llm.fertility import Vocabulary, measure_texts, public_vocabularies
 from txnflow.scaling.joins import lookup
 from txnflow.sources.scratch import materialize
@@ -97,7 +97,7 @@ def keep_quality(
         .where("NOT kept")
         .selectExpr("struct(doc_id, text_hash) AS key")
     )
-    return unwrapped(wrapped(docs).join(rejected, "key", "left_anti"))
+    return without(docs, rejected)
 
 
 def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
