@@ -79,7 +79,8 @@ def test_control_strings_are_escaped_and_come_back(spark):
     ]
     windows = windows_of(table(spark, TURNS, [(1, i, *turn) for i, turn in enumerate(chat)]))
     assert new_turns(windows) == chat
-    assert "".join(w["loss_text"] for w in windows) == "".join(t for r, t in chat if r == "assistant")
+    answers = "".join(text for role, text in chat if role == "assistant")
+    assert "".join(window["loss_text"] for window in windows) == answers
     assert not any(control in w["text"] for w in windows for control in Template().reserved)
 
 

@@ -63,7 +63,8 @@ def test_short_texts_are_sensitive_to_order_too(spark):
 
 def test_odd_rows(spark):
     long = prose(0, 200_000)
-    texts = [None, "", " \n", "one", "one ", "a " * 5000, long, f"{long[:700_000]} {prose(1, 10**5)}"]
+    other_ending = f"{long[:700_000]} {prose(1, 100_000)}"
+    texts = [None, "", " \n", "one", "one ", "a " * 5000, long, other_ending]
     docs = with_clashing_columns(documents(spark, texts), "signature", "_kmers")
     signed = with_signature(docs)
     assert signed.columns == docs.columns

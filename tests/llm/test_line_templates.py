@@ -65,7 +65,7 @@ def test_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).count() == 0
 
 
-def test_the_sample_loses_its_boilerplate_and_nothing_without_a_twin(spark, sample_dir, sample_docs):
+def test_the_sample_loses_its_boilerplate_and_nothing_else(spark, sample_dir, sample_docs):
     holders = defaultdict(set)
     for doc in sample_docs:
         for line in doc["text"].split("\n"):

@@ -43,7 +43,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema
 def map_groups(
     rows: DataFrame, key: list[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """The rows that `work` returns for each group. The caller sees to it that groups are bounded."""
+    """The rows that `work` returns for each group. The caller must keep the groups bounded."""
     arrow_schema = _prepare(rows, schema)
 
     def run(group: pa.Table) -> pa.Table:

@@ -64,12 +64,12 @@ def format_chats(
 ) -> DataFrame:
     """One row for each window of the conversations in rows of `conv_id`, `turn`, `role` and `text`.
 
-    A window has its `conv_id`, the formatted `text` and `n_tokens`. Its first `repeated_turns` turns
-    are context: the system turn if the conversation opens with one, and as many of the latest turns
-    as fit `history_tokens`. The others are new, from the conversation's `first_turn`-th on. The
-    `loss_spans` (code points, end excluded) cover the text of the new assistant turns, so each is
-    learned exactly once. `tokens` is the SQL that counts a turn's text; pass a column of exact
-    counts if there is one.
+    A window has its `conv_id`, the formatted `text` and `n_tokens`. Its first `repeated_turns`
+    turns are context: the system turn if the conversation opens with one, and as many of the
+    latest turns as fit `history_tokens`. The others are new, from the conversation's
+    `first_turn`-th on. The `loss_spans` (code points, end excluded) cover the text of the new
+    assistant turns, so each is learned exactly once. `tokens` is the SQL that counts a turn's
+    text; pass a column of exact counts if there is one.
 
     No turn is cut: one that cannot fit gets a window of its own, marked `over_budget`. A null role
     or text is empty, and null ids form one conversation. Turns are ordered by number with nulls
@@ -100,9 +100,8 @@ def format_chats(
         filter(turns, t -> t.before >= plan.reach
             AND (t.before + t.tokens <= plan.reach + plan.room OR t.number = plan.first_turn))
     )"""
-    windows = sections.selectExpr(
-        "conv_id", f"inline(transform({plans}, plan -> struct(plan.first_turn, {members} AS turns)))"
-    )
+    window = f"struct(plan.first_turn, {members} AS turns)"
+    windows = sections.selectExpr("conv_id", f"inline(transform({plans}, plan -> {window}))")
     return _rendered(windows, template).selectExpr("*", f"n_tokens > {max_tokens} AS over_budget")
 
 
@@ -115,7 +114,8 @@ def parse_windows(windows: DataFrame, template: Template = DEFAULT_TEMPLATE) ->
     start, separator, end = (
         text(re.escape(marker)) for marker in (template.start, template.separator, template.end)
     )
-    fields = f"transform(array_remove(split(text, {end}), ''), t -> split(t, {start} || '|' || {separator}))"
+    written = f"array_remove(split(text, {end}), '')"
+    fields = f"transform({written}, t -> split(t, {start} || '|' || {separator}))"
     turn = f"struct({template.unescape('f[1]')} AS role, {template.unescape('f[2]')} AS text)"
     masked = template.unescape("substring(text, int(span.start) + 1, int(span.end - span.start))")
     parsed = {
@@ -128,7 +128,7 @@ def parse_windows(windows: DataFrame, template: Template = DEFAULT_TEMPLATE) ->
 def _sections(
     turns: DataFrame, tokens: str, template: Template, section_tokens: int, history_tokens: int
 ) -> DataFrame:
-    """A row per section: its `turns` in order, after the history it may need, and the `system` turn.
+    """A row per section: its `turns` in order, after any history it needs, and the `system` turn.
 
     A turn knows its `number`, its `tokens` and the tokens `before` it in its conversation.
     """

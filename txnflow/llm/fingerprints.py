@@ -136,9 +136,9 @@ def _tuples(keys: str, kmers: str, scheme: OrderMinHash) -> str:
     firsts = f"""filter(
         sequence(0, size({keys}) - 1), i -> i = 0 OR {slot(f"({keys}[i] ^ {keys}[i - 1])")} > 0
     )"""
-    picked = f"""filter(
-        slice({keys}, first + 1, {scheme.tuple_size}), key -> {slot("key")} = {slot(f"{keys}[first]")}
-    )"""
+    own_slot = slot(f"{keys}[first]")
+    smallest = f"slice({keys}, first + 1, {scheme.tuple_size})"
+    picked = f"filter({smallest}, key -> {slot('key')} = {own_slot})"
     positions = f"sort_array(transform({picked}, key -> int(key & {_POSITION})))"
     hashed = f"hash(transform({positions}, position -> {kmers}[position]))"
-    return f"transform({firsts}, first -> {hashed} & -{scheme.slots} | int({slot(f'{keys}[first]')}))"
+    return f"transform({firsts}, first -> {hashed} & -{scheme.slots} | int({own_slot}))"

@@ -79,7 +79,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 def identify_languages(
     docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
-    """One row of `doc_id`, `lang_pred`, `score` and `spans` for each row of `docs`, with no shuffle.
+    """The `doc_id`, `lang_pred`, `score` and `spans` of each row of `docs`, with no shuffle.
 
     The spans cover the whole text, in code points with the end excluded. `lang_pred` is the
     language with most letters, the first by name among equals. `score` is its share of the letters
@@ -211,7 +211,8 @@ def _label_batch(batch: pa.RecordBatch, model: LanguageModel, penalty: float) ->
         odds = np.exp(evidence - evidence.max())
         score = won[main] / letters.word_lengths[words].sum() * odds[main] / odds.sum()
         cuts = [0, *starts[firsts[1:]].tolist(), text_length]
-        return names[own[main]], score, list(zip(cuts, cuts[1:], (names[i] for i in own[languages])))
+        spans = zip(cuts, cuts[1:], (names[i] for i in own[languages]))
+        return names[own[main]], score, list(spans)
 
     offsets = letters.word_offsets.tolist()
     text_lengths = pc.utf8_length(batch["text"]).to_pylist()

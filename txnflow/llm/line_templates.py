@@ -150,7 +150,7 @@ def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules, scratch: Scratc
     busy = scratch.store(
         lines.groupBy("leaf").count().where(f"count >= {rules.min_documents}").select("leaf")
     )
-    # Against a stored table, adaptive execution splits a hot leaf without another scan of the texts.
+    # Against a stored table, adaptive execution splits a hot leaf with no further scan of texts.
     return (
         lines.join(busy, "leaf", "left_semi")
         .selectExpr("*", f"{_masked('line')} AS values_masked")

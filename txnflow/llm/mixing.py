@@ -171,7 +171,7 @@ def _with_targets(sources: DataFrame, rules: MixRules) -> DataFrame:
 
 
 def _moment_of(demand: str) -> str:
-    """The moment at which a source's integral reaches `demand`: a quadratic's root in one segment."""
+    """When a source's integral reaches `demand`: the root of a quadratic within one segment."""
     segments = "(size(knots) - 1)"
     segment = f"least(size(filter(demand, reached -> reached <= {demand})), {segments}) - 1"
     area = f"({demand} - demand[i]) * {segments}"

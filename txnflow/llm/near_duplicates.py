@@ -117,7 +117,9 @@ def _classes(docs: DataFrame, rules: NearRules) -> DataFrame:
                 "digest", "node", "copies", "coalesce(leader, node) AS leader"
             )
         )
-        classes = texts.groupBy("leader").agg(*named(class_id="min(node)", class_size="sum(copies)"))
+        classes = texts.groupBy("leader").agg(
+            *named(class_id="min(node)", class_size="sum(copies)")
+        )
         of_texts = lookup(texts, classes.where("class_size > 1"), ["leader"], spread_by="node")
         of_docs = lookup(profiles.select("doc_id", "digest"), of_texts, ["digest"], "doc_id")
         return materialize(of_docs.select("doc_id", "class_id", "class_size"))

@@ -1,4 +1,4 @@
-"""The operators applied to the whole tables of a data folder, with one summary row per input row."""
+"""The operators applied to the whole tables of a data folder, with a result row per input row."""
 
 from hashlib import sha256
 
@@ -129,7 +129,7 @@ def word_tokenizer() -> bpe.BpeModel:
 
 
 def randomness_model(docs: DataFrame) -> RandomnessModel:
-    """Tells random strings from the words of `docs`, and from English, which programs are named in."""
+    """Tells random strings from the words of `docs`, and from the English of programs."""
     tokenizer = word_tokenizer()
     spellings = (token.removesuffix(tokenizer.word_end) for token in tokenizer.ids)
     english = [word for word in spellings if word.isascii() and word.isalpha()]

@@ -11,7 +11,13 @@ from txnflow.llm.arrays import offsets_of, owners_of
 
 # The Unicode blocks of the widely used scripts, as first and last code point.
 SCRIPT_RANGES = {
-    "Latin": [(0x41, 0x2AF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
+    "Latin": [
+        (0x41, 0x2AF),
+        (0x1E00, 0x1EFF),
+        (0x2C60, 0x2C7F),
+        (0xA720, 0xA7FF),
+        (0xFF21, 0xFF5A),
+    ],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x400, 0x52F), (0x1C80, 0x1C8F), (0xA640, 0xA69F)],
     "Armenian": [(0x530, 0x58F)],

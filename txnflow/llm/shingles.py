@@ -35,7 +35,8 @@ MAX_HOT_SHINGLES = 2**20
 # A document's total travels as its posting for this shingle, which is treated as a hot one.
 _TOTAL = 0
 _POSTINGS = "bucket long, doc_id array<long>, shingle array<long>, tf array<int>"
-_PROFILE = "doc_id long, shingles array<long>, weights array<float>, dfs array<long>, private double"
+_PROFILE = """doc_id long, shingles array<long>, weights array<float>, dfs array<long>,
+    private double"""
 
 
 @dataclass(frozen=True)

@@ -47,8 +47,10 @@ def parse_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFr
     return literal_rows(spark, RULE_SCHEMA, rows)
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """For each row of `pages`: `page_id`, `url`, `host`, `path`, `rule`, `verdict` and `blocked_as`.
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
+    """For each page: `page_id`, `url`, `host`, `path`, `rule`, `verdict` and `blocked_as`.
 
     `rules` has `action`, `host` and `path`, and may be of any size. A rule fits its host and all
     subdomains, if the URL's path starts with the rule's. The longest rule decides, and among equals

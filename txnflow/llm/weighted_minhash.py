@@ -17,7 +17,7 @@ _UNIFORM_BITS = 23
 
 
 class WeightedSampler:
-    """Draws `samples` independent samples. A feature's random numbers follow from its hash alone."""
+    """Draws `samples` independent samples. A feature's random numbers follow from its hash."""
 
     def __init__(self, samples: int, seed: int = 0) -> None:
         counters = np.arange(2 * _UNIFORMS * samples, dtype=np.uint64) + mix(np.array([seed]))
