@@ -43,7 +43,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the documents in training order, each as often as the curriculum uses it: 0 to 3 times."""
+    """List the documents in training order, each as often as the mix uses it: 0 to 3 times."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mix_sources(docs, cycle_schedules(docs, CURRICULUM)).select(*DOCUMENT_COLUMNS)
 
