@@ -93,7 +93,9 @@ def test_a_mark_on_id_keeps_late_rows(ledger):
 
 
 @pytest.mark.parametrize("in_database", [False, True])
-def test_a_time_mark_counts_microseconds_and_reads_nulls_only_at_first(ledger, database, in_database):
+def test_a_time_mark_counts_microseconds_and_reads_nulls_only_at_first(
+    ledger, database, in_database
+):
     if in_database:
         ledger.move_to(database)
     a_moment_later = at().replace(microsecond=123457)
@@ -171,7 +173,8 @@ def test_marks_on_different_columns_have_different_names_by_default(ledger):
     ledger.load(column="id")
     ledger.deliver(2)
     assert ledger.load() == (4, 1)
-    assert values(ledger.marks.log.read(), "name", "value") == [("id_mark", "3"), ("step_mark", "2")]
+    saved = values(ledger.marks.log.read(), "name", "value")
+    assert saved == [("id_mark", "3"), ("step_mark", "2")]
 
 
 def test_an_id_that_has_come_to_mean_another_transaction_fails_the_load(spark, ledger):

@@ -1,4 +1,4 @@
-"""Reaching a relational database, and running the few statements that Spark's JDBC source cannot."""
+"""Reaching a relational database, and running the statements that Spark's JDBC source cannot."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

@@ -83,8 +83,8 @@ class JdbcTable(Table):
         return self._query(f'SELECT MAX("{column}") AS largest FROM {self.name}').collect()[0][0]
 
     def count_by(self, column: str) -> DataFrame:
-        counts = self._query(f'SELECT "{column}", COUNT(*) AS n FROM {self.name} GROUP BY "{column}"')
-        return counts.selectExpr(column, "bigint(n) AS row_count")
+        counts = f'SELECT "{column}", COUNT(*) AS n FROM {self.name} GROUP BY "{column}"'
+        return self._query(counts).selectExpr(column, "bigint(n) AS row_count")
 
     def replace(self, rows: DataFrame) -> None:
         with self._side_table(rows) as side:
@@ -221,7 +221,8 @@ class JdbcTable(Table):
 
     def _read_where(self, condition: str) -> DataFrame:
         """Read in ranges of the key. The outer ones are open, so no row is lost or read twice."""
-        cuts, key, connections = self._key_cuts(condition), f'"{self.key}"', self.database.connections
+        cuts, key = self._key_cuts(condition), f'"{self.key}"'
+        connections = self.database.connections
         starts = ["1 = 1", *(f"{key} > {cut}" for cut in cuts)]
         ends = [*(f"{key} <= {cut}" for cut in cuts), "1 = 1"]
         ranges = [f"{condition} AND {start} AND {end}" for start, end in zip(starts, ends)]

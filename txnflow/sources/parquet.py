@@ -76,8 +76,9 @@ class ParquetTable(_FolderTable):
         # Written in place, the job would share its working folder with any killed one, and commit
         # that job's files too.
         with storage.OwnedFolder(self.spark, f"{self.name}/_incoming-{uuid4().hex}") as hidden:
-            self._writer(rows).save(f"{hidden.location}/rows")
-            files = storage.paths_below(self.spark, f"{hidden.location}/rows", len(self.partition_by))
+            written = f"{hidden.location}/rows"
+            self._writer(rows).save(written)
+            files = storage.paths_below(self.spark, written, len(self.partition_by))
             removals = [hidden.hand_over(f"rows/{file}", f"{self.name}/{file}") for file in files]
 
         def withdraw() -> None:
