@@ -14,6 +14,10 @@ from txnflow.shipping import ship_library
 
 # Working arrays are some ten times as large as their text.
 SLICE_BYTES = 2 * 2**20
+# Both sides hold a batch outside the JVM's heap. This replaces Spark's 64 MB, unless the session
+# has its own setting.
+BATCH_BYTES = 8 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Columns = Mapping[str, Any]
 
@@ -53,7 +57,10 @@ def map_groups(
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
