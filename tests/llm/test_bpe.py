@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import documents, prose, records, table, with_clashing_columns
 from txnflow.llm import bpe, queries
 from txnflow.llm.corpus import tokenizer_file
+from txnflow.llm.words import pack
 
 # Made-up text that is awkward to normalise, split or merge.
 FRAGMENTS = [
@@ -21,7 +22,7 @@ FRAGMENTS = [
 def awkward_texts() -> list[str | None]:
     rng = random.Random(0)
     mixed = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 12))) for _ in range(3000)]
-    return [None, "", *mixed, mixed[0], "ab" * 50_000, prose(0, 400_000)]
+    return [None, "", *mixed, mixed[0], "ab" * 50_000, prose(0, 300_000)]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -39,6 +40,15 @@ def test_ids_and_decoding_equal_those_of_the_tokenizers_package(spark, name):
         assert decoded == [text or "" for text in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_latin_character_is_split_as_the_tokenizers_package_splits_it(name):
+    library = Tokenizer.from_file(str(tokenizer_file(name)))
+    model = bpe.BpeModel.from_file(tokenizer_file(name))
+    for character in map(chr, range(0x300)):
+        text = character.join(["a", "!", "1", " ", "", "'S", ""])
+        assert model.chunk_cache[text] == pack(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_decoding_skips_null_and_unknown_ids_and_mends_broken_characters(spark):
     model = bpe.BpeModel.from_file(tokenizer_file("byte_bpe_50k.json"))
     rows = [(0, None), (1, [model.ids["a"], None, -5, 10**6]), (None, [model.ids["Ã"]])]

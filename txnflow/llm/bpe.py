@@ -1,13 +1,10 @@
-"""Byte-pair encoding and decoding with the vocabulary of a public `tokenizer.json` file.
-
-Merging and decoding are done here. The file's rules for normalising and splitting text are run by
-the `tokenizers` package, since they depend on its own Unicode tables.
-"""
+"""Byte-pair encoding and decoding with the vocabulary of a public `tokenizer.json` file."""
 
 import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import Self
@@ -18,19 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import PreTokenizer
 
 from txnflow.functions.expressions import identifier
 from txnflow.llm.arrays import offsets_of, sums_of, to_lists
 from txnflow.llm.batches import Columns, map_batches, map_texts
-from txnflow.llm.words import TokenCache, Words
+from txnflow.llm.pieces import BYTE_CHARACTERS, Splitter, steps_of
+from txnflow.llm.words import TokenCache, Words, pack
 
 DECODED_ROWS_AT_ONCE = 512
 
-# A pair of symbols, and a rank with a position, are each packed into one integer.
-_SHIFT = 32
-_LOW_BITS = 2**_SHIFT - 1
 # Stands in the symbol list for both of its ends, and for a symbol that was merged into its left.
 _NO_SYMBOL = -1
 # In UTF-8, the last byte but one of every white-space character beyond ASCII.
@@ -39,15 +32,14 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 @dataclass(frozen=True)
 class BpeModel:
-    """A byte-level vocabulary. `ranks` orders the pairs that merge, and `merged` has the results."""
+    """A byte-level vocabulary. `ranks[a][b]` orders the merge of two ids into `merged[rank]`."""
 
     ids: dict[str, int]
-    ranks: dict[int, int]
+    ranks: list[dict[int, int]]
     merged: list[int]
     word_end: str
     special_tokens: re.Pattern
-    normalizer: Normalizer | None
-    pre_tokenizer: PreTokenizer
+    splitter: Splitter
     spellings: pa.BinaryArray
     separator: bytes
 
@@ -61,15 +53,17 @@ class BpeModel:
         ids = model["vocab"] | {token["content"]: token["id"] for token in added}
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
-        rules = Tokenizer.from_str(content)
+        # The last entry, which stays empty, is that of _NO_SYMBOL.
+        ranks = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (a, b) in enumerate(merges):
+            ranks[ids[a]][ids[b]] = rank
         return cls(
             ids,
-            ranks={ids[a] << _SHIFT | ids[b]: rank for rank, (a, b) in enumerate(merges)},
+            ranks,
             merged=[ids[a + b] for a, b in merges],
             word_end=model.get("end_of_word_suffix") or "",
             special_tokens=re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})"),
-            normalizer=rules.normalizer,
-            pre_tokenizer=rules.pre_tokenizer,
+            splitter=Splitter(description, Tokenizer.from_str(content)),
             spellings=_spellings(ids, as_bytes=description["decoder"] is not None),
             separator=b"" if description["decoder"] else b" ",
         )
@@ -81,43 +75,57 @@ class BpeModel:
         lowest rank and then leftmost first. An entry is stale, and skipped, if its position no
         longer starts a pair of its rank.
         """
-        ids, rank_of, merged = self.ids, self.ranks.get, self.merged
+        ids, ranks, merged, size = self.ids, self.ranks, self.merged, len(piece) + 2
         last = ids[piece[-1] + self.word_end]
         symbols = [_NO_SYMBOL, *map(ids.__getitem__, piece[:-1]), last, _NO_SYMBOL]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        before, after = [*range(-1, size)], [*range(1, size + 1)]
         queue = [
-            rank << _SHIFT | at
+            rank * size + at
             for at in range(1, len(piece))
-            if (rank := rank_of(symbols[at] << _SHIFT | symbols[at + 1])) is not None
+            if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
         ]
         heapify(queue)
         while queue:
             entry = heappop(queue)
-            rank, at = entry >> _SHIFT, entry & _LOW_BITS
+            rank, at = entry // size, entry % size
             absorbed = after[at]
-            if rank_of(symbols[at] << _SHIFT | symbols[absorbed]) != rank:
+            if ranks[symbols[at]].get(symbols[absorbed]) != rank:
                 continue
             symbol = symbols[at] = merged[rank]
             symbols[absorbed] = _NO_SYMBOL
             left, right = before[at], after[absorbed]
             after[at], before[right] = right, at
-            if (rank := rank_of(symbols[left] << _SHIFT | symbol)) is not None:
-                heappush(queue, rank << _SHIFT | left)
-            if (rank := rank_of(symbol << _SHIFT | symbols[right])) is not None:
-                heappush(queue, rank << _SHIFT | at)
+            if (rank := ranks[symbols[left]].get(symbol)) is not None:
+                heappush(queue, rank * size + left)
+            if (rank := ranks[symbol].get(symbols[right])) is not None:
+                heappush(queue, rank * size + at)
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
+    @cached_property
+    def chunk_cache(self) -> TokenCache:
+        """Encodes stretches of text. Like the model, it lasts through all tasks of a worker."""
+        pieces = TokenCache(lambda piece: pack(self.merge(piece)))
+
+        def encode_chunk(chunk: str) -> bytes:
+            parts = self.special_tokens.split(chunk)
+            if len(parts) == 1:
+                return b"".join(map(pieces.__getitem__, self.splitter.pieces(chunk)))
+            return b"".join(
+                pack([self.ids[part]]) if place % 2 else encode_chunk(part)
+                for place, part in enumerate(parts)
+            )
+
+        return TokenCache(encode_chunk)
+
 
 class Codec:
-    """Encodes and decodes the batches of one task. The model is broadcast, and words are cached."""
+    """Encodes and decodes batches inside tasks, with a model that is broadcast."""
 
     def __init__(self, spark: SparkSession, model: BpeModel) -> None:
-        shared = self._shared = spark.sparkContext.broadcast(model)
-        pieces = TokenCache(lambda piece: shared.value.merge(piece))
-        self._chunks = TokenCache(lambda chunk: _encode_chunk(chunk, shared.value, pieces))
+        self._shared = spark.sparkContext.broadcast(model)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return to_lists(*_chunks(texts).tokens(self._chunks))
+        return to_lists(*_chunks(texts).tokens(self._shared.value.chunk_cache))
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         model = self._shared.value
@@ -186,24 +194,9 @@ def _chunks(texts: pa.Array) -> Words:
     return Words.of(chunks, cuts.searchsorted(bounds))
 
 
-def _encode_chunk(chunk: str, model: BpeModel, pieces: TokenCache) -> bytes:
-    packed = []
-    for place, part in enumerate(model.special_tokens.split(chunk)):
-        if place % 2:
-            packed.append(np.int32(model.ids[part]).tobytes())
-            continue
-        if model.normalizer is not None:
-            part = model.normalizer.normalize_str(part)
-        packed += [pieces[piece] for piece, _ in model.pre_tokenizer.pre_tokenize_str(part)]
-    return b"".join(packed)
-
-
 def _spellings(ids: dict[str, int], as_bytes: bool) -> pa.BinaryArray:
-    """What each id stands for. A byte-level vocabulary writes unprintable bytes from U+0100 on."""
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    others = [byte for byte in range(256) if byte not in printable]
-    byte_of = {chr(byte): byte for byte in printable}
-    byte_of |= {chr(256 + place): byte for place, byte in enumerate(others)}
+    """What each id stands for."""
+    byte_of = {character: byte for byte, character in enumerate(BYTE_CHARACTERS)}
     spellings = [b""] * (max(ids.values()) + 1)
     for token, number in ids.items():
         is_bytes = as_bytes and byte_of.keys() >= set(token)
@@ -212,8 +205,8 @@ def _spellings(ids: dict[str, int], as_bytes: bool) -> pa.BinaryArray:
 
 
 def _require_supported(description: dict) -> None:
-    model, splitter = description["model"], description["pre_tokenizer"] or {}
-    steps = splitter.get("pretokenizers", [splitter])
+    model, steps = description["model"], steps_of(description, "pre_tokenizer")
+    decoders = {step["type"] for step in steps_of(description, "decoder")}
     token_options = ("single_word", "lstrip", "rstrip")
     problems = {
         "is not BPE": model.get("type") != "BPE",
@@ -221,7 +214,7 @@ def _require_supported(description: dict) -> None:
         "puts a space before the text": any(step.get("add_prefix_space") for step in steps),
         "drops or skips merges": model.get("dropout") or model.get("ignore_merges"),
         "marks continued words": model.get("continuing_subword_prefix"),
-        "has another decoder": (description["decoder"] or {}).get("type") not in (None, "ByteLevel"),
+        "has another decoder": decoders - {"ByteLevel"},
         "has added tokens that depend on their context": any(
             token.get(option) for token in description["added_tokens"] for option in token_options
         ),

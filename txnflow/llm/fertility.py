@@ -3,6 +3,7 @@
 import base64
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame
 from txnflow.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, run_offsets, sums_of
 from txnflow.llm.batches import Columns, map_texts
 from txnflow.llm.corpus import tokenizer_file
+from txnflow.llm.pieces import BYTE_LEVEL_PATTERN
 from txnflow.llm.scripts import main_scripts
-from txnflow.llm.words import TokenCache, Words
+from txnflow.llm.words import TokenCache, Words, pack
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "entropy")
@@ -29,9 +31,6 @@ ENTROPY_WINDOW_TOKENS = 128
 # A longer word is tokenised in parts, since some tokenisers take quadratic time for one word.
 WORD_PART_CHARS = 1024
 
-# How the rank files' vocabularies split text before merging.
-RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -56,7 +55,7 @@ class Vocabulary:
         for token, rank in ranks.items():
             is_byte[rank] = token.decode(errors="ignore").encode() != token
         encoding = tiktoken.Encoding(
-            Path(path).stem, pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            Path(path).stem, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         return cls(encoding.encode_ordinary, " ", is_byte)
 
@@ -66,6 +65,11 @@ class Vocabulary:
             ids += self.encode(word[start : start + WORD_PART_CHARS])
         return ids
 
+    @cached_property
+    def cache(self) -> TokenCache:
+        """Encodes words. Like the vocabulary, it lasts through all tasks of a worker."""
+        return TokenCache(lambda word: pack(self.encode_word(word)))
+
 
 def public_vocabularies(folder: str | None = None) -> dict[str, Vocabulary]:
     """Two vocabularies that fail in different ways: one with byte fallback, one byte-level."""
@@ -90,17 +94,13 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> Da
     A null text, like any without words, has 0 throughout. Without a `lang` column, `lang` is null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(vocabularies))
-    caches = {
-        name: TokenCache(lambda word, name=name: shared.value[name].encode_word(word))
-        for name in vocabularies
-    }
 
     def measure(batch: pa.RecordBatch) -> Columns:
         words = Words.split(batch["text"])
         columns = {name: batch[name] for name in ("doc_id", "text_hash", "lang")}
         columns |= {"script": main_scripts(batch["text"]), **_counts(batch["text"], words)}
         for name, vocabulary in shared.value.items():
-            ids, offsets = words.tokens(caches[name])
+            ids, offsets = words.tokens(vocabulary.cache)
             tokens = np.maximum(np.diff(offsets), 1)
             columns[f"{name}_chars_per_token"] = columns["word_chars"] / tokens
             columns[f"{name}_byte_share"] = sums_of(vocabulary.is_byte[ids], offsets) / tokens

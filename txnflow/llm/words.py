@@ -1,9 +1,10 @@
-"""The words of a batch of texts, held so that work on a word is done once however often it occurs."""
+"""The words of a batch of texts, held so that each distinct word is worked on once."""
 
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -13,13 +14,13 @@ import xxhash
 
 from txnflow.llm.arrays import GOLDEN, from_lists, mix, offsets_of, ranges, sums_of, to_lists
 
-CACHED_WORDS = 400_000
-CACHED_BYTES = 32 * 2**20
+CACHED_WORDS = 340_000
+LONGEST_CACHED_WORD = 48
 
 
 @dataclass(frozen=True)
 class Words:
-    """`codes` points into `distinct` for every word in turn, and `offsets` divides it into texts."""
+    """`codes` points into `distinct` for each word in turn; `offsets` divides it into texts."""
 
     distinct: pa.StringArray
     codes: np.ndarray
@@ -75,17 +76,25 @@ class Words:
 
 
 class TokenCache(dict[str, bytes]):
-    """The ids that `encode` gives for a word, as packed 32-bit integers. It empties when full."""
+    """The ids that `encode` gives for a word, packed as 32-bit integers.
 
-    def __init__(self, encode: Callable[[str], Iterable[int] | bytes]) -> None:
+    Frequent words tend to come early, so a full cache gives up its newest entries.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
         self._encode = encode
-        self._bytes = 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS or self._bytes >= CACHED_BYTES:
+        if len(self) >= CACHED_WORDS:
+            oldest = dict(islice(self.items(), CACHED_WORDS * 3 // 4))
             self.clear()
-            self._bytes = 0
-        packed = self[word] = array("i", self._encode(word)).tobytes()
-        self._bytes += len(word) + len(packed)
+            self.update(oldest)
+        packed = self._encode(word)
+        if len(word) <= LONGEST_CACHED_WORD:
+            self[word] = packed
         return packed
+
+
+def pack(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
