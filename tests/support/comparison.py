@@ -14,7 +14,7 @@ PARALLEL_QUERIES = 6
 
 
 def has_sql(query: Callable) -> bool:
-    return query.__name__ in sql_names(_package(query))
+    return bool(_package(query)) and query.__name__ in sql_names(_package(query))
 
 
 def run_all(queries: Iterable[Callable], spark, data_dir: str) -> dict[Callable, Future]:
