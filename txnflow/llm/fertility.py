@@ -14,7 +14,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 
-from txnflow.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, run_offsets, sums_of
+from txnflow.llm.arrays import GOLDEN, owners_of, ranges, run_offsets, sums_of
 from txnflow.llm.batches import Columns, map_texts
 from txnflow.llm.corpus import tokenizer_file
 from txnflow.llm.pieces import BYTE_LEVEL_PATTERN
@@ -119,9 +119,10 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> Da
 
 def _counts(texts: pa.Array, words: Words) -> Columns:
     texts = texts.fill_null("")
+    lengths = pc.utf8_length(words.distinct).to_numpy()
     return {
         "n_words": words.counts,
-        "word_chars": sums_of(pc.utf8_length(words.distinct).to_numpy()[words.codes], words.offsets),
+        "word_chars": sums_of(lengths[words.codes], words.offsets),
         "n_symbols": pc.count_substring_regex(texts, SYMBOLS),
         "n_dup_lines": list(map(_duplicate_lines, texts.cast(pa.binary()).to_pylist())),
         "n_repeat_words": _repeated_words(words),
