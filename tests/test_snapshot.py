@@ -83,7 +83,11 @@ def test_a_stop_between_staging_and_publishing_is_mended_by_a_restart(
     assert values(target.read(), "id", "step") == [(1, 1), (3, 0)]
 
 
-def test_a_refresh_rewrites_only_the_days_of_the_latest_delivery(spark, source, tmp_path):
+@pytest.mark.parametrize("pushed_days", [1, 1000])
+def test_a_refresh_rewrites_only_the_days_of_the_latest_delivery(
+    spark, source, tmp_path, monkeypatch, pushed_days
+):
+    monkeypatch.setattr("txnflow.plans.snapshot.MAX_PUSHED_DAYS", pushed_days)
     by_day = ParquetTable(spark, str(tmp_path / "by_day"), ENRICHED, ["transaction_day"])
     source.replace(at_steps(spark, 1, 30, 50))
     full_snapshot(source, by_day)

@@ -28,12 +28,14 @@ def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def expected_table_counts(staged: DataFrame) -> DataFrame:
     """What `count_tables` should find after a snapshot, and a load on `step` per delivery."""
-    counts = f"""stack(3,
-        'staged', count(*),
-        'snapshot', count_if({IS_VALID_STAGED}),
-        'incremental', count_if({IS_VALID_STAGED} AND was_read)
+    sizes = named(all_rows="count(*)", valid_rows=f"count_if({IS_VALID_STAGED})")
+    steps = materialize(staged.groupBy("loaded_at", "step").agg(*sizes))
+    counts = """stack(3,
+        'staged', coalesce(sum(all_rows), 0),
+        'snapshot', coalesce(sum(valid_rows), 0),
+        'incremental', coalesce(sum(valid_rows) FILTER (WHERE was_read), 0)
     ) AS (table_name, row_count)"""
-    return replay_step_marks(staged).selectExpr(counts)
+    return replay_step_marks(steps).selectExpr(counts)
 
 
 def incremental_run_replay(staged: DataFrame) -> DataFrame:
