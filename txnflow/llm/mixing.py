@@ -16,6 +16,8 @@ from txnflow.functions.expressions import named, text
 from txnflow.llm.corpus import WORD, unwrapped, wrapped
 from txnflow.scaling.joins import SkewedKey
 from txnflow.scaling.running import row_number, running_sum, with_running
+from txnflow.scaling.sizing import MIN_PIECE_ROWS_SETTING
+from txnflow.session import default_settings
 from txnflow.sources.scratch import Scratch, materialize
 
 _KEY = "struct(doc_id, source, xxhash64(text) AS text_hash)"
@@ -76,7 +78,9 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, rules: MixRules = DEFAULT_RU
         targets = materialize(_with_targets(sources, rules))
 
     shuffled = [f"xxhash64({rules.seed}, doc_id, text_hash)", "doc_id", "text_hash"]
-    lined_up = with_running(sized, ["source_key"], shuffled, words_up_to=running_sum("size"))
+    # Sources are few and uneven, so they are cut into even blocks at every size.
+    with default_settings(docs.sparkSession, {MIN_PIECE_ROWS_SETTING: "1"}):
+        lined_up = with_running(sized, ["source_key"], shuffled, words_up_to=running_sum("size"))
     middles = f"""transform(
         sequence(0, {rules.max_repeats - 1}), epoch -> epoch * source_size + words_up_to - size / 2
     )"""
