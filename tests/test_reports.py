@@ -1,8 +1,12 @@
 """Edges of the reports that the comparison with SQL does not reach, and their plans."""
 
+from itertools import combinations
+
+import pytest
+
 from tests.support.rows import at_steps, plan_of, staged, transfer, values
 from txnflow.data_folder import read_staged
-from txnflow.reports.batches import batch_mix_drift
+from txnflow.reports.batches import batch_mix_drift, batch_overlaps
 from txnflow.reports.fraud import transaction_velocity, transfer_cash_out_matches
 from txnflow.reports.volumes import amount_percentiles, top_receivers_per_day, type_category_totals
 from txnflow.session import default_settings
@@ -33,6 +37,18 @@ def test_drift_counts_the_cells_that_a_batch_lacks(spark):
     assert values(batch_mix_drift(rows), "batch_id", "distance") == [(None, 0.25), ("other", 0.75)]
 
 
+@pytest.mark.parametrize("batches_per_part", [3, 100])
+def test_overlaps_are_the_same_however_the_batches_are_parted(splitting_spark, batches_per_part):
+    # Every batch holds step 0, and holds it twice.
+    steps = {f"batch {n:02}": [0, *range(0, 40, n)] for n in range(2, 16)}
+    rows = [{"batch_id": batch, "step": step} for batch in steps for step in steps[batch]]
+    found = batch_overlaps(staged(splitting_spark, *rows), batches_per_part)
+    held = {batch: set(own) for batch, own in steps.items()}
+    assert sorted(found.collect()) == [
+        (a, b, len(held[a] & held[b]), len(held[a]), len(held[b])) for a, b in combinations(held, 2)
+    ]
+
+
 def test_daily_leaders_are_picked_before_the_rows_of_a_day_meet(spark, odd_dir):
     plan = plan_of(top_receivers_per_day(read_staged(spark, odd_dir)))
     assert "row_number(), 10, Partial" in plan

@@ -6,10 +6,10 @@ from txnflow.functions.expressions import named
 from txnflow.schemas import BUSINESS_COLUMNS, STAMP_COLUMNS
 
 
-def by_transaction(rows: DataFrame) -> GroupedData:
-    """Group the rows that are equal in every business column, whatever their id and stamp."""
+def by_transaction(rows: DataFrame, *also: str) -> GroupedData:
+    """Group the rows that are equal in every business column, and in the columns `also`."""
     # Where Spark sorts to aggregate, a leading amount settles nearly every comparison.
-    return rows.groupBy("amount", *(name for name in BUSINESS_COLUMNS if name != "amount"))
+    return rows.groupBy("amount", *(name for name in BUSINESS_COLUMNS if name != "amount"), *also)
 
 
 def first_copies(staged: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """The batches of the staged table: their sizes, their faults and what they repeat."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from txnflow.functions.expressions import named
 from txnflow.functions.transactions import band_of
 from txnflow.operators.copies import by_transaction
 from txnflow.operators.validate import IS_VALID_STAGED, STAGED_RULES, breaks, valid_staged
-from txnflow.scaling.joins import lookup
+from txnflow.scaling.joins import join_many_to_many, lookup
 from txnflow.scaling.running import row_number, with_running
 from txnflow.scaling.sizing import shuffle_partitions
-from txnflow.sources.scratch import materialize, store_unless_small
+from txnflow.schemas import BUSINESS_COLUMNS
+from txnflow.sources.scratch import Scratch, materialize, store_unless_small
+
+# Two full parts make some 65,000 pairs, the most that one row is expanded into.
+BATCHES_PER_PART = 256
 
 
 def rows_by_batch(staged: DataFrame) -> DataFrame:
@@ -51,27 +57,32 @@ def batch_mix_drift(staged: DataFrame) -> DataFrame:
     )
 
 
-def batch_overlaps(staged: DataFrame) -> DataFrame:
+def batch_overlaps(staged: DataFrame, batches_per_part: int = BATCHES_PER_PART) -> DataFrame:
     """The pairs of batches that hold the same transactions, as when a slice was appended twice.
 
-    Transactions are first counted by the set of batches that holds them. Pairs are then listed once
-    per distinct set, not once per transaction, and each pair listed is a row of the result.
+    Batches are dealt to parts of about `batches_per_part`, which bounds every array and does not
+    change the result. Transactions are counted by the sets of batches that hold them, in one part
+    or in two. Pairs are then listed once per distinct set, not once per transaction.
     """
-    batch_sets = materialize(
-        by_transaction(staged.where("batch_id IS NOT NULL"))
-        .agg(*named(batches="sort_array(collect_set(batch_id))"))
-        .groupBy("batches")
-        .count()
-        .selectExpr("*", "monotonically_increasing_id() AS set_no")
+    spark, stamped = staged.sparkSession, staged.where("batch_id IS NOT NULL")
+    parts = max(1, math.ceil(stamped.select("batch_id").distinct().count() / batches_per_part))
+    dealt = stamped.selectExpr(
+        *BUSINESS_COLUMNS, "batch_id", f"pmod(xxhash64(batch_id), {parts}) AS part"
     )
-    shared = batch_sets.where("size(batches) > 1")
-    # Each batch of a set lists its own later partners, so a large set is expanded by many tasks.
-    firsts = shared.selectExpr("set_no", "posexplode(batches) AS (place, batch_a)")
-    spread = firsts.repartition(shuffle_partitions(staged.sparkSession), "batch_a")
+    held = by_transaction(dealt, "part").agg(*named(batches="sort_array(collect_set(batch_id))"))
+    with Scratch(spark) as scratch:
+        held = scratch.store(held) if parts > 1 else held
+        batch_sets = materialize(held.groupBy("batches").count())
+        meetings = batch_sets.where("size(batches) > 1").selectExpr("*", "batches AS partners")
+        if parts > 1:
+            meetings = meetings.unionByName(materialize(_across_parts(held, scratch)))
     pairs = (
-        lookup(spread, shared, ["set_no"], spread_by="place")
-        .selectExpr("*", "explode(slice(batches, place + 2, size(batches))) AS batch_b")
-        .groupBy("batch_a", "batch_b")
+        meetings.repartition(shuffle_partitions(spark), "batches", "partners")
+        .selectExpr("*", "batches = partners AS is_same_set")
+        .selectExpr("*", "explode(batches) AS batch")
+        .selectExpr("*", "explode(partners) AS partner")
+        .where("batch < partner OR NOT is_same_set")
+        .groupBy(*named(batch_a="least(batch, partner)", batch_b="greatest(batch, partner)"))
         .agg(*named(shared_transactions="sum(count)"))
     )
     sizes = batch_sets.selectExpr("explode(batches) AS batch", "count").groupBy("batch").sum()
@@ -80,3 +91,21 @@ def batch_overlaps(staged: DataFrame) -> DataFrame:
         .join(sizes.toDF("batch_b", "transactions_b"), "batch_b")
         .selectExpr(*pairs.columns, "transactions_a", "transactions_b")
     )
+
+
+def _across_parts(held: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `count` of transactions that some `batches` share with `partners` of a later part."""
+    keyed = held.selectExpr(f"struct({', '.join(BUSINESS_COLUMNS)}) AS key", "part", "batches")
+    # Hashes cheaply rule out the many transactions of a single part. The join compares whole rows.
+    hashed = keyed.selectExpr("*", "xxhash64(key) AS key_hash")
+    repeated = scratch.store(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
+    shared = scratch.store(
+        lookup(hashed, repeated, ["key_hash"], spread_by="part", how="left_semi").drop("key_hash")
+    )
+    later = shared.toDF("key", "later_part", "partners")
+    return (
+        join_many_to_many(shared, later, ["key"], spread_by=("part", "later_part"))
+        .where("part < later_part")
+        .groupBy("batches", "partners")
+        .count()
+    )
