@@ -54,7 +54,8 @@ def load_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load requests: rows taken, outcome and table size afterwards."""
     raw = read_table(spark, data_dir, "raw_transactions")
     bounded = slices.bounded_slices(raw, read_table(spark, data_dir, "load_requests"))
-    outcomes = slices.request_outcomes(raw, materialize(bounded))
+    judged = materialize(slices.request_outcomes(raw, materialize(bounded)))
+    outcomes = slices.with_table_size(judged)
     return outcomes.select("request_id", "rows_taken", "unfit_rows", "outcome", "rows_after")
 
 
