@@ -29,12 +29,13 @@ def mark_state(log: DataFrame) -> DataFrame:
     )
 
 
-def replay_step_marks(staged: DataFrame) -> DataFrame:
+def replay_step_marks(staged: DataFrame, spread_by: str = "id") -> DataFrame:
     """Add to each staged row what became of it if a load on `step` ran after every delivery.
 
     A delivery is the rows that share a `loaded_at`, and those without one came first. The new
     columns are the delivery's `run_no`, `mark_before` and `mark_after`, and `was_read`. Invalid
-    rows move the mark too, and a row at or below the mark is never read.
+    rows move the mark too, and a row at or below the mark is never read. `spread_by` tells the rows
+    of a delivery apart, so that a large one can be split.
     """
     # Unlike the bare column, a struct that holds a null equals itself in a join.
     keyed = staged.selectExpr("*", "struct(loaded_at) AS delivery")
@@ -46,6 +47,6 @@ def replay_step_marks(staged: DataFrame) -> DataFrame:
         mark_before=running_max("top_step", inclusive=False),
         mark_after=running_max("top_step"),
     ).selectExpr("struct(loaded_at) AS delivery", "run_no", "mark_before", "mark_after")
-    return lookup(keyed, store_unless_small(runs), ["delivery"], spread_by="id").selectExpr(
+    return lookup(keyed, store_unless_small(runs), ["delivery"], spread_by).selectExpr(
         "* EXCEPT (delivery)", "mark_before IS NULL OR step > mark_before AS was_read"
     )

@@ -35,7 +35,7 @@ def expected_table_counts(staged: DataFrame) -> DataFrame:
         'snapshot', coalesce(sum(valid_rows), 0),
         'incremental', coalesce(sum(valid_rows) FILTER (WHERE was_read), 0)
     ) AS (table_name, row_count)"""
-    return replay_step_marks(steps).selectExpr(counts)
+    return replay_step_marks(steps, spread_by="step").selectExpr(counts)
 
 
 def incremental_run_replay(staged: DataFrame) -> DataFrame:
