@@ -43,6 +43,18 @@ def test_templates_show_their_variable_fields(spark):
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_more_frequent_lines_do_not_hide_a_template(request, session):
+    names = list(dict.fromkeys(words(0, 2000)))[:1000]
+    texts = [f"Posted by {name} in the forum" for name in names]
+    texts += ["Posted by staff in the morning", "Posted by admins of this forum"] * 2
+    texts += [f"Posted by {prose(i, 2).upper()} the forum" for i in range(1, 13)] * 2
+    found = recurring_templates(documents(request.getfixturevalue(session), texts))
+    assert records(found, "template") == [
+        {"template": "Posted by <*> in the forum", "n_documents": 1000, "first_doc_id": 0}
+    ]
+
+
 def test_odd_rows(spark):
     own_lines = [prose(i, 6) for i in range(20_000)]
     rows = [

@@ -6,8 +6,8 @@ tokens. Within a leaf, a line joins a more frequent one that has the same tokens
 positions, and the positions in which they differ become the template's variable fields.
 
 A leaf may hold a third of all lines, so no task ever sees a whole one. Instead, each line is cut
-into a few stretches, and is compared with the most frequent line that has each of them.
-Everything here runs as built-in Spark expressions.
+into stretches, and is compared with the lines that have one of them, the most frequent first, until
+none is left that could be a better match. Everything here runs as built-in Spark expressions.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from txnflow.functions.expressions import named, text
 from txnflow.llm.corpus import DOCUMENT_KEY, FREE_SHUFFLES, unwrapped, wrapped
-from txnflow.scaling.joins import lookup
+from txnflow.scaling.joins import join_many_to_many, lookup
+from txnflow.scaling.running import row_number, with_running
 from txnflow.session import default_settings
 from txnflow.sources.scratch import Scratch, materialize
 
@@ -25,8 +26,11 @@ WILDCARD = "<*>"
 VALUE_TOKEN = r"(?<![^ ])[^ 0-9@]*?(?:[0-9@]|://)[^ ]*+"
 # Two lines that differ in fewer tokens than this always have a stretch in common.
 STRETCHES = 8
+# Each pass reaches this many times as far down the lines of a stretch. No result depends on it.
+PASS_GROWTH = 8
 
 _IRREGULAR_GAP = r"[\t\x0B\f\r ]{2,}|[\t\x0B\f\r]"
+_RANK = "struct(n_lines, variant_id)"
 
 
 @dataclass(frozen=True)
@@ -160,13 +164,41 @@ def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules, scratch: Scratc
 
 
 def _templates_of(variants: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
-    """For each `variant_id`, as `template_id`, the most frequent variant found to match it."""
+    """For each `variant_id`, as `template_id`, the most frequent variant of its leaf to match it.
+
+    A variant seeks in a stretch for as long as an untried sharer outranks its `best` match. So the
+    fillings of a template all stop at the first of them, and are not compared pair by pair.
+    """
+    sharers = _ranked_sharers(variants, rules, scratch)
+    seekers = sharers.where("place > 1").selectExpr("stretch", "variant_id", "rank AS best")
+    found = variants.selectExpr("variant_id", f"{_RANK} AS matched")
+    tried, reach = 0, 1
+    while True:
+        leaders = sharers.where(f"place > {tried} AND place <= {reach}").select("stretch", "rank")
+        matches = _best_matches(seekers, leaders, variants, rules, scratch)
+        found = found.union(matches)
+        untried = sharers.where(f"place = {reach + 1}").select("stretch", "rank")
+        unsettled, count = scratch.store_and_count(
+            lookup(seekers, untried, ["stretch"], spread_by="variant_id")
+            .join(matches, "variant_id", "left")
+            .where("rank > greatest(best, matched)")
+            .selectExpr("stretch", "variant_id", "greatest(best, matched) AS best")
+        )
+        if tried:
+            scratch.release(seekers)
+        if not count:
+            return found.groupBy("variant_id").agg(*named(template_id="max(matched).variant_id"))
+        seekers, tried, reach = unsettled, reach, reach * PASS_GROWTH
+
+
+def _stretches(variants: DataFrame, rules: TemplateRules) -> DataFrame:
+    """A row for each `stretch` of each variant."""
     lead = rules.leading_tokens
     rest = f"(size(tokens) - {lead})"
     count = f"least({rest}, {STRETCHES})"
     start, end = (f"int({i} * {rest} DIV {count})" for i in ("bigint(i)", "bigint(i + 1)"))
     stretch = f"xxhash64(leaf, i, slice(tokens, {lead + 1} + {start}, {end} - {start}))"
-    stretches = scratch.store(
+    return (
         variants.selectExpr("*", "split(masked, ' ') AS tokens")
         .where(f"{rest} > 0")
         .selectExpr(
@@ -175,32 +207,44 @@ def _templates_of(variants: DataFrame, rules: TemplateRules, scratch: Scratch) -
             f"explode(transform(sequence(0, {count} - 1), i -> {stretch})) AS stretch",
         )
     )
-    leaders = scratch.store(
-        stretches.groupBy("stretch")
-        .agg(*named(best="max(struct(n_lines, variant_id))", sharers="count(*)"))
-        .where("sharers > 1")
-        .selectExpr("stretch", "best.variant_id AS leader_id")
-    )
+
+
+def _ranked_sharers(variants: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
+    """The variants of each shared `stretch`, with their `rank` and `place`, highest rank first."""
+    stretches = scratch.store(_stretches(variants, rules))
+    common = scratch.store(stretches.groupBy("stretch").count().where("count > 1").drop("count"))
+    shared = scratch.store(lookup(stretches, common, ["stretch"], "variant_id", how="left_semi"))
+    placed = with_running(shared, ["stretch"], ["-n_lines", "~variant_id"], place=row_number())
+    sharers = scratch.store(placed.selectExpr("stretch", "variant_id", f"{_RANK} AS rank", "place"))
+    scratch.release(stretches, common, shared)
+    return sharers
+
+
+def _best_matches(
+    seekers: DataFrame,
+    leaders: DataFrame,
+    variants: DataFrame,
+    rules: TemplateRules,
+    scratch: Scratch,
+) -> DataFrame:
+    """As `matched`, the highest rank of a leader that matches a seeker and outranks its `best`."""
     pairs = scratch.store(
-        lookup(stretches.drop("n_lines"), leaders, ["stretch"], spread_by="variant_id")
-        .where("variant_id <> leader_id")
-        .select("variant_id", "leader_id")
+        join_many_to_many(seekers, leaders, ["stretch"], spread_by=("variant_id", "rank"))
+        .where("rank > best")
+        .selectExpr("variant_id", "rank.variant_id AS leader_id")
         .distinct()
         .join(variants.select("variant_id", "masked"), "variant_id")
     )
-    as_leaders = variants.selectExpr("variant_id AS leader_id", "masked AS leader", "n_lines")
+    texts = variants.selectExpr("variant_id AS leader_id", "masked AS leader", f"{_RANK} AS rank")
     agreements = "zip_with(split(masked, ' '), split(leader, ' '), (a, b) -> a = b)"
-    matches = (
-        lookup(pairs, as_leaders, ["leader_id"], spread_by="variant_id")
+    matches = scratch.store(
+        lookup(pairs, texts, ["leader_id"], spread_by="variant_id")
         .where(
             f"""exists(array({agreements}),
                 same -> size(array_remove(same, false)) >= {rules.min_similarity} * size(same))"""
         )
-        .select("variant_id", "leader_id", "n_lines")
-    )
-    return (
-        variants.selectExpr("variant_id", "variant_id AS leader_id", "n_lines")
-        .union(matches)
         .groupBy("variant_id")
-        .agg(*named(template_id="max(struct(n_lines, leader_id)).leader_id"))
+        .agg(*named(matched="max(rank)"))
     )
+    scratch.release(pairs)
+    return matches
