@@ -55,6 +55,25 @@ def test_more_frequent_lines_do_not_hide_a_template(request, session):
     ]
 
 
+def filled_lines(count: int, length: int, fields: int) -> list[str]:
+    places = {2 + field * (length - 2) // fields for field in range(fields)}
+    fixed = words(-1, length)
+    return [
+        " ".join(name.upper() if place in places else word for place, word in enumerate(fixed))
+        for name in list(dict.fromkeys(words(0, 2 * count)))[:count]
+    ]
+
+
+@pytest.mark.parametrize(("length", "fields"), [(42, 8), (200, 60)])
+def test_evenly_spread_fields_are_found_up_to_the_threshold(spark, length, fields):
+    found = recurring_templates(documents(spark, filled_lines(1000, length, fields)))
+    assert [row["n_documents"] for row in records(found, "template")] == [1000]
+
+
+def test_one_field_too_many_is_no_template(spark):
+    assert recurring_templates(documents(spark, filled_lines(20, 200, 61))).count() == 0
+
+
 def test_odd_rows(spark):
     own_lines = [prose(i, 6) for i in range(20_000)]
     rows = [

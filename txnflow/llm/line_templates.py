@@ -24,8 +24,6 @@ from txnflow.sources.scratch import Scratch, materialize
 WILDCARD = "<*>"
 # A token with a digit, or an address for mail or the web.
 VALUE_TOKEN = r"(?<![^ ])[^ 0-9@]*?(?:[0-9@]|://)[^ ]*+"
-# Two lines that differ in fewer tokens than this always have a stretch in common.
-STRETCHES = 8
 # Each pass reaches this many times as far down the lines of a stretch. No result depends on it.
 PASS_GROWTH = 8
 
@@ -192,19 +190,25 @@ def _templates_of(variants: DataFrame, rules: TemplateRules, scratch: Scratch) -
 
 
 def _stretches(variants: DataFrame, rules: TemplateRules) -> DataFrame:
-    """A row for each `stretch` of each variant."""
-    lead = rules.leading_tokens
-    rest = f"(size(tokens) - {lead})"
-    count = f"least({rest}, {STRETCHES})"
-    start, end = (f"int({i} * {rest} DIV {count})" for i in ("bigint(i)", "bigint(i + 1)"))
-    stretch = f"xxhash64(leaf, i, slice(tokens, {lead + 1} + {start}, {end} - {start}))"
+    """A row for each `stretch` of each variant.
+
+    A line has one stretch more than the tokens in which a match may differ from it, so any two
+    lines that match have one in common. The leading tokens come on top of the first stretch.
+    """
+    lead = f"least({rules.leading_tokens}, size(tokens))"
+    differing = f"greatest(size(tokens) - int(ceil({rules.min_similarity} * size(tokens))), 0)"
+    start, end = (
+        f"IF({i} = 0, 0, {lead} + int({i} * (size(tokens) - {lead}) DIV (differing + 1)))"
+        for i in ("bigint(i)", "bigint(i + 1)")
+    )
+    stretch = f"xxhash64(leaf, i, slice(tokens, 1 + {start}, {end} - {start}))"
     return (
         variants.selectExpr("*", "split(masked, ' ') AS tokens")
-        .where(f"{rest} > 0")
+        .selectExpr("*", f"{differing} AS differing")
         .selectExpr(
             "variant_id",
             "n_lines",
-            f"explode(transform(sequence(0, {count} - 1), i -> {stretch})) AS stretch",
+            f"explode(transform(sequence(0, differing), i -> {stretch})) AS stretch",
         )
     )
 
