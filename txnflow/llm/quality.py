@@ -105,6 +105,10 @@ def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 
     The quartiles are exact to three decimals, over all texts that pass the base rules. Copies
     count once, so that no text can become the norm by being frequent.
+
+    Texts without letters set no norm. Their script, "None", gets the bands of all texts with
+    letters, of the language and of the whole corpus. Unlisted scripts, "Other", get those of the
+    whole language too, but not of the corpus, which would reject sound text in such a script.
     """
     bands = rules.bands_by_column(measured)
     quartiles = {column: f"percentile(round({column}, 3), array(0.25, 0.75))" for column in bands}
@@ -118,10 +122,16 @@ def fit_bands(measured: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
             high = f"least({column}[1] + {reach}, {high})"
         return f"struct({low} AS low, {high} AS high) AS {column}"
 
-    groups = "explode(array_distinct(array(lang, NULL))) AS lang"
+    groups = """inline(array_distinct(array(
+        struct(script, lang),
+        struct(script, string(NULL) AS lang),
+        struct('None' AS script, lang),
+        struct('None' AS script, string(NULL) AS lang),
+        struct(IF(lang IS NULL, script, 'Other') AS script, lang)
+    )))"""
     return materialize(
-        measured.where(f"NOT {rules.base_failed}")
-        .selectExpr("text_hash", "script", groups, *bands)
+        measured.where(f"NOT {rules.base_failed} AND script <> 'None'")
+        .selectExpr("text_hash", groups, *bands)
         .distinct()
         .groupBy("script", "lang")
         .agg(*named(texts="count(*)", **quartiles))
