@@ -61,6 +61,17 @@ def test_short_texts_are_sensitive_to_order_too(spark):
     assert 0.15 < swapped < 0.65
 
 
+@pytest.mark.parametrize(("first", "count"), [(0x4E00, 500), (0x30, 10), (0x1F600, 60)])
+def test_text_without_spaces_is_compared_by_its_characters(spark, first, count):
+    signs = [chr(first + i) for i in range(count)]
+    text, unrelated = ("".join(words(seed, 1000, signs))[:2000] for seed in (0, 1))
+    others = [f"{text[:1000]}x{text[1001:]}", f"x{text}", text[1000:] + text[:1000], unrelated]
+    replaced, shifted, swapped, other = likenesses(spark, [([text], [o]) for o in others])
+    assert min(replaced, shifted) > 0.9
+    assert 0.25 < swapped < 0.75
+    assert other < 0.05
+
+
 def test_odd_rows(spark):
     long = prose(0, 200_000)
     other_ending = f"{long[:700_000]} {prose(1, 100_000)}"

@@ -23,6 +23,9 @@ POSITION_BITS = 28
 MIN_RANK_BITS = 16
 # How many times as many k-mers are dealt as the slots keep.
 SURPLUS = 4
+# A longer word, such as a passage without spaces, counts as its overlapping runs of characters.
+LONG_WORD_BYTES = 48
+RUN_CHARS = 6
 
 _POSITION = f"{2**POSITION_BITS - 1}L"
 
@@ -68,7 +71,8 @@ def with_signature(
 
     It depends on the words alone, so equal texts have equal signatures. A text of fewer than k
     words has one k-mer, of all its words, and a null text is an empty one. All other columns and
-    all rows stay as they are.
+    all rows stay as they are. In a word of more than LONG_WORD_BYTES, every run of RUN_CHARS
+    characters is a word of its own, so that an edit changes only the k-mers around it.
     """
     kmers = "_kmers"
     while kmers in map(str.lower, (*rows.columns, output)):
@@ -79,6 +83,7 @@ def with_signature(
     # Each step uses its input twice, which keeps Spark from computing that inside a lambda.
     steps = [
         (kmers, f"array_remove(split(coalesce({identifier(source)}, ''), {text(WORD_GAP)}), '')"),
+        (kmers, _long_words_cut(kmers)),
         (kmers, f"transform({starts}, i -> xxhash64({words}, {scheme.seed}))"),
         (output, f"sort_array(transform({kmers}, (kmer, i) -> kmer & ~{_POSITION} | i))"),
         (output, _numbered(keys)),
@@ -100,6 +105,13 @@ def as_hex(signature: str) -> str:
     return f"lower(array_join(transform({signature}, slot -> right(hex(slot + {2**40}), 8)), ''))"
 
 
+def _long_words_cut(words: str) -> str:
+    is_long = f"octet_length(word) > {LONG_WORD_BYTES}"
+    runs = f"regexp_extract_all(word, '(?s)(?=(.{{{RUN_CHARS}}})).', 1)"
+    cut = f"flatten(transform({words}, word -> IF({is_long}, {runs}, array(word))))"
+    return f"IF(exists({words}, word -> {is_long}), {cut}, {words})"
+
+
 def _numbered(keys: str) -> str:
     """Hash each k-mer with its occurrence number.
 
