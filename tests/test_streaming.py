@@ -180,3 +180,13 @@ def test_a_small_batch_meets_only_its_own_keys_in_the_history(spark):
         related = with_keys_of(history, batch, ["id"], scratch)
         assert "hashpartitioning" not in plan_of(related)
         assert values(related, "id") == list(range(5, 15))
+
+
+def test_a_large_batch_is_broadcast_in_bounded_size_and_loses_no_key(spark, writes):
+    history, batch = spark.range(2_000_000), spark.range(1_000_000)
+    with Scratch(spark) as scratch:
+        related = with_keys_of(history, batch, ["id"], scratch)
+        assert sum(writes) < 150_000
+        assert related.columns == ["id"]
+        assert related.where("id < 1000000").count() == 1_000_000
+        assert related.where("id >= 1000000").count() < 50_000

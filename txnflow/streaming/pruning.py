@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.functions.expressions import named
 from txnflow.functions.transactions import day_of, on_days
 from txnflow.sources.scratch import Scratch
 
 # A batch that touches more days than this is compared with the whole history.
 MAX_LISTED_DAYS = 1000
-# At eight bytes each. A batch with more keys than this is worth a shuffle of the history.
-MAX_BROADCAST_KEYS = 2_000_000
+# Of 64 bits each. A batch of two million keys still keeps out about 85% of the other rows.
+FILTER_WORDS = 2**17
+# A filter with more of its bits set would pass most of the history anyway.
+MAX_FILTER_FILL = 0.9
 
 
 def near_steps_of(batch: DataFrame, margin: int = 0) -> str:
@@ -26,9 +29,21 @@ def near_steps_of(batch: DataFrame, margin: int = 0) -> str:
 def with_keys_of(
     history: DataFrame, batch: DataFrame, key: Sequence[str], scratch: Scratch
 ) -> DataFrame:
-    """At least the rows of `history` whose key is in the batch, picked out before any shuffle."""
+    """At least the rows of `history` whose key is in the batch, picked out before any shuffle.
+
+    The keys are folded into a Bloom filter, in which each sets three bits of one word, so the
+    broadcast stays small however large the batch is. Some other rows pass too, and are left to the
+    caller's exact join.
+    """
     key_hash = f"xxhash64({', '.join(key)})"
-    hashes, count = scratch.store_and_count(batch.selectExpr(f"{key_hash} AS key_hash").distinct())
-    if count > MAX_BROADCAST_KEYS:
+    bits = (f"shiftleft(1L, int(shiftright({key_hash}, {by}) & 63))" for by in (40, 48, 56))
+    place = named(_word=f"pmod({key_hash}, {FILTER_WORDS})", _bits=" | ".join(bits))
+    words, figures = scratch.store_and_measure(
+        batch.select(*place).groupBy("_word").agg(*named(_set_bits="bit_or(_bits)")),
+        set_bits="coalesce(sum(bit_count(_set_bits)), 0)",
+    )
+    if figures["set_bits"] > MAX_FILTER_FILL * 64 * FILTER_WORDS:
         return history
-    return history.join(F.broadcast(hashes), F.expr(f"{key_hash} = key_hash"), "left_semi")
+    words = F.broadcast(words.withColumnRenamed("_word", "_set_word"))
+    passes = F.expr("_word = _set_word AND (_bits & _set_bits) = _bits")
+    return history.select("*", *place).join(words, passes, "left_semi").drop("_word", "_bits")
