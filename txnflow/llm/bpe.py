@@ -3,9 +3,10 @@
 import json
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import batched
 from pathlib import Path
 from typing import Self
 
@@ -20,12 +21,14 @@ from txnflow.functions.expressions import identifier
 from txnflow.llm.arrays import offsets_of, sums_of, to_lists
 from txnflow.llm.batches import Columns, map_batches, map_texts
 from txnflow.llm.pieces import BYTE_CHARACTERS, Splitter, steps_of
-from txnflow.llm.words import TokenCache, Words, pack
+from txnflow.llm.words import TokenCache, Words, map_words, word_by_word
 
 DECODED_ROWS_AT_ONCE = 512
 
 # Stands in the symbol list for both of its ends, and for a symbol that was merged into its left.
 _NO_SYMBOL = -1
+# Sets a special token apart from a piece of the same spelling: it is none of BYTE_CHARACTERS.
+_SPECIAL_MARK = " "
 # In UTF-8, the last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -104,18 +107,25 @@ class BpeModel:
     @cached_property
     def chunk_cache(self) -> TokenCache:
         """Encodes stretches of text. Like the model, it lasts through all tasks of a worker."""
-        pieces = TokenCache(lambda piece: pack(self.merge(piece)))
-
-        def encode_chunk(chunk: str) -> bytes:
-            parts = self.special_tokens.split(chunk)
-            if len(parts) == 1:
-                return b"".join(map(pieces.__getitem__, self.splitter.pieces(chunk)))
-            return b"".join(
-                pack([self.ids[part]]) if place % 2 else encode_chunk(part)
-                for place, part in enumerate(parts)
-            )
-
-        return TokenCache(encode_chunk)
+        # The copy has no cache, so no cycle forms.
+        model = replace(self)
+        piece_cache = word_by_word(model._encode_piece)
+
+        def encode_chunks(chunks: pa.StringArray) -> pa.BinaryArray:
+            pieces = map_words(model._pieces, chunks, pa.list_(pa.string()))
+            return Words.of(pieces.flatten(), pieces.offsets.to_numpy()).packed_tokens(piece_cache)
+
+        return TokenCache(encode_chunks)
+
+    def _pieces(self, chunk: str) -> list[str]:
+        first, *rest = self.special_tokens.split(chunk)
+        pieces = self.splitter.pieces(first)
+        for special, text in batched(rest, 2):
+            pieces += [_SPECIAL_MARK + special, *self.splitter.pieces(text)]
+        return pieces
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        return [self.ids[piece[1:]]] if piece[0] == _SPECIAL_MARK else self.merge(piece)
 
 
 class Codec:

@@ -2,7 +2,7 @@
 
 import base64
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 from typing import Self
@@ -19,7 +19,7 @@ from txnflow.llm.batches import Columns, map_texts
 from txnflow.llm.corpus import tokenizer_file
 from txnflow.llm.pieces import BYTE_LEVEL_PATTERN
 from txnflow.llm.scripts import main_scripts
-from txnflow.llm.words import TokenCache, Words, pack
+from txnflow.llm.words import TokenCache, Words, word_by_word
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "entropy")
@@ -68,7 +68,8 @@ class Vocabulary:
     @cached_property
     def cache(self) -> TokenCache:
         """Encodes words. Like the vocabulary, it lasts through all tasks of a worker."""
-        return TokenCache(lambda word: pack(self.encode_word(word)))
+        # The copy has no cache, so no cycle forms.
+        return word_by_word(replace(self).encode_word)
 
 
 def public_vocabularies(folder: str | None = None) -> dict[str, Vocabulary]:

@@ -3,8 +3,6 @@
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -12,10 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from txnflow.llm.arrays import GOLDEN, from_lists, mix, offsets_of, ranges, sums_of, to_lists
+from txnflow.llm.arrays import GOLDEN, mix, offsets_of, ranges, sums_of, to_lists
 
-CACHED_WORDS = 340_000
+# Room for some 340,000 words of ordinary text.
+CACHE_BYTES = 12 * 2**20
 LONGEST_CACHED_WORD = 48
+# As Python objects, words take several times the room that they take in an Arrow array.
+PYTHON_WORDS_AT_ONCE = 4096
+
+_ENTRY = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_ENTRY_OFFSET_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -44,11 +48,6 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    @cached_property
-    def strings(self) -> list[str]:
-        """The distinct words as Python strings."""
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
-
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every run of `width` words, in order, and the offsets of each text's hashes.
 
@@ -65,36 +64,71 @@ class Words:
 
     def tokens(self, cache: "TokenCache") -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words in turn, and the offsets of each text's ids."""
-        packed = list(map(cache.__getitem__, self.strings))
+        packed = self.packed_tokens(cache).to_pylist()
         lengths = np.fromiter(map(len, packed), np.int64) // np.int32().itemsize
-        by_word = to_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths))
-        ids, word_offsets = from_lists(by_word.take(self.codes))
-        return ids, word_offsets[self.offsets]
+        return np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths)
+
+    def packed_tokens(self, cache: "TokenCache") -> pa.BinaryArray:
+        """The token ids of each text, packed as 32-bit integers."""
+        by_word = cache.lookup(self.distinct).take(self.codes)
+        return pc.binary_join(to_lists(by_word, self.offsets), b"")
 
     def _utf8(self) -> np.ndarray:
         return self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
-class TokenCache(dict[str, bytes]):
-    """The ids that `encode` gives for a word, packed as 32-bit integers.
+class TokenCache:
+    """The ids that `encode` gives for each of some words, packed as 32-bit integers.
 
-    Frequent words tend to come early, so a full cache gives up its newest entries.
+    It holds at most CACHE_BYTES, however many tokens the words have. Frequent words tend to come
+    early, so a full cache gives up its newest entries.
+
+    `encode` must not refer to the cache's owner. Such a cycle would keep both in a reused worker
+    while the next job fills its own memory.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        super().__init__()
+    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray]) -> None:
         self._encode = encode
+        self._entries = pa.RecordBatch.from_pylist([], _ENTRY)
+
+    def __getitem__(self, word: str) -> bytes:
+        return self.lookup(pa.array([word]))[0].as_py()
+
+    def lookup(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of distinct words. A call scans the cache, so ask for many at once."""
+        words = words.cast(pa.string())
+        known = self._entries.filter(pc.is_in(self._entries["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new = pa.record_batch([unknown, self._encode(unknown)], schema=_ENTRY)
+        self._add(new.filter(pc.less_equal(pc.utf8_length(unknown), LONGEST_CACHED_WORD)))
+        found = pa.concat_batches([known, new])
+        return found["ids"].take(pc.index_in(words, found["word"]))
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            oldest = dict(islice(self.items(), CACHED_WORDS * 3 // 4))
-            self.clear()
-            self.update(oldest)
-        packed = self._encode(word)
-        if len(word) <= LONGEST_CACHED_WORD:
-            self[word] = packed
-        return packed
+    def _add(self, new: pa.RecordBatch) -> None:
+        old = self._entries
+        if old.nbytes + new.nbytes > CACHE_BYTES:
+            old = _first_entries(old, CACHE_BYTES * 3 // 4)
+        self._entries = pa.concat_batches([old, _first_entries(new, CACHE_BYTES - old.nbytes)])
+
+
+def map_words(work: Callable[[str], object], words: pa.StringArray, kind: pa.DataType) -> pa.Array:
+    """What `work` gives for each word, as an array of that `kind`."""
+    parts = [
+        pa.array(map(work, words.slice(start, PYTHON_WORDS_AT_ONCE).to_pylist()), kind)
+        for start in range(0, len(words), PYTHON_WORDS_AT_ONCE)
+    ]
+    return pa.chunked_array(parts, kind).combine_chunks()
+
+
+def word_by_word(encode: Callable[[str], list[int]]) -> TokenCache:
+    """A cache for a tokeniser that takes one word at a time."""
+    return TokenCache(lambda words: map_words(lambda word: pack(encode(word)), words, pa.binary()))
 
 
 def pack(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
+
+
+def _first_entries(entries: pa.RecordBatch, room: int) -> pa.RecordBatch:
+    sizes = sum(pc.binary_length(column).to_numpy() for column in entries.columns)
+    return entries.slice(0, np.cumsum(sizes + _ENTRY_OFFSET_BYTES).searchsorted(room, "right"))
