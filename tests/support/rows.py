@@ -4,6 +4,8 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from txnflow.schemas import BUSINESS_COLUMNS, MONEY_COLUMNS, RAW, STAGED
 from txnflow.sources.literal import literal_rows
 
@@ -72,6 +74,18 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows):
+    """The same rows, and a counter that rises whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count_read():
+        reads.add(1)
+        return True
+
+    return rows.where(count_read.asNondeterministic()()), reads
+
+
 def data_files(folder: Path):
     """Each Parquet file below a folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -9,22 +9,31 @@ from tests.support.rows import (
     Stopped,
     at,
     at_steps,
+    counting_reads,
     data_files,
     kill,
     plan_of,
     staged,
     stop,
+    transaction,
     values,
 )
 from txnflow.data_folder import read_staged
 from txnflow.errors import LeaseError, MarkNotSavedError, TxnflowError
 from txnflow.functions.cursors import DATE_MARK, INTEGER_MARK, TIME_MARK, parse_cursor
 from txnflow.operators.marks import incremental_scan
-from txnflow.plans.incremental import backfill, incremental_load, lookback_load, reload_from
+from txnflow.plans.incremental import (
+    backfill,
+    incremental_load,
+    lookback_load,
+    reload_from,
+    same_rows,
+)
 from txnflow.plans.totals import DAILY_TOTALS_KEY, daily_totals, merge_daily_totals
 from txnflow.schemas import DAILY_TOTALS, ENRICHED, MARK_LOG, STAGED
 from txnflow.sources.catalog import CatalogTable
 from txnflow.sources.jdbc import JdbcTable
+from txnflow.sources.literal import literal_rows
 from txnflow.sources.mark_store import MarkStore
 from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable
 
@@ -85,6 +94,66 @@ def test_a_backfill_reports_rows_that_differ_from_the_source(spark, ledger):
         backfill(ledger.source, ledger.target)
 
 
+@pytest.mark.parametrize("last_step, scans", [(7, 1), (1, 2)])
+def test_checking_a_backfill_costs_no_scan_of_the_source(ledger, monkeypatch, last_step, scans):
+    for steps in ((5, 6), (last_step,)):
+        ledger.deliver(*steps)
+        ledger.load()
+    rows, reads = counting_reads(ledger.source.read())
+    monkeypatch.setattr(ledger.source, "read", lambda: rows)
+    backfill(ledger.source, ledger.target)
+    assert reads.value == 3 * scans
+
+
+def test_a_miscounted_checksum_does_not_decide_a_comparison(spark):
+    rows, miscounted = at_steps(spark, 1, 2), {"row_count": 4, "hash_sum": 0}
+    assert same_rows(rows, at_steps(spark, 1, 2), miscounted)
+    assert not same_rows(rows, at_steps(spark, 1, 3), miscounted)
+
+
+def test_a_backfill_keeps_null_stamps_and_every_valid_row_of_an_id(splitting_spark, tmp_path):
+    ledger = Ledger(splitting_spark, tmp_path)
+    ledger.deliver({"batch_id": None, "loaded_at": None}, {"nameorig": None}, 3)
+    ledger.source.append(staged(splitting_spark, {"step": 2}, {"type": None}, {"amount": 0}))
+    inserted = backfill(ledger.source, ledger.target)
+    assert inserted.dtypes == ledger.target.read().dtypes
+    assert values(inserted, "id", "batch_id") == [(1, None), (1, "batch"), (3, "batch")]
+    assert backfill(ledger.source, ledger.target).isEmpty()
+
+
+@pytest.mark.parametrize("row_id", [None, 1])
+def test_a_backfill_reports_a_row_whose_id_is_null_or_taken(splitting_spark, tmp_path, row_id):
+    ledger = Ledger(splitting_spark, tmp_path)
+    ledger.deliver(1)
+    ledger.load()
+    ledger.source.append(literal_rows(splitting_spark, STAGED, [transaction(row_id)]))
+    with pytest.raises(TxnflowError, match="differs"):
+        backfill(ledger.source, ledger.target)
+    assert ledger.loaded_ids() == [1]
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+@pytest.mark.parametrize("steps", [(), (-1,)])
+def test_a_backfill_without_valid_rows_still_checks_the_target(request, tmp_path, session, steps):
+    ledger = Ledger(request.getfixturevalue(session), tmp_path)
+    ledger.deliver(*steps)
+    assert backfill(ledger.source, ledger.target).isEmpty()
+    ledger.deliver(1)
+    ledger.load()
+    ledger.source.replace(at_steps(ledger.spark, *steps))
+    with pytest.raises(TxnflowError, match="differs"):
+        backfill(ledger.source, ledger.target)
+
+
+def test_a_backfill_runs_between_database_tables(ledger, database):
+    ledger.move_to(database)
+    ledger.deliver(5)
+    ledger.load()
+    ledger.deliver(1)
+    assert values(backfill(ledger.source, ledger.target), "id") == [2]
+    assert ledger.loaded_ids() == [1, 2]
+
+
 def test_a_mark_on_id_keeps_late_rows(ledger):
     for steps in ((5, 6), (6, 1)):
         ledger.deliver(*steps)
