@@ -6,17 +6,29 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.rows import HEADER, Stopped, at_steps, plan_of, record, values, write_file
+from tests.support.rows import (
+    HEADER,
+    Stopped,
+    at_steps,
+    counting_reads,
+    plan_of,
+    record,
+    staged,
+    values,
+    write_file,
+)
 from txnflow import schemas
 from txnflow.data_folder import read_staged, read_table
+from txnflow.functions.transactions import STEPS_PER_DAY
 from txnflow.operators.ledger import run_ledger
 from txnflow.operators.validate import valid_transactions
+from txnflow.session import default_settings
 from txnflow.sources.parquet import AtomicTable, KeyedTable, ParquetTable
 from txnflow.sources.scratch import Scratch
 from txnflow.streaming.alerts import alert_on_cash_outs
 from txnflow.streaming.landing import ingest_arrivals
 from txnflow.streaming.live_tables import keep_account_balances, keep_job_status, keep_step_totals
-from txnflow.streaming.pruning import with_keys_of
+from txnflow.streaming.pruning import LAST_NOTED_DAY, MAX_LISTED_DAYS, with_keys_of
 from txnflow.streaming.publish import deduplicate_stream, incremental_stream
 from txnflow.streaming.runner import STATE_SETTINGS, catch_up_in_batches, watch_table
 
@@ -73,6 +85,26 @@ def feed(spark, tmp_path, run_through_a_stop):
     return run
 
 
+@pytest.fixture
+def distinct_target(spark, tmp_path):
+    return AtomicTable(spark, str(tmp_path / "target"), schemas.BUSINESS)
+
+
+@pytest.fixture
+def deduplicate(spark, tmp_path, distinct_target):
+    """Stream some files as one batch into `distinct_target`, and return how many rows were read."""
+
+    def run(*files):
+        inbox = str(tmp_path / "inbox")
+        for file in files:
+            file.coalesce(1).write.parquet(inbox, mode="append")
+        stream, reads = counting_reads(watch_table(spark, inbox, schemas.STAGED))
+        deduplicate_stream(stream, distinct_target, str(tmp_path / "checkpoint"))
+        return reads.value
+
+    return run
+
+
 def test_the_enriching_stream_keeps_late_rows_and_counts_each_run(spark, tmp_path):
     inbox = AtomicTable(spark, str(tmp_path / "staged"), schemas.STAGED)
     target = ParquetTable(spark, str(tmp_path / "target"), schemas.ENRICHED)
@@ -107,6 +139,49 @@ def test_each_transaction_is_passed_on_once(spark, tmp_path, feed, rows, valid):
     assert feed(rows, deduplicate_stream, target) == sorted(distinct)
 
 
+def test_a_batch_is_read_once_to_prune_the_history_and_once_to_be_written(spark, deduplicate):
+    assert deduplicate(at_steps(spark, 1, 2, 3)) == 3
+    assert deduplicate(at_steps(spark, 3, 4, 5)) == 2 * 3
+
+
+def test_the_days_of_a_batch_reach_the_scan_of_the_history(
+    spark, deduplicate, distinct_target, monkeypatch
+):
+    deduplicate(at_steps(spark, 1, 50))
+    plans = []
+    monkeypatch.setattr(distinct_target, "append_once", lambda new, _: plans.append(plan_of(new)))
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        deduplicate(at_steps(spark, 50))
+    assert "GreaterThanOrEqual(step,48), LessThanOrEqual(step,71)" in plans[0]
+
+
+@pytest.mark.parametrize(
+    "days", [(0, LAST_NOTED_DAY), (0, LAST_NOTED_DAY + 1), range(MAX_LISTED_DAYS + 1)]
+)
+def test_repeats_are_found_however_far_and_many_their_days(
+    spark, deduplicate, distinct_target, days
+):
+    steps = [day * STEPS_PER_DAY for day in days]
+    deduplicate(at_steps(spark, *steps))
+    deduplicate(at_steps(spark, *steps), at_steps(spark, 1))
+    assert values(distinct_target.read(), "step") == sorted([1, *steps])
+
+
+def test_files_and_batches_without_valid_rows_add_nothing(spark, deduplicate, distinct_target):
+    empty, invalid = staged(spark), staged(spark, {"step": None}, {"nameorig": None})
+    deduplicate(at_steps(spark, 1))
+    deduplicate(empty)
+    deduplicate(invalid)
+    deduplicate(empty, invalid, at_steps(spark, 2, 1))
+    assert values(distinct_target.read(), "step") == [1, 2]
+
+
+def test_a_null_flag_equals_another_only_within_a_batch(spark, deduplicate, distinct_target):
+    for _ in range(2):
+        deduplicate(staged(spark, {"isfraud": None}, {"isfraud": None}, {"isfraud": 0}))
+    assert values(distinct_target.read(), "isfraud") == [None, None, 0]
+
+
 def test_step_totals_count_every_row_once(spark, tmp_path, feed, rows, valid):
     totals = KeyedTable(spark, str(tmp_path / "totals"), schemas.STEP_TOTALS, ["step", "type"])
     sums = {}

@@ -5,7 +5,7 @@ The history is written in the order of `step`, so Parquet's statistics can skip
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txnflow.functions.expressions import named
@@ -14,16 +14,33 @@ from txnflow.sources.scratch import Scratch
 
 # A batch that touches more days than this is compared with the whole history.
 MAX_LISTED_DAYS = 1000
+# Only a century of days is noted during a scan, so stray steps cannot make the notes grow.
+LAST_NOTED_DAY = 36_500
 # Of 64 bits each. A batch of two million keys still keeps out about 85% of the other rows.
 FILTER_WORDS = 2**17
 # A filter with more of its bits set would pass most of the history anyway.
 MAX_FILTER_FILL = 0.9
 
 
-def near_steps_of(batch: DataFrame, margin: int = 0) -> str:
-    """A condition that holds for every step within `margin` of a step of the batch."""
-    days = batch.selectExpr(day_of()).distinct().limit(MAX_LISTED_DAYS + 1).collect()
-    return "true" if len(days) > MAX_LISTED_DAYS else on_days([day for (day,) in days], margin)
+def noting_days(batch: DataFrame, notes: Observation) -> DataFrame:
+    """The same rows. Their first scan, which must be a full one, notes the days that they touch."""
+    day = day_of()
+    fits = f"{day} BETWEEN 0 AND {LAST_NOTED_DAY}"
+    figures = named(days=f"collect_set(IF({fits}, {day}, NULL))", is_complete=f"every({fits})")
+    return batch.observe(notes, *figures)
+
+
+def near_steps_of(batch: DataFrame, margin: int = 0, noted: dict | None = None) -> str:
+    """A condition that holds for every step within `margin` of a step of the batch.
+
+    The batch is read for its days unless `noting_days` has `noted` all of them.
+    """
+    if noted and noted["is_complete"]:
+        days = noted["days"]
+    else:
+        found = batch.selectExpr(day_of()).distinct().limit(MAX_LISTED_DAYS + 1).collect()
+        days = [day for (day,) in found]
+    return "true" if len(days) > MAX_LISTED_DAYS else on_days(days, margin)
 
 
 def with_keys_of(
@@ -33,7 +50,7 @@ def with_keys_of(
 
     The keys are folded into a Bloom filter, in which each sets three bits of one word, so the
     broadcast stays small however large the batch is. Some other rows pass too, and are left to the
-    caller's exact join.
+    caller's exact join. Building the filter reads the whole batch once, before this returns.
     """
     key_hash = f"xxhash64({', '.join(key)})"
     bits = (f"shiftleft(1L, int(shiftright({key_hash}, {by}) & 63))" for by in (40, 48, 56))

@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from txnflow.functions.expressions import named
-from txnflow.metrics import RunMetrics, Stopwatch
+from txnflow.metrics import RunMetrics, Stopwatch, observed
 from txnflow.operators.enrich import publishable
 from txnflow.operators.validate import valid_transactions
 from txnflow.schemas import BUSINESS_COLUMNS
 from txnflow.sources.parquet import AtomicTable, ParquetTable
 from txnflow.sources.scratch import Scratch
-from txnflow.streaming.pruning import near_steps_of, with_keys_of
+from txnflow.streaming.pruning import near_steps_of, noting_days, with_keys_of
 from txnflow.streaming.runner import catch_up, catch_up_in_batches
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,11 @@ def deduplicate_stream(staged: DataFrame, target: AtomicTable, checkpoint: str)
         unseen = arrived.distinct()
         with Scratch(target.spark) as scratch:
             if target.exists():
-                nearby = target.read().where(near_steps_of(arrived))
-                seen = with_keys_of(nearby, arrived, BUSINESS_COLUMNS, scratch)
+                # One scan of the batch gives both its keys and its days.
+                days = Observation()
+                batch = noting_days(arrived, days)
+                related = with_keys_of(target.read(), batch, BUSINESS_COLUMNS, scratch)
+                seen = related.where(near_steps_of(arrived, noted=observed(days)))
                 unseen = unseen.join(seen, unseen.columns, "left_anti")
             target.append_once(unseen.sortWithinPartitions("step"), label)
 
