@@ -1,17 +1,54 @@
 """Edges of the reports that the comparison with SQL does not reach, and their plans."""
 
+import re
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
 
 from tests.support.rows import at_steps, plan_of, staged, transfer, values
 from txnflow.data_folder import read_staged
+from txnflow.reports.accounts import account_summary
 from txnflow.reports.batches import batch_mix_drift, batch_overlaps
 from txnflow.reports.fraud import transaction_velocity, transfer_cash_out_matches
 from txnflow.reports.volumes import amount_percentiles, top_receivers_per_day, type_category_totals
 from txnflow.session import default_settings
 
 
+def test_account_totals_are_never_grouped_by_counterparty(spark, odd_dir):
+    plan = plan_of(account_summary(read_staged(spark, odd_dir)))
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\], functions=.*amount", plan)
+    assert keys and all(re.fullmatch(r"account#\d+", key) for key in keys)
+    assert "Broadcast" not in plan
+
+
+def test_a_counterparty_counts_once_however_often_and_whichever_way_money_moves(spark):
+    links = ("ab", "ab", "ba", "ca", "ca", "aA", "aa", "aa", "dd")
+    summary = account_summary(staged(spark, *(transfer(*link) for link in links)))
+    assert values(summary, "account", "orig_rows", "dest_rows", "counterparties") == [
+        ("A", 0, 1, 1),
+        ("a", 5, 5, 3),
+        ("b", 1, 2, 1),
+        ("c", 2, 0, 1),
+        ("d", 1, 1, 0),
+    ]
+
+
+def test_a_summary_counts_repeated_ids_and_skips_null_names_and_balances(spark):
+    most = Decimal("9999999999999999.99")
+    rows = staged(
+        spark,
+        transfer("a", "b", step=3, amount=most, oldbalanceorg=None),
+        transfer("a", None),
+        transfer(None, "b"),
+    )
+    assert sorted(account_summary(rows.union(rows)).collect()) == [
+        ("a", 2, 2 * most, 0, 0, 0, 1, 3, 3),
+        ("b", 0, 0, 2, 2 * most, 20, 1, 3, 3),
+    ]
+    assert account_summary(staged(spark)).isEmpty()
+
+
 def test_velocity_looks_back_across_the_stretches_that_bound_its_windows(spark):
     velocity = transaction_velocity(at_steps(spark, *range(300), *range(300)), lookback=2)
     counts = values(velocity, "orig_rows", "dest_amount", by="id")

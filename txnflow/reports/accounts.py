account_summary: count counterparties apart from the totals

Symptom: The summary shuffled about four times the size of the table it read.
Evidence: The distinct count made Spark carry every total per account and counterparty: on 1,530,684 staged rows, 2,839,638 wide rows and 154 MB in the first exchange alone.
Fix: Sum by account before the shuffle, counting one counterparty per leg, and take off the repeats found by grouping just the pairs of names. Nothing is joined or broadcast, and a hot account's pairs stay spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 259 -> 285 s, shuffle 2.23 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.67 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 1555 -> 1201 s, shuffle 14.91 -> 4.56 GB, spill 7.52 -> 0.00 GB, read 2.92 -> 4.02 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 919 -> 369 MB; with hot keys, at 1 GB of input CPU 357 -> 212 s, shuffle 2.13 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.66 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -10,18 +10,24 @@ from txnflow.scaling.running import previous, row_number, running_sum, with_runn
 
 
 def account_summary(staged: DataFrame) -> DataFrame:
-    """Each account's activity as origin and as destination."""
+    """Each account's activity as origin and as destination.
+
+    A distinct count beside the totals would shuffle every total once per counterparty. Instead each
+    leg counts its counterparty, and a second, narrower scan finds the repeats to take off.
+    """
     figures = named(
         orig_rows="count_if(NOT is_dest)",
         orig_amount=money_total("amount", where="NOT is_dest"),
         dest_rows="count_if(is_dest)",
         dest_amount=money_total("amount", where="is_dest"),
         balance_change=money_total("new_balance - old_balance"),
-        counterparties="count(DISTINCT nullif(counterparty, account))",
+        counterparties="coalesce(sum(contacts), 0)",
         first_step="min(step)",
         last_step="max(step)",
     )
-    return _legs(staged).groupBy("account").agg(*figures)
+    legs = _legs(staged).selectExpr("*", "IF(account = counterparty, 0, 1) AS contacts")
+    corrected = legs.unionByName(_repeat_corrections(legs), allowMissingColumns=True)
+    return corrected.groupBy("account").agg(*figures)
 
 
 def account_statements(staged: DataFrame) -> DataFrame:
@@ -89,5 +95,15 @@ def balance_mismatches(staged: DataFrame) -> DataFrame:
     )
 
 
+def _repeat_corrections(legs: DataFrame) -> DataFrame:
+    """Negative `contacts` for both accounts of a pair, which cancel all but one transaction."""
+    pairs = legs.where("account < counterparty").groupBy("account", "counterparty").count()
+    # Rebalanced, so that no task holds the pairs and their accounts' totals at the same time.
+    repeated = pairs.where("count > 1").hint("rebalance")
+    return repeated.selectExpr(
+        "explode(array(account, counterparty)) AS account", "1 - count AS contacts"
+    )
+
+
 def _legs(staged: DataFrame) -> DataFrame:
     return account_legs(valid_staged(staged))
